@@ -95,4 +95,4 @@ def keep_most_frequent(df: DataFrame, col: str, k: int = 2) -> DataFrame:
         .limit(k)
         .select(col)
     )
-    return df.join(F.broadcast(top), col, "left_semi")
+    return df.join(F.broadcast(top), col, "left_semi").select(*df.columns)
