@@ -80,3 +80,16 @@ FREQUENT_POST_TEXTS_SQL = """
 WITH top AS (SELECT text FROM posts WHERE text IS NOT NULL GROUP BY text ORDER BY count(*) DESC, text LIMIT 2)
 SELECT post_id, text FROM posts WHERE text IN (SELECT text FROM top)
 """
+
+
+def stream_first_tokens(spark: SparkSession, lines_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stateless stream over a folder of text lines: the first two
+    space-separated tokens of each line (second is null when missing)."""
+    from tessera.streaming.sinks import run_append
+    from tessera.streaming.sources import stream_lines
+
+    out = out_dir or new_run_dir(spark, "stream_first_tokens")
+    tokens = F.split(F.col("value"), " ", -1)
+    pairs = stream_lines(spark, lines_dir).select(F.get(tokens, 0).alias("first"), F.get(tokens, 1).alias("second"))
+    run_append(pairs, f"{out}/pairs", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/pairs")
