@@ -76,6 +76,16 @@ def positive_probability(col: str = "probability") -> Column:
     return F.get(vector_to_array(F.col(col)), 1)
 
 
+def stored_model(model, path: str):
+    """Save a fitted model (overwriting) and return the copy loaded back.
+
+    The loaded copy carries no training summary, which holds a reference to
+    the session; scoring with it ships only the model's parameters.
+    """
+    model.write().overwrite().save(path)
+    return type(model).load(path)
+
+
 def fit_linear_regression(train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 10,
                           tol: float = 1.0, reg: float = 0.8, elastic_net: float = 0.8):
     """Elastic-net least squares with intercept."""
@@ -85,8 +95,7 @@ def fit_linear_regression(train: DataFrame, features: str = "features", label: s
 
 def save_and_reload_linear(model, path: str) -> LinearRegressionModel:
     """Save a fitted model (overwriting) and load it back."""
-    model.write().overwrite().save(path)
-    return LinearRegressionModel.load(path)
+    return stored_model(model, path)
 
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 10):

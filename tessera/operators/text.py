@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import text_tokens, words
 from tessera.operators.relational import join_small
-from tessera.session import ensure_checkpoint_dir
+from tessera.operators.ml import stored_model
+from tessera.session import ensure_checkpoint_dir, new_run_dir
 
 NUM_BUCKETS = 1000
 
@@ -88,11 +89,12 @@ def cluster_documents(vectors: DataFrame, id_col: str, k: int = 20, max_iter: in
     """
     cached = vectors.select(id_col, "features").persist()
     try:
-        model = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, initMode="k-means||",
-                       featuresCol="features", predictionCol="cluster").fit(cached)
+        fitted = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, initMode="k-means||",
+                        featuresCol="features", predictionCol="cluster").fit(cached)
+        ensure_checkpoint_dir(vectors.sparkSession)
+        model = stored_model(fitted, new_run_dir(vectors.sparkSession, "kmeans") + "/model")
         assigned = model.transform(cached).select(id_col, F.col("cluster").cast("int"))
         # store the assignment reliably before the cache is released
-        ensure_checkpoint_dir(vectors.sparkSession)
         assigned = assigned.checkpoint(eager=True)
     finally:
         cached.unpersist()

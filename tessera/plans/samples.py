@@ -87,8 +87,8 @@ def linear_regression_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     train = train.persist()
     try:
         model = M.fit_linear_regression(train)
+        train_rmse = model.summary.rootMeanSquaredError
         reloaded = M.save_and_reload_linear(model, f"{out}/model")
-        train_metrics = M.regression_metrics(model.transform(train), "label").first()
         scored = files.materialize(
             reloaded.transform(test).select("sample_id", F.col("label").alias("target"), "prediction"),
             f"{out}/scored")
@@ -96,7 +96,7 @@ def linear_regression_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     finally:
         train.unpersist()
     _write_report(spark, f"{out}/report", {
-        "test_mae": test_metrics["mae"], "train_rmse": train_metrics["rmse"],
+        "test_mae": test_metrics["mae"], "train_rmse": train_rmse,
         "coefficients": list(reloaded.coefficients), "intercept": reloaded.intercept,
     })
     return scored
@@ -113,7 +113,7 @@ def logistic_regression_job(spark: SparkSession, data_dir: str, out_dir: str | N
     try:
         train_s = M.standard_scale(train, fit_on=train, out="std").withColumn("label", F.col("label").cast("double"))
         test_s = M.standard_scale(test, fit_on=train, out="std")
-        model = M.fit_logistic(train_s, features="std")
+        model = M.stored_model(M.fit_logistic(train_s, features="std"), f"{out}/model")
         p = M.positive_probability()
         scored = model.transform(test_s).select(
             "sample_id", "label", p.alias("probability"),
@@ -139,8 +139,9 @@ def interaction_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train = train.persist()
     rows = []
     try:
+        models = new_run_dir(spark, "interaction_logistic_job")
         for name in ("plain", "expanded"):
-            model = M.fit_logistic(train, features=name)
+            model = M.stored_model(M.fit_logistic(train, features=name), f"{models}/{name}")
             scored = model.transform(test).select("label", "prediction")
             acc = M.classification_accuracy(scored).first()
             rows.append((name, float(acc["accuracy"]), float(acc["error"])))
@@ -153,14 +154,15 @@ def minmax_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on features min-max scaled with training-row
     bounds; test rows with the 0.5-threshold prediction."""
     weights, seed = LOGISTIC_SPLIT
+    run = new_run_dir(spark, "minmax_logistic_job")
     train, test = M.split_by_id(_vectors(_samples(spark, data_dir)), "sample_id", weights, seed)
     train = train.persist()
     try:
         train_s = M.minmax_scale(train, fit_on=train, out="mm").withColumn("label", F.col("label").cast("double"))
         test_s = M.minmax_scale(test, fit_on=train, out="mm")
-        model = M.fit_logistic(train_s, features="mm")
+        model = M.stored_model(M.fit_logistic(train_s, features="mm"), f"{run}/model")
         out = model.transform(test_s).select("sample_id", "label", F.col("prediction").cast("int").alias("prediction"))
-        out = files.materialize(out, new_run_dir(spark, "minmax_logistic_job"))
+        out = files.materialize(out, f"{run}/scored")
     finally:
         train.unpersist()
     return out
@@ -179,7 +181,7 @@ def decision_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     its rules and test error to ``report`` and returns test predictions."""
     out = out_dir or new_run_dir(spark, "decision_tree_job")
     train, test = _tree_data(spark, data_dir)
-    model = M.fit_decision_tree(train, seed=TREE_SEED)
+    model = M.stored_model(M.fit_decision_tree(train, seed=TREE_SEED), f"{out}/model")
     scored = files.materialize(
         model.transform(test).select("sample_id", F.col("label").cast("int").alias("label"),
                                      F.col("prediction").cast("int").alias("prediction")), f"{out}/scored")
@@ -193,7 +195,7 @@ def random_forest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     features 0-3 categorical; test predictions, test error in ``report``."""
     out = out_dir or new_run_dir(spark, "random_forest_job")
     train, test = _tree_data(spark, data_dir)
-    model = M.fit_random_forest(train, seed=TREE_SEED)
+    model = M.stored_model(M.fit_random_forest(train, seed=TREE_SEED), f"{out}/model")
     scored = files.materialize(
         model.transform(test).select("sample_id", F.col("label").cast("int").alias("label"),
                                      F.col("prediction").cast("int").alias("prediction")), f"{out}/scored")

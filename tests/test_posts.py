@@ -48,3 +48,26 @@ def test_words_lowercase_letters_digits(spark):
     df = spark.createDataFrame([("Héllo, World!\t#tag 42 東京x 🙂",), (None,)], "t string")
     got = [r.w for r in df.select(words(F.col("t")).alias("w")).collect()]
     assert got == [["héllo", "world", "tag", "42", "東京x"], []]
+
+
+def test_post_clusters_laws(spark, data_root):
+    import numpy as np
+
+    from tessera.operators.text import tf_idf_vectors
+    from tessera.plans.posts import post_tokens
+    data_dir = f"{data_root}/sf0.01"
+    clusters = {r.post_id: r.cluster for r in P.post_clusters(spark, data_dir).collect()}
+    vecs = {r.post_id: r.features.toArray() for r in tf_idf_vectors(post_tokens(spark, data_dir)).collect()}
+    assert set(clusters) == set(vecs) and all(0 <= c < 20 for c in clusters.values())
+    ids = sorted(vecs)
+    X = np.array([vecs[i] for i in ids])
+    lab = np.array([clusters[i] for i in ids])
+    centres = {c: X[lab == c].mean(axis=0) for c in set(lab)}
+    for x, c in zip(X, lab):
+        own = ((x - centres[c]) ** 2).sum()
+        best = min(((x - m) ** 2).sum() for m in centres.values())
+        assert own <= best * (1 + 1e-9) + 1e-12
+    kw = P.cluster_keywords(spark, data_dir).collect()
+    assert 0 < len(kw) <= 30 and all(r.cluster == 2 for r in kw)
+    weights = [r.weight for r in kw]
+    assert weights == sorted(weights, reverse=True)
