@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +38,16 @@ def tokenize_documents(df: DataFrame, id_col: str, text: str) -> DataFrame:
     return df.select(id_col, words(F.col(text)).alias("words"))
 
 
-def _nonzero_entries(vec: Column, size: int, value_name: str) -> Column:
-    """Array of (bucket, value) structs for the non-zero slots of a vector."""
-    arr = vector_to_array(vec)
-    slots = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.struct(i.alias("bucket"), F.get(arr, i).alias(value_name)))
-    return F.filter(slots, lambda s: s[value_name] != 0)
+# The storage layout of an ML vector (its SQL type); sparse vectors keep only
+# their active indices and values.
+VECTOR_LAYOUT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
+def _active_entries(vec: Column, value_name: str) -> Column:
+    """Array of (bucket, value) structs for the stored slots of a sparse
+    vector, read from its storage layout (no dense expansion)."""
+    layout = F.from_json(F.to_json(F.struct(vec.alias("v"))), VECTOR_LAYOUT)["v"]
+    return F.arrays_zip(layout["indices"].alias("bucket"), layout["values"].alias(value_name))
 
 
 def hashed_term_vectors(tokens: DataFrame, words_col: str = "words", num_features: int = NUM_BUCKETS,
@@ -56,8 +60,9 @@ def hashed_term_frequency(tokens: DataFrame, id_col: str, words_col: str = "word
                           num_features: int = NUM_BUCKETS) -> DataFrame:
     """(id, bucket, count) for every bucket holding at least one token."""
     tf = hashed_term_vectors(tokens, words_col, num_features)
-    entries = tf.select(id_col, F.explode(_nonzero_entries(F.col("tf"), num_features, "count")).alias("e"))
-    return entries.select(id_col, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.count").alias("count"))
+    entries = tf.select(id_col, F.explode(_active_entries(F.col("tf"), "count")).alias("e"))
+    return entries.select(id_col, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.count").alias("count")) \
+        .where(F.col("count") != 0)
 
 
 def tf_idf(term_counts: DataFrame, id_col: str, num_docs: int | Column) -> DataFrame:
@@ -106,7 +111,7 @@ def word_buckets(words_df: DataFrame, word: str = "word", num_features: int = NU
     one = HashingTF(numFeatures=num_features, inputCol="_one", outputCol="_v").transform(
         words_df.withColumn("_one", F.array(F.col(word)))
     )
-    bucket = (F.array_position(vector_to_array("_v"), 1.0) - 1).cast("int")
+    bucket = F.get(_active_entries(F.col("_v"), "n"), 0)["bucket"].cast("int")
     return one.withColumn("bucket", bucket).drop("_one", "_v")
 
 

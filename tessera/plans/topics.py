@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.session import new_run_dir, table_path, use_utc
 from tessera.streaming import operators as O
 from tessera.streaming import sinks
-from tessera.streaming.sources import dedup_records, stream_topic
+from tessera.streaming.sources import RECORD_ID, dedup_records, stream_topic
 
 ROAD_EVENTS = "road-events"
 ITEM_ACTIONS = "item-actions"
@@ -75,10 +75,14 @@ def topic_replay(spark: SparkSession, data_dir: str, offsets: DataFrame) -> Data
 
 
 def _camera_windows(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
-    events = _road_events(spark, data_dir).where(
-        _non_empty("camera_id") & F.col("speed").isNotNull() & F.col("event_ts").isNotNull())
+    usable = _non_empty("camera_id") & F.col("speed").isNotNull() & F.col("event_ts").isNotNull()
     if watermark:
-        events = events.withWatermark("event_ts", watermark)
+        # one watermark, on event time: it bounds both the de-duplication
+        # state (copies share their event time) and the window state
+        decoded = O.decode_road_events(_records(spark, data_dir, ROAD_EVENTS)).where(usable)
+        events = decoded.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
+    else:
+        events = _road_events(spark, data_dir).where(usable)
     return O.window_sums(events, "event_ts", "camera_id", "speed", "60 seconds", "10 seconds",
                          sum_name="speed_total", count_name="car_count")
 

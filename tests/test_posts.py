@@ -71,3 +71,56 @@ def test_post_clusters_laws(spark, data_root):
     assert 0 < len(kw) <= 30 and all(r.cluster == 2 for r in kw)
     weights = [r.weight for r in kw]
     assert weights == sorted(weights, reverse=True)
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    c1, c2, m = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & m
+
+    def mix_k(k):
+        return (rotl((k * c1) & m, 15) * c2) & m
+
+    h = seed & m
+    n = len(data)
+    for i in range(n // 4):
+        h ^= mix_k(int.from_bytes(data[4 * i:4 * i + 4], "little"))
+        h = (rotl(h, 13) * 5 + 0xE6546B64) & m
+    tail = data[n - n % 4:]
+    k = 0
+    for j, byte in enumerate(tail):
+        k ^= byte << (8 * j)
+    if tail:
+        h ^= mix_k(k)
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & m
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & m
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def test_hashed_counts_and_tf_idf_against_brute_force(spark, data_dir):
+    import math
+
+    import regex
+
+    posts = spark.read.parquet(f"{data_dir}/posts.parquet").collect()
+    counts = {}
+    for p in posts:
+        for w in regex.findall(r"[\p{L}\p{N}]+", (p.text or "").lower()):
+            key = (p.post_id, murmur3_32(w.encode("utf-8")) % 1000)
+            counts[key] = counts.get(key, 0) + 1
+    got = {(r.post_id, r.bucket): r["count"] for r in P.hashed_term_frequency(spark, data_dir).collect()}
+    assert got == {k: float(v) for k, v in counts.items()}
+    n = len(posts)
+    dfreq = {}
+    for (_, b) in counts:
+        dfreq[b] = dfreq.get(b, 0) + 1
+    weights = {(r.post_id, r.bucket): r.weight for r in P.tf_idf_weights(spark, data_dir).collect()}
+    assert set(weights) == set(counts)
+    for (pid, b), c in counts.items():
+        assert abs(weights[(pid, b)] - c * math.log((n + 1) / (dfreq[b] + 1))) < 1e-9

@@ -49,3 +49,10 @@ def test_offset_ranges_and_concat(spark, data_dir):
     want_len = con.execute("""SELECT sum(length(value)) FROM (SELECT DISTINCT * FROM topic_records
         WHERE topic = 'item-actions' AND key IS NOT NULL)""").fetchall()[0][0]
     assert total == want_len
+
+
+def test_watermarked_windows_are_a_subset(spark, data_dir):
+    # one micro-batch: nothing is late yet, so the bounded job equals the exact one
+    full = sorted(tuple(r) for r in T.traffic_speed_windows(spark, data_dir).collect())
+    bounded = sorted(tuple(r) for r in T.watermarked_camera_windows(spark, data_dir).collect())
+    assert bounded == full
