@@ -125,9 +125,9 @@ def cluster_keywords(tokens: DataFrame, clusters: DataFrame, weights: DataFrame,
     """
     members = clusters.where(F.col("cluster") == cluster).select(id_col)
     doc_words = tokens.join(members, id_col, "left_semi").select(id_col, F.explode("words").alias("word")).distinct()
-    vocab = word_buckets(doc_words.select("word").distinct())
+    # each word is hashed where it stands - no join on the (skewed) word key
     scored = (
-        doc_words.join(vocab, "word")
+        word_buckets(doc_words)
         .join(weights, [id_col, "bucket"])
         .groupBy("word").agg(F.max("weight").alias("weight"))
     )

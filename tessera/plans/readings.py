@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import ymd_parts
+from tessera.functions.dates import with_ymd
 from tessera.operators.relational import join_small, latest_per_key
 from tessera.operators.topn import secondary_sort, top_n_per_group
 from tessera.session import new_run_dir, read_table
@@ -31,12 +31,9 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     Adds year, month (1-12), day and ``value``; malformed rows are dropped,
     repeated rows stay.
     """
-    y, m, d = ymd_parts(F.col("reading_date"))
+    parsed = with_ymd(readings.select("reading_date", "location_id", "temperature"), "reading_date")
     return (
-        readings.select(
-            y.alias("year"), m.alias("month"), d.alias("day"),
-            F.col("location_id"), integer_text(F.col("temperature")).alias("value"),
-        )
+        parsed.select("year", "month", "day", "location_id", integer_text(F.col("temperature")).alias("value"))
         .where(F.col("year").isNotNull() & F.col("value").isNotNull())
     )
 
@@ -96,9 +93,8 @@ def monthly_top_days(spark: SparkSession, data_dir: str, n: int = 2) -> DataFram
 
 def reading_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month and day of each reading whose date parses; others skipped."""
-    r = read_table(spark, data_dir, "readings")
-    y, m, d = ymd_parts(F.col("reading_date"))
-    return r.select("reading_date", y.alias("year"), m.alias("month"), d.alias("day")).where(F.col("year").isNotNull())
+    r = read_table(spark, data_dir, "readings").select("reading_date")
+    return with_ymd(r, "reading_date").where(F.col("year").isNotNull())
 
 
 def readings_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
