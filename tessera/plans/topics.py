@@ -22,9 +22,15 @@ ROAD_EVENTS = "road-events"
 ITEM_ACTIONS = "item-actions"
 
 
+# Files taken per micro-batch when the records are stored as many files;
+# None takes everything available in one batch.
+MAX_FILES_PER_TRIGGER: int | None = None
+
+
 def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     use_utc(spark)
-    return stream_topic(spark, table_path(data_dir, "topic_records"), subscribe=topic)
+    return stream_topic(spark, table_path(data_dir, "topic_records"), subscribe=topic,
+                        max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
 def _road_events(spark: SparkSession, data_dir: str) -> DataFrame:

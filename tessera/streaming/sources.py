@@ -41,7 +41,7 @@ def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 def stream_topic(spark: SparkSession, source: str, subscribe: str | None = None, subscribe_pattern: str | None = None,
                  kafka_servers: str | None = None, max_offsets_per_trigger: int | None = None,
-                 starting_offsets: str | None = None) -> DataFrame:
+                 starting_offsets: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records ``(topic, partition, offset, key, value, record_ts)``.
 
     With brokers this subscribes by name or pattern (keys and values decoded
@@ -61,7 +61,7 @@ def stream_topic(spark: SparkSession, source: str, subscribe: str | None = None,
         raw = reader.load()
         return raw.select("topic", "partition", "offset", F.col("key").cast("string"), F.col("value").cast("string"),
                           F.col("timestamp").alias("record_ts"))
-    records = stream_parquet(spark, source, TOPIC_SCHEMA)
+    records = stream_parquet(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
     if subscribe_pattern:
         return records.where(F.col("topic").rlike(subscribe_pattern))
     if subscribe:
@@ -73,9 +73,12 @@ def dedup_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Drop redelivered copies of a record identity (topic, partition, offset).
 
     Copies are identical, so they share ``record_ts``; state is kept only
-    within ``delay`` of the newest broker time seen, which bounds it.  A copy
-    arriving later than that is older than the watermark and dropped too.
-    On a batch DataFrame this is a plain distinct on the identity.
+    within ``delay`` of the newest broker time seen, which bounds it.  Any
+    record whose broker time is more than ``delay`` behind the newest one
+    already seen (a late copy, or a partition consumed far behind the
+    others) is dropped, so ``delay`` must cover the consumer's lag between
+    partitions.  On a batch DataFrame this is a plain distinct on the
+    identity.
     """
     if records.isStreaming:
         return records.withWatermark("record_ts", delay).dropDuplicatesWithinWatermark(RECORD_ID)

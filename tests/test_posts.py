@@ -124,3 +124,35 @@ def test_hashed_counts_and_tf_idf_against_brute_force(spark, data_dir):
     assert set(weights) == set(counts)
     for (pid, b), c in counts.items():
         assert abs(weights[(pid, b)] - c * math.log((n + 1) / (dfreq[b] + 1))) < 1e-9
+
+
+def test_cluster_keywords_against_brute_force(spark, data_root):
+    import math
+
+    import regex
+
+    data_dir = f"{data_root}/sf0.01"
+    posts = spark.read.parquet(f"{data_dir}/posts.parquet").collect()
+    clusters = {r.post_id: r.cluster for r in P.post_clusters(spark, data_dir).collect()}
+    toks = {p.post_id: regex.findall(r"[\p{L}\p{N}]+", (p.text or "").lower()) for p in posts}
+    counts = {}
+    for pid, ws in toks.items():
+        for w in ws:
+            key = (pid, murmur3_32(w.encode("utf-8")) % 1000)
+            counts[key] = counts.get(key, 0) + 1
+    dfreq = {}
+    for (_, b) in counts:
+        dfreq[b] = dfreq.get(b, 0) + 1
+    n = len(posts)
+    best = {}
+    for pid, ws in toks.items():
+        if clusters[pid] != 2:
+            continue
+        for w in set(ws):
+            b = murmur3_32(w.encode("utf-8")) % 1000
+            wt = counts[(pid, b)] * math.log((n + 1) / (dfreq[b] + 1))
+            best[w] = max(best.get(w, wt), wt)
+    want = sorted(best.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:30]
+    got = [(r.word, r.weight) for r in P.cluster_keywords(spark, data_dir).collect()]
+    assert [w for w, _ in got] == [w for w, _ in want]
+    assert all(abs(a - b) < 1e-9 for (_, a), (_, b) in zip(got, want))

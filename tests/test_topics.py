@@ -56,3 +56,42 @@ def test_watermarked_windows_are_a_subset(spark, data_dir):
     full = sorted(tuple(r) for r in T.traffic_speed_windows(spark, data_dir).collect())
     bounded = sorted(tuple(r) for r in T.watermarked_camera_windows(spark, data_dir).collect())
     assert bounded == full
+
+
+@pytest.fixture()
+def split_records(spark, data_root, tmp_path):
+    """topic_records of sf0.01 stored as three files by broker time, so a
+    stream reading one file per trigger sees three micro-batches."""
+    src = f"{data_root}/sf0.01"
+    root = tmp_path / "estate"
+    records = spark.read.parquet(f"{src}/topic_records.parquet")
+    ts = records.selectExpr("unix_seconds(record_ts) AS s").agg({"s": "min"}).first()[0], \
+        records.selectExpr("unix_seconds(record_ts) AS s").agg({"s": "max"}).first()[0]
+    lo, hi = ts
+    bounds = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3]
+    part = "CASE WHEN unix_seconds(record_ts) < {0} THEN 0 WHEN unix_seconds(record_ts) < {1} THEN 1 ELSE 2 END".format(*bounds)
+    for i in range(3):
+        records.where(f"({part}) = {i}").coalesce(1).write.parquet(str(root / "topic_records.parquet" / f"b{i}"))
+    return str(root), src
+
+
+def test_multi_batch_streams_match_whole_table(spark, split_records, monkeypatch):
+    import glob
+    import os
+    import shutil
+
+    root, src = split_records
+    flat = os.path.join(root, "flat")
+    os.makedirs(flat)
+    for i, f in enumerate(sorted(glob.glob(os.path.join(root, "topic_records.parquet", "b*", "*.parquet")))):
+        target = os.path.join(flat, f"part-{i}.parquet")
+        shutil.copy(f, target)
+        # files arrive in broker-time order
+        os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    data_dir = os.path.join(root, "batches")
+    os.makedirs(data_dir)
+    os.symlink(flat, os.path.join(data_dir, "topic_records.parquet"))
+    monkeypatch.setattr(T, "MAX_FILES_PER_TRIGGER", 1)
+    con = duck(src)
+    for name in ("item_running_count_per_event", "item_running_counts", "traffic_speed_windows", "item_sliding_counts"):
+        assert_same(JOBS[name](spark, data_dir), con, T.TOPIC_SQL[name])
