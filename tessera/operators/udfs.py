@@ -1,22 +1,40 @@
 """Functions registered for use from SQL, and a per-partition lookup hook.
 
 Scalar functions are registered as SQL-language functions, which Catalyst
-inlines into the plan (whole-stage code generation, no Python).  The one
-aggregate that has to be user code is a pandas aggregate that only merges
-partial ``(sum, count)`` buffers produced by Spark's own map-side
-aggregation, so a hot group never ships its raw rows to Python.
+inlines into the plan (whole-stage code generation, no Python).
+
+Aggregates: Spark runs Python-defined aggregates once per group through
+Arrow, which costs about a millisecond per group, and SQL-language functions
+may not contain aggregates.  So a whole-number mean is expressed as the
+classic aggregate triple with Spark's own buffers - ``sum`` and ``count``
+(update and merge, combined map-side) - and a registered SQL function for
+the final step.  A pandas aggregate over the same buffers is available for
+SQL users with few groups.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def ship_code_by_value() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Python code that runs in tasks is pickled; by default functions of an
+    importable module are sent as references, which fails on executors
+    where the package is not installed.  By-value pickling ships the code
+    itself with the task.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules["tessera"])
+
+
 def register_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
     """``CREATE OR REPLACE TEMPORARY FUNCTION name(params) RETURNS returns RETURN body``."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
@@ -28,6 +46,13 @@ def register_times_ten(spark: SparkSession, name: str = "times_ten") -> str:
     return name
 
 
+def register_truncated_mean(spark: SparkSession, name: str = "truncated_mean") -> str:
+    """Final step of the whole-number mean: ``name(total, n)`` = total div n
+    (truncated toward zero) widened to double; null when n is 0."""
+    register_sql_function(spark, name, "total BIGINT, n BIGINT", "DOUBLE", "CAST(total DIV n AS DOUBLE)")
+    return name
+
+
 def _merge_truncated_average(sums: pd.Series, counts: pd.Series) -> float | None:
     total_count = counts.sum()
     if total_count == 0:
@@ -41,6 +66,7 @@ def _merge_truncated_average(sums: pd.Series, counts: pd.Series) -> float | None
 def register_truncated_average(spark: SparkSession, name: str = "truncated_avg") -> str:
     """Aggregate ``name(partial_sum, partial_count)``: whole-number mean of
     merged partial buffers, returned as a double (null when the count is 0)."""
+    ship_code_by_value()
     fn = F.pandas_udf(_merge_truncated_average, "double")
     spark.udf.register(name, fn)
     return name
@@ -61,6 +87,8 @@ def partition_lookup(
     never the whole partition.
     """
 
+    ship_code_by_value()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conn = open_fn()
         try:

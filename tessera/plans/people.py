@@ -16,7 +16,7 @@ from tessera.operators import aggregates as A
 from tessera.operators import windows as W
 from tessera.operators.relational import cogroup
 from tessera.operators.topn import smallest_list_per_key, smallest_per_key
-from tessera.operators.udfs import register_times_ten, register_truncated_average
+from tessera.operators.udfs import register_times_ten, register_truncated_average, register_truncated_mean
 from tessera.session import new_run_dir, read_table
 from tessera.sources import files
 
@@ -170,18 +170,19 @@ def score_times_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_average_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-number mean score per member through a registered aggregate.
+    """Whole-number mean score per member through registered functions.
 
-    Spark's own sum and count run map-side per (member, input partition);
-    the registered aggregate merges those partial buffers and divides.
+    Registers the SQL finishing function ``truncated_mean`` (and the pandas
+    aggregate ``truncated_avg`` for small SQL queries), then answers
+    ``SELECT member_id, truncated_mean(sum(score), count(score))``: the sum
+    and count buffers are Spark's own, combined map-side, so the division
+    happens on whole numbers once per member and no row goes to Python.
     """
-    fn = register_truncated_average(spark)
-    partial = (
-        _scores(spark, data_dir)
-        .groupBy("member_id", F.spark_partition_id().alias("_part"))
-        .agg(F.sum("score").alias("_sum"), F.count("score").alias("_count"))
-    )
-    return partial.groupBy("member_id").agg(F.call_function(fn, F.col("_sum"), F.col("_count")).alias("avg_score"))
+    finish = register_truncated_mean(spark)
+    register_truncated_average(spark)
+    scores = _scores(spark, data_dir)
+    return scores.groupBy("member_id").agg(
+        F.call_function(finish, F.sum("score").cast("bigint"), F.count("score")).alias("avg_score"))
 
 
 def masked_member_names(spark: SparkSession, data_dir: str, suffix: str = "xxxx") -> DataFrame:

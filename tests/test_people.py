@@ -44,3 +44,19 @@ def test_truncation_toward_zero(spark):
     assert got == {"a": 2081, "b": 96, "c": 278, "d": -4}
     sums = {r.k: r.sum for r in keyed_stats(df, "k", "v").collect()}
     assert sums["a"] == 6244 and sums["b"] == 289 and sums["c"] == 557
+
+
+def test_registered_functions_from_sql(spark):
+    from tessera.operators.udfs import register_truncated_average, register_truncated_mean
+    # made-up scores: truncation toward zero, an all-null group and a negative mean
+    df = spark.createDataFrame([(1, 5), (1, 6), (2, None), (3, -7), (3, -2)], "m int, s int")
+    df.createOrReplaceTempView("scores_for_functions")
+    mean = register_truncated_mean(spark)
+    agg = register_truncated_average(spark)
+    got = {r.m: r.a for r in spark.sql(
+        f"SELECT m, {mean}(sum(s), count(s)) AS a FROM scores_for_functions GROUP BY m").collect()}
+    assert got == {1: 5.0, 2: None, 3: -4.0}
+    got = {r.m: r.a for r in spark.sql(
+        f"SELECT m, {agg}(ps, pc) AS a FROM (SELECT m, sum(s) AS ps, count(s) AS pc FROM scores_for_functions GROUP BY m) "
+        "GROUP BY m").collect()}
+    assert got == {1: 5.0, 2: None, 3: -4.0}
