@@ -68,6 +68,18 @@ def daily_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def site_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and UTC day: addresses seen at that site for the first time.
+
+    Each (site, ip) keeps its first day (a partial minimum), then the first
+    days are counted, so a busy site never sends its raw rows to one task.
+    """
+    log = _log(spark, data_dir).where(F.col("site").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("epoch_ms") / 86_400_000).cast("int"))
+    first = log.groupBy("site", "ip").agg(F.min(day).alias("day"))
+    return first.groupBy("day", "site").agg(F.count(F.lit(1)).alias("new_visitors"))
+
+
 TOP_SITES_BY_PAGE_VIEWS_SQL = """
 SELECT site, count(*) AS pv FROM access_log WHERE site IS NOT NULL
 GROUP BY site ORDER BY pv DESC, site LIMIT 5
@@ -91,3 +103,9 @@ SELECT CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS day, site,
        count(*) AS pv, count(DISTINCT ip) AS uv, count(DISTINCT user_id) AS users
 FROM access_log WHERE site IS NOT NULL GROUP BY ALL
 """
+
+SITE_NEW_VISITORS_SQL = """
+WITH f AS (SELECT site, ip, min(CAST(make_timestamp(epoch_ms * 1000) AS DATE)) AS day
+           FROM access_log WHERE site IS NOT NULL GROUP BY ALL)
+SELECT day, site, count(*) AS new_visitors FROM f GROUP BY ALL
+"""

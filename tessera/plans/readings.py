@@ -215,3 +215,10 @@ def partition_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
     return partition_lookup(readings, open_fn, lookup_fn,
                             "reading_date string, location_id string, temperature string, name string")
+
+PARTITION_LOOKUP_ENRICH_SQL = """
+SELECT r.reading_date, r.location_id, r.temperature, n.name
+FROM readings r LEFT JOIN (
+  SELECT location_id, first(name ORDER BY updated_at DESC) AS name FROM locations GROUP BY location_id) n
+USING (location_id)
+"""

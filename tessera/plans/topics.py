@@ -168,6 +168,17 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- item actions
 
 
+def item_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored item-action records per UTC day of broker time, item and
+    action, each record identity counted once."""
+    use_utc(spark)
+    records = dedup_records(spark.read.parquet(table_path(data_dir, "topic_records"))
+                            .where((F.col("topic") == ITEM_ACTIONS) & F.col("key").isNotNull()))
+    day = F.to_date(F.date_trunc("day", "record_ts")).alias("day")
+    return records.groupBy(day, "key", F.col("value").alias("action")).agg(F.count(F.lit(1)).alias("records"))
+
+
+
 def _item_window_counts(spark: SparkSession, data_dir: str, name: str, size: str, slide: str | None,
                         out_dir: str | None) -> DataFrame:
     out = _run(spark, name, out_dir)
@@ -321,6 +332,9 @@ TOPIC_SQL = {
         SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3) AS window_end, partition, "offset", key, value
         FROM w WHERE ws + 3 > t""",
     "item_running_counts": ITEMS_SQL + "SELECT key, count(*) AS count FROM items GROUP BY key",
+    "item_daily_actions": ITEMS_SQL + """
+        SELECT CAST(date_trunc('day', record_ts) AS DATE) AS day, key, value AS action, count(*) AS records
+        FROM items GROUP BY ALL""",
     "item_running_count_per_event": ITEMS_SQL + """
         SELECT partition, "offset", key,
                row_number() OVER (PARTITION BY key ORDER BY record_ts, partition, "offset") AS running_count FROM items""",

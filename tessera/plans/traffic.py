@@ -151,6 +151,34 @@ def camera_feed_quality_report(spark: SparkSession, data_dir: str, out_dir: str
     return spark.createDataFrame(rows, "reason string, lines bigint")
 
 
+def camera_minute_features(spark: SparkSession, data_dir: str, lags: int = 2) -> DataFrame:
+    """Per camera and UTC minute of event time: cars, speed total and mean
+    speed, plus the car counts of the camera's previous ``lags`` minutes (0
+    when the camera saw nothing then) - input rows for a road-status model.
+
+    Lags are equi-joins of the per-minute table with itself shifted by whole
+    minutes, so no task ever holds a whole camera's history.
+    """
+    use_utc(spark)
+    clean = clean_traffic(_lines(spark, data_dir))
+    ts = parse_event_time(F.col("event_time"))
+    per_minute = (
+        clean.select("camera_id", F.date_trunc("minute", ts).alias("minute"), "speed")
+        .where(F.col("minute").isNotNull())
+        .groupBy("camera_id", "minute")
+        .agg(F.count(F.lit(1)).alias("cars"), F.sum("speed").cast("bigint").alias("speed_total"))
+        .withColumn("avg_speed", F.col("speed_total") / F.col("cars"))
+    )
+    out = per_minute
+    for k in range(1, lags + 1):
+        earlier = per_minute.select(
+            "camera_id", (F.col("minute") + F.expr(f"INTERVAL {k} MINUTES")).alias("minute"),
+            F.col("cars").alias(f"cars_prev_{k}"))
+        out = out.join(earlier, ["camera_id", "minute"], "left")
+    return out.select("camera_id", "minute", "cars", "speed_total", "avg_speed",
+                      *[F.coalesce(f"cars_prev_{k}", F.lit(0)).cast("bigint").alias(f"cars_prev_{k}") for k in range(1, lags + 1)])
+
+
 CLEAN_SQL = r"""
 WITH f AS (
   SELECT file_name, line_no, line, string_split(line, ',') AS a FROM camera_lines
@@ -185,3 +213,13 @@ TRAFFIC_SQL = {
               GROUP BY ALL HAVING count(*) >= 5)
         SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY hour ORDER BY avg_speed, road_id) <= 3""",
 }
+
+TRAFFIC_SQL["camera_minute_features"] = CLEAN_SQL + """
+    , m AS (SELECT a[1] AS camera_id, date_trunc('minute', try_strptime(a[5], '%Y-%m-%d_%H:%M:%S')) AS minute, speed
+            FROM r WHERE reason = 'kept'),
+    g AS (SELECT camera_id, minute, count(*) AS cars, CAST(sum(speed) AS BIGINT) AS speed_total
+          FROM m WHERE minute IS NOT NULL GROUP BY ALL)
+    SELECT g.camera_id, g.minute, g.cars, g.speed_total, g.speed_total / g.cars AS avg_speed,
+           coalesce(p1.cars, 0) AS cars_prev_1, coalesce(p2.cars, 0) AS cars_prev_2
+    FROM g LEFT JOIN g p1 ON p1.camera_id = g.camera_id AND p1.minute = g.minute - INTERVAL 1 MINUTE
+           LEFT JOIN g p2 ON p2.camera_id = g.camera_id AND p2.minute = g.minute - INTERVAL 2 MINUTE"""

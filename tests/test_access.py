@@ -14,6 +14,7 @@ def test_grid_and_daily(spark, data_dir):
     con = duck(data_dir)
     assert_same(A.site_action_grid(spark, data_dir), con, A.SITE_ACTION_GRID_SQL)
     assert_same(A.daily_site_report(spark, data_dir), con, A.DAILY_SITE_REPORT_SQL)
+    assert_same(A.site_new_visitors(spark, data_dir), con, A.SITE_NEW_VISITORS_SQL)
 
 
 def test_approx_unique_visitors_within_bound(spark, data_dir):

@@ -16,6 +16,7 @@ JOBS = {
     "item_window_rows": T.item_window_rows,
     "item_running_counts": T.item_running_counts,
     "item_running_count_per_event": T.item_running_count_per_event,
+    "item_daily_actions": T.item_daily_actions,
 }
 
 

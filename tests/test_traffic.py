@@ -11,6 +11,7 @@ JOBS = {
     "traffic_time_keys": T.traffic_time_keys,
     "camera_feed_quality_report": T.camera_feed_quality_report,
     "hourly_slowest_roads": T.hourly_slowest_roads,
+    "camera_minute_features": T.camera_minute_features,
 }
 
 
