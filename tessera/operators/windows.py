@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import join_small
+from tessera.operators.relational import is_small, join_small
 from tessera.session import ensure_checkpoint_dir
 
 
@@ -53,8 +53,6 @@ def rank_desc(df: DataFrame, by: Sequence[str], score: str, name: str = "rank")
 
 
 def _bounded(df: DataFrame, max_rows: int = 1_000_000) -> bool:
-    from tessera.operators.relational import is_small
-
     return is_small(df, max_rows)
 
 

@@ -18,7 +18,6 @@ from tessera.operators.relational import cogroup
 from tessera.operators.topn import smallest_list_per_key, smallest_per_key
 from tessera.operators.udfs import register_times_ten, register_truncated_average, register_truncated_mean
 from tessera.session import new_run_dir, read_table
-from tessera.sources import files
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:

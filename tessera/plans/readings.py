@@ -7,24 +7,16 @@ small dictionary with occasional later renames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import with_ymd
+from tessera.functions.numbers import integer_text
 from tessera.operators.relational import join_small, latest_per_key
 from tessera.operators.topn import secondary_sort, top_n_per_group
 from tessera.session import new_run_dir, read_table
 from tessera.sources import files
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
-def integer_text(col: Column) -> Column:
-    """Trimmed integer text as int; anything else (and overflow) is null."""
-    t = F.trim(col)
-    return F.when(t.rlike(INTEGER_TEXT), t).try_cast("int")
-
-
 def valid_readings(readings: DataFrame) -> DataFrame:
     """Readings with a real calendar date and an integer temperature.
 
@@ -33,7 +25,7 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     """
     parsed = with_ymd(readings.select("reading_date", "location_id", "temperature"), "reading_date")
     return (
-        parsed.select("year", "month", "day", "location_id", integer_text(F.col("temperature")).alias("value"))
+        parsed.select("year", "month", "day", "location_id", integer_text(F.col("temperature"), trim=True).alias("value"))
         .where(F.col("year").isNotNull() & F.col("value").isNotNull())
     )
 

@@ -9,14 +9,14 @@ lines quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_event_time, time_keys
 from tessera.functions.json import encode_json
+from tessera.functions.numbers import integer_text
 from tessera.operators.topn import top_n_per_group
 from tessera.session import new_run_dir, read_table, use_utc
-from tessera.sources import files
 
 MIN_FIELDS = 14
 UNREAD_PLATE = "00000000"
@@ -31,8 +31,7 @@ def _fields(line: Column) -> Column:
 
 
 def _speed(fields: Column) -> Column:
-    text = F.get(fields, 6)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text).try_cast("int")
+    return integer_text(F.get(fields, 6))
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
@@ -138,8 +137,6 @@ def camera_feed_quality_report(spark: SparkSession, data_dir: str, out_dir: str
     """Lines per cleaning outcome, counted while the dropped lines are
     written to a quarantine table - one pass over the feed."""
     out = out_dir or new_run_dir(spark, "camera_feed_quality_report")
-    from pyspark.sql import Observation
-
     obs = Observation("feed_quality")
     tagged = with_reason(_lines(spark, data_dir)).observe(
         obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
