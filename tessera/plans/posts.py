@@ -59,7 +59,10 @@ def tf_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """k-means (k = 20) on the posts' TF-IDF vectors: (post_id, cluster)."""
-    vectors = T.tf_idf_vectors(post_tokens(spark, data_dir))
+    tokens = post_tokens(spark, data_dir)
+    if tokens.isEmpty():
+        return tokens.select("post_id", F.lit(None).cast("int").alias("cluster"))
+    vectors = T.tf_idf_vectors(tokens)
     return T.cluster_documents(vectors, "post_id", k=k, seed=CLUSTER_SEED)
 
 

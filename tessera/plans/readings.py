@@ -97,7 +97,8 @@ def readings_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | No
         "year", "month", "day", "location_id", F.col("value").alias("temperature"))
     laid_out = secondary_sort(rows, ["year"], [F.asc("month"), F.desc("temperature")])
     laid_out.write.mode("overwrite").partitionBy("year").parquet(f"{out}/by_year")
-    back = spark.read.parquet(f"{out}/by_year")
+    stored = "month int, day int, location_id string, temperature int, year int"
+    back = spark.read.schema(stored).parquet(f"{out}/by_year")
     return back.select(F.col("year").cast("int"), "month", "day", "location_id", "temperature")
 
 

@@ -38,6 +38,10 @@ def _write_report(spark: SparkSession, path: str, report: dict) -> None:
         .write.mode("overwrite").text(path)
 
 
+def _no_rows(df: DataFrame) -> bool:
+    return df.isEmpty()
+
+
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train/test side of every sample: 70/30 by a hash of id and seed 11."""
     weights, seed = LOGISTIC_SPLIT
@@ -53,13 +57,19 @@ def downsample_negatives(spark: SparkSession, data_dir: str, n: int = 1) -> Data
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature rescaled to [0, 1] over all samples (constant: 0.5)."""
-    scaled = M.minmax_scale(_vectors(_samples(spark, data_dir)))
+    s = _samples(spark, data_dir)
+    if _no_rows(s):
+        return s.select("sample_id", F.col("features").alias("scaled"))
+    scaled = M.minmax_scale(_vectors(s))
     return scaled.select("sample_id", M.vector_to_array("scaled").alias("scaled"))
 
 
 def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature centred and divided by its sample standard deviation."""
-    scaled = M.standard_scale(_vectors(_samples(spark, data_dir)))
+    s = _samples(spark, data_dir)
+    if _no_rows(s):
+        return s.select("sample_id", F.col("features").alias("scaled"))
+    scaled = M.standard_scale(_vectors(s))
     return scaled.select("sample_id", M.vector_to_array("scaled").alias("scaled"))
 
 
@@ -85,6 +95,10 @@ def linear_regression_job(spark: SparkSession, data_dir: str, out_dir: str | Non
         "sample_id", "features", F.col("target").alias("label"))
     train, test = M.split_by_id(data, "sample_id", weights, seed)
     train = train.persist()
+    if _no_rows(train):
+        train.unpersist()
+        # nothing to learn from: test rows carry no prediction
+        return test.select("sample_id", F.col("label").alias("target"), F.lit(None).cast("double").alias("prediction"))
     try:
         model = M.fit_linear_regression(train)
         train_rmse = model.summary.rootMeanSquaredError
@@ -110,6 +124,11 @@ def logistic_regression_job(spark: SparkSession, data_dir: str, out_dir: str | N
     weights, seed = LOGISTIC_SPLIT
     train, test = M.split_by_id(_vectors(_samples(spark, data_dir)), "sample_id", weights, seed)
     train = train.persist()
+    if _no_rows(train):
+        train.unpersist()
+        none = F.lit(None).cast("int")
+        return test.select("sample_id", "label", F.lit(None).cast("double").alias("probability"),
+                           none.alias("prediction"), none.alias("prediction_03"))
     try:
         train_s = M.standard_scale(train, fit_on=train, out="std").withColumn("label", F.col("label").cast("double"))
         test_s = M.standard_scale(test, fit_on=train, out="std")
@@ -138,6 +157,10 @@ def interaction_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = M.split_by_id(data, "sample_id", weights, seed)
     train = train.persist()
     rows = []
+    if _no_rows(train) or _no_rows(test):
+        train.unpersist()
+        return spark.createDataFrame([("plain", None, None), ("expanded", None, None)],
+                                     "model string, accuracy double, error double")
     try:
         models = new_run_dir(spark, "interaction_logistic_job")
         for name in ("plain", "expanded"):
@@ -157,6 +180,9 @@ def minmax_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "minmax_logistic_job")
     train, test = M.split_by_id(_vectors(_samples(spark, data_dir)), "sample_id", weights, seed)
     train = train.persist()
+    if _no_rows(train):
+        train.unpersist()
+        return test.select("sample_id", "label", F.lit(None).cast("int").alias("prediction"))
     try:
         train_s = M.minmax_scale(train, fit_on=train, out="mm").withColumn("label", F.col("label").cast("double"))
         test_s = M.minmax_scale(test, fit_on=train, out="mm")
@@ -181,6 +207,8 @@ def decision_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     its rules and test error to ``report`` and returns test predictions."""
     out = out_dir or new_run_dir(spark, "decision_tree_job")
     train, test = _tree_data(spark, data_dir)
+    if _no_rows(train):
+        return test.select("sample_id", F.col("label").cast("int").alias("label"), F.lit(None).cast("int").alias("prediction"))
     model = M.stored_model(M.fit_decision_tree(train, seed=TREE_SEED), f"{out}/model")
     scored = files.materialize(
         model.transform(test).select("sample_id", F.col("label").cast("int").alias("label"),
@@ -195,6 +223,8 @@ def random_forest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     features 0-3 categorical; test predictions, test error in ``report``."""
     out = out_dir or new_run_dir(spark, "random_forest_job")
     train, test = _tree_data(spark, data_dir)
+    if _no_rows(train):
+        return test.select("sample_id", F.col("label").cast("int").alias("label"), F.lit(None).cast("int").alias("prediction"))
     model = M.stored_model(M.fit_random_forest(train, seed=TREE_SEED), f"{out}/model")
     scored = files.materialize(
         model.transform(test).select("sample_id", F.col("label").cast("int").alias("label"),
