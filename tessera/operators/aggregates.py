@@ -59,16 +59,19 @@ def bounded_values(df: DataFrame, col: str, max_values: int = 10_000) -> list:
 def full_grid_counts(df: DataFrame, row_key: str, col_key: str, name: str = "count", max_columns: int = 10_000) -> DataFrame:
     """Counts for every (row_key, col_key) pair of the observed values, zeros included.
 
-    The column values are a checked, bounded set; each row key gets one
+    Row keys are the distinct non-null ``row_key`` values and column keys the
+    distinct non-null ``col_key`` values of all of ``df``.  The column values
+    are a checked, bounded set; each row key gets one
     small map of its non-zero counts, which is then laid out over all column
     values.  No join and no product of the input.
     """
     cols = bounded_values(df, col_key, max_columns)
+    entry = F.when(F.col(col_key).isNotNull(), F.struct(col_key, "count"))
     counts = (
-        df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
+        df.where(F.col(row_key).isNotNull())
         .groupBy(row_key, col_key).count()
         .groupBy(row_key)
-        .agg(F.map_from_entries(F.collect_list(F.struct(col_key, "count"))).alias("_m"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
     )
     every = F.array(*[F.lit(c) for c in cols]) if cols else F.array().cast(f"array<{df.schema[col_key].dataType.simpleString()}>")
     return counts.select(row_key, F.explode(every).alias(col_key), "_m").select(

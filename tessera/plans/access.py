@@ -46,8 +46,7 @@ def top_sites_by_unique_visitors(spark: SparkSession, data_dir: str, k: int = 5)
 
 def site_action_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts for every known (site, action) pair, zero when none."""
-    log = _log(spark, data_dir).where(F.col("site").isNotNull())
-    return full_grid_counts(log, "site", "action", name="views")
+    return full_grid_counts(_log(spark, data_dir), "site", "action", name="views")
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,3 +24,15 @@ def test_approx_unique_visitors_within_bound(spark, data_dir):
     assert set(got) == set(exact)
     for site, n in exact.items():
         assert abs(got[site] - n) <= math.ceil(0.05 * n), (site, got[site], n)
+
+
+def test_grid_takes_actions_from_every_row(spark):
+    from tessera.operators.aggregates import full_grid_counts
+    # made-up log rows: 'Buy' only occurs on a row without a site
+    df = spark.createDataFrame([("a", "View"), ("a", "View"), ("b", "Click"), (None, "Buy"), ("c", None)],
+                               "site string, action string")
+    got = sorted(tuple(r) for r in full_grid_counts(df, "site", "action", "views").collect())
+    want = sorted((s, a, n) for s, a, n in [
+        ("a", "Buy", 0), ("a", "Click", 0), ("a", "View", 2), ("b", "Buy", 0), ("b", "Click", 1), ("b", "View", 0),
+        ("c", "Buy", 0), ("c", "Click", 0), ("c", "View", 0)])
+    assert got == want
