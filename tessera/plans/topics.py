@@ -105,8 +105,10 @@ def traffic_speed_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def watermarked_camera_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                watermark: str = "10 minutes") -> DataFrame:
-    """The same windows with bounded state: events later than the watermark
-    behind the newest event time are dropped and finished windows evicted."""
+    """The same windows with bounded state: finished windows are evicted,
+    and events older than the watermark (``watermark`` behind the newest
+    event time) are dropped.  Spark compares late events with the watermark
+    of the previous micro-batch, so dropping starts from the third batch."""
     out = _run(spark, "watermarked_camera_windows", out_dir)
     sinks.run_upsert(_camera_windows(spark, data_dir, watermark), f"{out}/windows", f"{out}/checkpoint")
     latest = sinks.read_latest(spark, f"{out}/windows", ["window_start", "camera_id"])

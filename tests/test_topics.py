@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import topics as T
 from tests.compare import assert_same, duck
@@ -96,3 +97,45 @@ def test_multi_batch_streams_match_whole_table(spark, split_records, monkeypatch
     con = duck(src)
     for name in ("item_running_count_per_event", "item_running_counts", "traffic_speed_windows", "item_sliding_counts"):
         assert_same(JOBS[name](spark, data_dir), con, T.TOPIC_SQL[name])
+
+
+def test_watermark_drops_events_arriving_after_it(spark, data_root, tmp_path, monkeypatch):
+    import os
+
+    import duckdb
+
+    src = f"{data_root}/sf0.01"
+    records = spark.read.parquet(f"{src}/topic_records.parquet")
+    event_ts = "to_timestamp(get_json_object(value, '$.event_time'), 'yyyy-MM-dd_HH:mm:ss')"
+    lo, hi = records.selectExpr(f"min(unix_seconds({event_ts}))", f"max(unix_seconds({event_ts}))").first()
+    mid = lo + (hi - lo) // 2
+    late = f"topic = 'road-events' AND coalesce(unix_seconds({event_ts}) < {mid}, false)"
+    folder = tmp_path / "estate" / "topic_records.parquet"
+    # batch 0: on-time road events; batch 1: item actions only, while the
+    # watermark from batch 0 takes effect; batch 2: the old road events
+    batches = [f"topic = 'road-events' AND NOT ({late})", "topic <> 'road-events'", late]
+    for i, cond in enumerate(batches):
+        part = tmp_path / f"part{i}"
+        rows = records.where(cond)
+        if i == 2:
+            # old events delivered now: broker time after everything else
+            rows = rows.withColumn("record_ts", rows["record_ts"] + F.expr("INTERVAL 30 DAYS"))
+        rows.coalesce(1).write.parquet(str(part))
+        f = next(p for p in os.listdir(part) if p.endswith(".parquet"))
+        folder.mkdir(parents=True, exist_ok=True)
+        target = folder / f"part-{i}.parquet"
+        os.replace(part / f, target)
+        # the old events arrive after the new ones
+        os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    monkeypatch.setattr(T, "MAX_FILES_PER_TRIGGER", 1)
+    data_dir = str(tmp_path / "estate")
+    on_time = duckdb.connect()
+    on_time.execute("SET TimeZone = 'UTC'")
+    on_time.execute(f"CREATE VIEW topic_records AS SELECT * FROM read_parquet(['{folder}/part-0.parquet', '{folder}/part-1.parquet'])")
+    assert_same(T.watermarked_camera_windows(spark, data_dir), on_time, T.TOPIC_SQL["traffic_speed_windows"])
+    # the exact job keeps every late event
+    every = duckdb.connect()
+    every.execute("SET TimeZone = 'UTC'")
+    every.execute(f"CREATE VIEW topic_records AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    assert_same(T.traffic_speed_windows(spark, data_dir), every, T.TOPIC_SQL["traffic_speed_windows"])
+    assert_same(T.traffic_speed_windows(spark, src), every, T.TOPIC_SQL["traffic_speed_windows"])
