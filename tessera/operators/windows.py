@@ -73,8 +73,10 @@ def row_number_by_ranges(
     """
     ensure_checkpoint_dir(df.sparkSession)
     key = [F.col(c) for c in by] + list(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *key).sortWithinPartitions(*key)
+    # without a fixed count, adaptive execution may merge small adjacent
+    # ranges; merged ranges stay in key order, which is all the ids need
+    ranged = df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)
+    ranged = ranged.sortWithinPartitions(*key)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     stored = tagged.checkpoint(eager=True)
     runs = stored.groupBy("_pid", *by).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
