@@ -9,7 +9,7 @@ lines quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_event_time, time_keys
@@ -153,8 +153,9 @@ def camera_minute_features(spark: SparkSession, data_dir: str, lags: int = 2) ->
     speed, plus the car counts of the camera's previous ``lags`` minutes (0
     when the camera saw nothing then) - input rows for a road-status model.
 
-    Lags are equi-joins of the per-minute table with itself shifted by whole
-    minutes, so no task ever holds a whole camera's history.
+    The window runs over per-minute aggregates, so a camera's partition
+    holds one row per minute of its history whatever its traffic; each lag
+    is a range frame of exactly k minutes back.
     """
     use_utc(spark)
     clean = clean_traffic(_lines(spark, data_dir))
@@ -165,15 +166,14 @@ def camera_minute_features(spark: SparkSession, data_dir: str, lags: int = 2) ->
         .groupBy("camera_id", "minute")
         .agg(F.count(F.lit(1)).alias("cars"), F.sum("speed").cast("bigint").alias("speed_total"))
         .withColumn("avg_speed", F.col("speed_total") / F.col("cars"))
+        .withColumn("_s", F.unix_seconds("minute"))
     )
-    out = per_minute
-    for k in range(1, lags + 1):
-        earlier = per_minute.select(
-            "camera_id", (F.col("minute") + F.expr(f"INTERVAL {k} MINUTES")).alias("minute"),
-            F.col("cars").alias(f"cars_prev_{k}"))
-        out = out.join(earlier, ["camera_id", "minute"], "left")
-    return out.select("camera_id", "minute", "cars", "speed_total", "avg_speed",
-                      *[F.coalesce(f"cars_prev_{k}", F.lit(0)).cast("bigint").alias(f"cars_prev_{k}") for k in range(1, lags + 1)])
+    by_time = Window.partitionBy("camera_id").orderBy("_s")
+    lagged = [
+        F.coalesce(F.sum("cars").over(by_time.rangeBetween(-60 * k, -60 * k)), F.lit(0)).cast("bigint").alias(f"cars_prev_{k}")
+        for k in range(1, lags + 1)
+    ]
+    return per_minute.select("camera_id", "minute", "cars", "speed_total", "avg_speed", *lagged)
 
 
 CLEAN_SQL = r"""

@@ -16,6 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The default provider holds every key in executor heap; RocksDB keeps it
+    off-heap and on local disk with checkpointed changes, so windows and
+    de-duplication keys can outgrow memory.  A query records its provider in
+    its checkpoint, so restarts keep using the one it started with.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current in (None, "", DEFAULT_STATE_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE_PROVIDER)
+
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -29,6 +46,7 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
 def run_append(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                processing_time: str | None = None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append the stream to a Parquet table through the file sink."""
+    prefer_rocksdb_state(stream.sparkSession)
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -46,6 +64,7 @@ def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], c
                       output_mode: str = "update", available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` for every micro-batch."""
+    prefer_rocksdb_state(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(fn)
     q = _start(writer, checkpoint, available_now, processing_time)
     if available_now:
