@@ -83,3 +83,24 @@ def observe_metrics(df: DataFrame, name: str, metrics: Sequence[Column]) -> tupl
     """Attach side metrics gathered while ``df`` is written or read once."""
     obs = Observation(name)
     return df.observe(obs, *metrics), obs
+
+
+def sorted_values_from_counts(value: Column, count: Column) -> Column:
+    """Aggregate expression: all values of a group ascending with duplicates,
+    from rows that each carry a distinct value and its count (nulls skipped)."""
+    pieces = F.when(value.isNotNull(), F.struct(value.alias("v"), count.alias("n")))
+    hist = F.sort_array(F.collect_list(pieces))
+    return F.flatten(F.transform(hist, lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
+
+
+def sorted_list_from_histogram(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per key, all non-null values ascending with duplicates.
+
+    Counts each (key, value) first - a partial aggregate - and expands the
+    histogram into the list, so the shuffle carries one row per distinct
+    value instead of one per input row.  Keys with only nulls get [].
+    """
+    typ = df.schema[value].dataType.simpleString()
+    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    return hist.groupBy(key).agg(
+        sorted_values_from_counts(F.col(value), F.col("_n")).cast(f"array<{typ}>").alias(name))

@@ -50,20 +50,27 @@ def cogroup(
     left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
     left_name: str = "left_values", right_name: str = "right_values",
 ) -> DataFrame:
-    """One row per key on either side, with each side's sorted non-null values.
+    """One row per key on either side, with each side's sorted non-null values
+    (duplicates kept); the absent side is an empty list.
 
-    Expressed as a tagged union and a single aggregation, so each side's
-    values are partially combined before the shuffle; the absent side is an
-    empty list.
+    Each side is first reduced to (key, value, count) - a partial aggregate -
+    then both are tagged, unioned and grouped once by key, so a key with many
+    repeated values ships one row per distinct value.
     """
-    l_ = left.select(F.col(key), F.col(left_value).alias("_l"), F.lit(None).cast(right.schema[right_value].dataType).alias("_r"))
-    r_ = right.select(F.col(key), F.lit(None).cast(left.schema[left_value].dataType).alias("_l"), F.col(right_value).alias("_r"))
+    from tessera.operators.aggregates import sorted_values_from_counts
+
+    lt = left.schema[left_value].dataType
+    rt = right.schema[right_value].dataType
+    lh = left.groupBy(key, left_value).agg(F.count(F.lit(1)).alias("_n"))
+    rh = right.groupBy(key, right_value).agg(F.count(F.lit(1)).alias("_n"))
+    l_ = lh.select(F.col(key), F.col(left_value).alias("_l"), F.lit(None).cast(rt).alias("_r"), "_n")
+    r_ = rh.select(F.col(key), F.lit(None).cast(lt).alias("_l"), F.col(right_value).alias("_r"), "_n")
     return (
         l_.unionByName(r_)
         .groupBy(key)
         .agg(
-            F.sort_array(F.collect_list("_l")).alias(left_name),
-            F.sort_array(F.collect_list("_r")).alias(right_name),
+            sorted_values_from_counts(F.col("_l"), F.col("_n")).cast(f"array<{lt.simpleString()}>").alias(left_name),
+            sorted_values_from_counts(F.col("_r"), F.col("_n")).cast(f"array<{rt.simpleString()}>").alias(right_name),
         )
     )
 

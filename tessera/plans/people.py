@@ -33,27 +33,6 @@ def score_band(score: Column, default: str = "cha") -> Column:
     return F.when((score >= 90) & (score <= 100), "good").when((score >= 80) & (score < 90), "you").otherwise(default)
 
 
-def sorted_list_from_histogram(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Per key, all non-null values ascending with duplicates.
-
-    Counts each (key, value) first - a partial aggregate - and expands the
-    histogram into the list, so the shuffle carries one row per distinct
-    value instead of one per input row.  Keys with only nulls get [].
-    """
-    typ = df.schema[value].dataType.simpleString()
-    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    pieces = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))
-    return (
-        hist.groupBy(key)
-        .agg(F.sort_array(F.collect_list(pieces)).alias("_h"))
-        .select(
-            key,
-            F.flatten(F.transform("_h", lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
-            .cast(f"array<{typ}>").alias(name),
-        )
-    )
-
-
 # ------------------------------------------------------------- set operations
 
 
@@ -123,7 +102,7 @@ def class_truncated_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_score_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All non-null scores of each class, ascending, duplicates kept."""
-    return sorted_list_from_histogram(_scores(spark, data_dir), "class_id", "score", "scores")
+    return A.sorted_list_from_histogram(_scores(spark, data_dir), "class_id", "score", "scores")
 
 
 def class_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +172,7 @@ def score_parity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores tagged A (even) or B (odd): the sorted scores and count per tag."""
     s = _scores(spark, data_dir).where(F.col("score").isNotNull())
     tagged = s.select(F.when(F.col("score") % 2 == 0, "A").otherwise("B").alias("tag"), "score")
-    lists = sorted_list_from_histogram(tagged, "tag", "score", "values")
+    lists = A.sorted_list_from_histogram(tagged, "tag", "score", "values")
     return lists.select("tag", "values", F.size("values").cast("bigint").alias("count"))
 
 
