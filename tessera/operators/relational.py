@@ -46,6 +46,17 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, cols: Se
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
+def dictionary_join(facts: DataFrame, dictionary: DataFrame, key: str, value: str, order: str) -> DataFrame:
+    """Look up ``value`` for each fact by ``key`` in a dictionary whose later
+    entries (greatest ``order``) win; unknown keys keep the fact with null.
+
+    The dictionary is reduced to one entry per key first, then joined under
+    a size check.
+    """
+    latest = latest_per_key(dictionary, key, order, [value])
+    return join_small(facts, latest, key, "left")
+
+
 def cogroup(
     left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
     left_name: str = "left_values", right_name: str = "right_values",

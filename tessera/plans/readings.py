@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import with_ymd
 from tessera.functions.numbers import integer_text
-from tessera.operators.relational import join_small, latest_per_key
+from tessera.operators.relational import dictionary_join
 from tessera.operators.topn import secondary_sort, top_n_per_group
 from tessera.session import new_run_dir, read_table
 from tessera.sources import files
@@ -30,11 +30,6 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def location_names(locations: DataFrame) -> DataFrame:
-    """Dictionary reduced to one name per id: the entry updated last."""
-    return latest_per_key(locations, "location_id", "updated_at", ["name"])
-
-
 def top_readings(readings: DataFrame, locations: DataFrame, n: int = 2) -> DataFrame:
     """The n highest readings of each (year, month) with their location name.
 
@@ -46,7 +41,7 @@ def top_readings(readings: DataFrame, locations: DataFrame, n: int = 2) -> DataF
         valid_readings(readings), ["year", "month"],
         [F.desc("value"), F.asc("day"), F.asc("location_id")], n,
     )
-    named = join_small(best, location_names(locations), "location_id", "left")
+    named = dictionary_join(best, locations, "location_id", "name", "updated_at")
     return named.select("year", "month", "day", F.col("name").alias("location"), "value")
 
 
