@@ -74,7 +74,7 @@ def test_post_clusters_laws(spark, data_root):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """MurmurHash3 x86 32-bit in plain Python, independent of Spark, as a signed integer."""
     c1, c2, m = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def rotl(x, r):
