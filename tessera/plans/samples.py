@@ -9,6 +9,7 @@ depends on the product of features 4 and 5.  Every job splits by a hash of
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ LOGISTIC_SPLIT = ((0.7, 0.3), 11)
 REGRESSION_SPLIT = ((0.8, 0.2), 1)
 TREE_SEED = 17
 
+log = logging.getLogger("tessera.samples")
+
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "samples")
@@ -33,7 +36,10 @@ def _vectors(df: DataFrame) -> DataFrame:
 
 
 def _write_report(spark: SparkSession, path: str, report: dict) -> None:
-    """Store a job's reported figures next to its outputs (one JSON line)."""
+    """Log a job's reported figures and store them next to its outputs
+    (one JSON line)."""
+    for key, value in sorted(report.items()):
+        log.info("%s: %s", key, value)
     spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(path)
 
