@@ -34,13 +34,32 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE_PROVIDER)
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None,
+           spark: SparkSession | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if not available_now:
+        if processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        return writer.start()
+    # A one-shot run processes what is there and stops.  The extra batch
+    # without data that would only evict expired state is skipped: the next
+    # run evicts it with its first batch.  The query keeps the setting it
+    # started with, so the session's own value is restored right away.
+    writer = writer.trigger(availableNow=True)
+    before = spark.conf.get(NO_DATA_BATCHES_CONF, None) if spark is not None else None
+    if spark is not None:
+        spark.conf.set(NO_DATA_BATCHES_CONF, "false")
+    try:
+        return writer.start()
+    finally:
+        if spark is not None:
+            if before is None:
+                spark.conf.unset(NO_DATA_BATCHES_CONF)
+            else:
+                spark.conf.set(NO_DATA_BATCHES_CONF, before)
 
 
 def run_append(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -50,7 +69,7 @@ def run_append(stream: DataFrame, path: str, checkpoint: str, available_now: boo
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    q = _start(writer, checkpoint, available_now, processing_time)
+    q = _start(writer, checkpoint, available_now, processing_time, stream.sparkSession)
     if available_now:
         q.awaitTermination()
     return q
@@ -66,7 +85,7 @@ def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], c
     """Run ``fn(batch_df, batch_id)`` for every micro-batch."""
     prefer_rocksdb_state(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(fn)
-    q = _start(writer, checkpoint, available_now, processing_time)
+    q = _start(writer, checkpoint, available_now, processing_time, stream.sparkSession)
     if available_now:
         q.awaitTermination()
     return q
