@@ -41,15 +41,22 @@ def member_id_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return _members(spark, data_dir).select("member_id").unionByName(_scores(spark, data_dir).select("member_id"))
 
 
+def _scored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct member ids of exam scores; de-duplicated map-side first, so a
+    member with many score rows ships one row per task to the join."""
+    return _scores(spark, data_dir).select("member_id").distinct()
+
+
 def member_id_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct member ids present in both tables."""
-    return _members(spark, data_dir).select("member_id").intersect(_scores(spark, data_dir).select("member_id"))
+    """Distinct member ids present in both tables (INTERSECT semantics)."""
+    ids = _members(spark, data_dir).select("member_id").distinct()
+    return ids.join(_scored_ids(spark, data_dir), "member_id", "left_semi")
 
 
 def members_without_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members whose id never appears in exam scores (anti join; left
     duplicates would be kept)."""
-    return _members(spark, data_dir).join(_scores(spark, data_dir).select("member_id"), "member_id", "left_anti")
+    return _members(spark, data_dir).join(_scored_ids(spark, data_dir), "member_id", "left_anti")
 
 
 def member_score_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
