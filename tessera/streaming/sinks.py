@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
@@ -32,6 +33,9 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_PROVIDER_CONF, None)
     if current in (None, "", DEFAULT_STATE_PROVIDER):
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE_PROVIDER)
+        # commit only the changes of each batch, not a full snapshot
+        if spark.conf.get(CHANGELOG_CONF, None) in (None, ""):
+            spark.conf.set(CHANGELOG_CONF, "true")
 
 
 NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
