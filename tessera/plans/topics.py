@@ -294,48 +294,50 @@ TOPIC_SQL = {
     "traffic_speed_windows": ROAD_EVENTS_SQL + f"""
         , w AS (SELECT {_sliding_sql('event_ts', 60, 10)} AS ws, camera_id, speed FROM e
                 WHERE camera_id IS NOT NULL AND camera_id <> '' AND speed IS NOT NULL AND event_ts IS NOT NULL)
-        SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 60) AS window_end, camera_id,
+        SELECT make_timestamp(CAST((ws) * 1000000 AS BIGINT)) AS window_start, make_timestamp(CAST((ws + 60) * 1000000 AS BIGINT)) AS window_end, camera_id,
                CAST(sum(speed) AS BIGINT) AS speed_total, count(*) AS car_count
         FROM w GROUP BY ALL HAVING sum(speed) <> 0""",
     "traffic_minute_snapshot": ROAD_EVENTS_SQL + f"""
         , w AS (SELECT {_sliding_sql('event_ts', 60, 10)} AS ws, camera_id, speed FROM e
                 WHERE camera_id IS NOT NULL AND camera_id <> '' AND speed IS NOT NULL AND event_ts IS NOT NULL),
-        g AS (SELECT to_timestamp(ws + 60) AS we, camera_id, sum(speed) AS t, count(*) AS c FROM w GROUP BY ALL HAVING sum(speed) <> 0)
+        g AS (SELECT make_timestamp(CAST((ws + 60) * 1000000 AS BIGINT)) AS we, camera_id, sum(speed) AS t, count(*) AS c FROM w GROUP BY ALL HAVING sum(speed) <> 0)
         SELECT strftime(we, '%Y%m%d') || '_' || camera_id AS key, strftime(we, '%H%M') AS field,
                arg_max(CAST(t AS VARCHAR) || '_' || CAST(c AS VARCHAR), we) AS value
         FROM g GROUP BY 1, 2""",
     "road_sliding_speed_sum": ROAD_EVENTS_SQL + f"""
         , w AS (SELECT {_sliding_sql('event_ts', 6, 2)} AS ws, road_id, speed FROM e
                 WHERE road_id IS NOT NULL AND road_id <> '' AND speed IS NOT NULL AND event_ts IS NOT NULL)
-        SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 6) AS window_end, road_id,
+        SELECT make_timestamp(CAST((ws) * 1000000 AS BIGINT)) AS window_start, make_timestamp(CAST((ws + 6) * 1000000 AS BIGINT)) AS window_end, road_id,
                CAST(sum(speed) AS BIGINT) AS speed_sum
         FROM w GROUP BY ALL""",
     "late_event_report": ROAD_EVENTS_SQL + """
-        , l AS (SELECT date_trunc('hour', record_ts) AS hour, epoch(record_ts) - epoch(event_ts) AS lag FROM e WHERE event_ts IS NOT NULL)
+        , l AS (SELECT make_timestamp(CAST(floor(epoch(record_ts) / 3600) * 3600 * 1000000 AS BIGINT)) AS hour, epoch(record_ts) - epoch(event_ts) AS lag FROM e WHERE event_ts IS NOT NULL)
         SELECT hour, CASE WHEN lag < 60 THEN 'under_1m' WHEN lag < 600 THEN '1m_10m' WHEN lag < 3600 THEN '10m_1h' ELSE 'over_1h' END AS bucket,
                count(*) AS events FROM l GROUP BY ALL""",
     "item_batch_counts": ITEMS_SQL + """
-        SELECT to_timestamp(floor(epoch(record_ts))) AS window_start, to_timestamp(floor(epoch(record_ts)) + 1) AS window_end,
+        SELECT make_timestamp(CAST(floor(epoch(record_ts)) * 1000000 AS BIGINT)) AS window_start,
+               make_timestamp(CAST((floor(epoch(record_ts)) + 1) * 1000000 AS BIGINT)) AS window_end,
                key, count(*) AS count FROM items GROUP BY ALL""",
     "item_tumbling_counts": ITEMS_SQL + """
-        SELECT to_timestamp(floor(epoch(record_ts) / 5) * 5) AS window_start, to_timestamp(floor(epoch(record_ts) / 5) * 5 + 5) AS window_end,
+        SELECT make_timestamp(CAST(floor(epoch(record_ts) / 5) * 5 * 1000000 AS BIGINT)) AS window_start,
+               make_timestamp(CAST((floor(epoch(record_ts) / 5) * 5 + 5) * 1000000 AS BIGINT)) AS window_end,
                key, count(*) AS count FROM items GROUP BY ALL""",
     "item_sliding_counts": ITEMS_SQL + f"""
         , w AS (SELECT {_sliding_sql('record_ts', 5, 1)} AS ws, key FROM items)
-        SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 5) AS window_end, key, count(*) AS count FROM w GROUP BY ALL""",
+        SELECT make_timestamp(CAST((ws) * 1000000 AS BIGINT)) AS window_start, make_timestamp(CAST((ws + 5) * 1000000 AS BIGINT)) AS window_end, key, count(*) AS count FROM w GROUP BY ALL""",
     "item_window_partials": ITEMS_SQL + """
         , s AS (SELECT CAST(floor(epoch(record_ts)) AS BIGINT) AS ps, key, count(*) AS count FROM items GROUP BY ALL),
         w AS (SELECT unnest(generate_series(ps - 4, ps)) AS ws, key, ps, count FROM s)
-        SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 5) AS window_end, key, to_timestamp(ps) AS part_start, count FROM w""",
+        SELECT make_timestamp(CAST((ws) * 1000000 AS BIGINT)) AS window_start, make_timestamp(CAST((ws + 5) * 1000000 AS BIGINT)) AS window_end, key, make_timestamp(CAST((ps) * 1000000 AS BIGINT)) AS part_start, count FROM w""",
     "item_window_rows": ITEMS_SQL + f"""
         , w AS (SELECT unnest(generate_series(CAST(floor(epoch(record_ts) / 2) * 2 AS BIGINT) - 2,
                                               CAST(floor(epoch(record_ts) / 2) * 2 AS BIGINT), 2)) AS ws,
                        epoch(record_ts) AS t, partition, "offset", key, value FROM items)
-        SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3) AS window_end, partition, "offset", key, value
+        SELECT make_timestamp(CAST((ws) * 1000000 AS BIGINT)) AS window_start, make_timestamp(CAST((ws + 3) * 1000000 AS BIGINT)) AS window_end, partition, "offset", key, value
         FROM w WHERE ws + 3 > t""",
     "item_running_counts": ITEMS_SQL + "SELECT key, count(*) AS count FROM items GROUP BY key",
     "item_daily_actions": ITEMS_SQL + """
-        SELECT CAST(date_trunc('day', record_ts) AS DATE) AS day, key, value AS action, count(*) AS records
+        SELECT CAST(make_timestamp(CAST(floor(epoch(record_ts) / 86400) * 86400 * 1000000 AS BIGINT)) AS DATE) AS day, key, value AS action, count(*) AS records
         FROM items GROUP BY ALL""",
     "item_running_count_per_event": ITEMS_SQL + """
         SELECT partition, "offset", key,
