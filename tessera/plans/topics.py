@@ -290,7 +290,9 @@ def _sliding_sql(ts: str, size: int, slide: int) -> str:
 
 
 TOPIC_SQL = {
-    "topic_records_dedup": "SELECT DISTINCT * FROM topic_records",
+    "topic_records_dedup": """
+        SELECT DISTINCT topic, partition, "offset", key, value, make_timestamp(epoch_us(record_ts)) AS record_ts
+        FROM topic_records""",
     "traffic_speed_windows": ROAD_EVENTS_SQL + f"""
         , w AS (SELECT {_sliding_sql('event_ts', 60, 10)} AS ws, camera_id, speed FROM e
                 WHERE camera_id IS NOT NULL AND camera_id <> '' AND speed IS NOT NULL AND event_ts IS NOT NULL)
