@@ -49,3 +49,22 @@ def test_prefix_where_keeps_rows_without_the_column(spark):
     assert got == ["001", "002"]
     got = sorted({r.row_key for r in C.cells_prefix_where(cells, "00", "order", "order_type", "1", keep_missing=False).collect()})
     assert got == ["001"]
+
+
+def test_pivot_maps_and_deletes_on_built_cells(spark):
+    # made-up person cells: r2 lacks age, r3 only has an order cell
+    cells = spark.createDataFrame([
+        ("r1", "cf", "name", 1, "ann"), ("r1", "cf", "age", 1, "30"), ("r2", "cf", "name", 2, "bo"),
+        ("r3", "order", "note", 3, "x"),
+    ], "row_key string, family string, qualifier string, version long, value string")
+    rows = {r.row_key: (r.name, r.age) for r in C.cells_to_rows(cells, ["name", "age"]).collect()}
+    assert rows == {"r1": ("ann", "30"), "r2": ("bo", None)}
+    maps = {r.row_key: dict(r.fields) for r in C.hash_entries(cells).collect()}
+    assert maps == {"r1": {"name": "ann", "age": "30"}, "r2": {"name": "bo"}}
+    left = C.cells_delete(cells, cells.where("qualifier = 'note'"))
+    assert sorted(r.row_key for r in left.collect()) == ["r1", "r1", "r2"]
+    assert sorted(r.row_key for r in C.cells_range_scan(cells, "r1", "r3").collect()) == ["r1", "r1", "r2"]
+    assert [r.row_key for r in C.cells_delete_prefix(cells, "r1").collect()] == ["r2", "r3"]
+    puts = spark.createDataFrame([("r2", "cf", "name", 5, "bob")], "row_key string, family string, qualifier string, version long, value string")
+    upserted = {(r.row_key, r.qualifier): r.value for r in C.cells_upsert(cells, puts).collect()}
+    assert upserted[("r2", "name")] == "bob" and upserted[("r1", "name")] == "ann"
