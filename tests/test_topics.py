@@ -139,3 +139,13 @@ def test_watermark_drops_events_arriving_after_it(spark, data_root, tmp_path, mo
     every.execute(f"CREATE VIEW topic_records AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     assert_same(T.traffic_speed_windows(spark, data_dir), every, T.TOPIC_SQL["traffic_speed_windows"])
     assert_same(T.traffic_speed_windows(spark, src), every, T.TOPIC_SQL["traffic_speed_windows"])
+
+
+def test_restart_of_upsert_and_per_event_jobs(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.01"
+    for job in (T.traffic_minute_snapshot, T.item_running_count_per_event):
+        out = str(tmp_path / job.__name__)
+        first = sorted(tuple(r) for r in job(spark, data_dir, out).collect())
+        # the same checkpoint finds nothing new: the stored result is unchanged
+        again = sorted(tuple(r) for r in job(spark, data_dir, out).collect())
+        assert first == again
