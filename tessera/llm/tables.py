@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import new_run_dir, read_table
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -15,9 +17,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     The copy survives lost executors, cuts the lineage, and lets several
-    later steps read the result without computing it again.
+    later steps read the result without computing it again.  The shuffle files
+    of the write are of no further use and go as soon as it ends.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
