@@ -29,7 +29,7 @@ TOKEN = re.compile(r"(?=\S*[0-9@])\S+")
 #: What surely names a secret; other tokens learn from these.
 NAMED = re.compile(r"(?:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?$", re.I)
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}")
-VALUE = re.compile(r"^(?:[A-Za-z_]+[=:])?[\"'(\[]*(.*?)[\"')\],;:.!?]*$", re.S)
+VALUE = re.compile(r"^(?:[A-Za-z_]+[=:])?[\"'(\[]*(.*?)[\"')\],;:.!?#*$%&|]*$", re.S)
 
 FEATURES = 1024
 #: Documents that the field is fitted on, and tokens of each.
