@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text_arrays as ta
-from tessera.llm.tables import documents, stored
+from tessera.llm.tables import discard, documents, stored
 from tessera.operators.udfs import ship_code_by_value
 
 #: Bytes whose rolling hash may be a trigger, as a power of two.
@@ -158,6 +158,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
         "phrases")
     shared = corpus.groupBy("core").count().where("count > 1").select("core")
     repeats = stored(corpus.join(shared, "core", "left_semi"), "repeated-phrases")
+    discard(corpus)
     dictionary = stored(
         repeats.groupBy("core", "full").agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "low", "count", "lead")).alias("sample")), "dictionary")
     edges = dictionary.groupBy("core").count().where("count > 1").select("core")
@@ -167,7 +168,8 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     strings = texts.join(chosen, "text_key").dropDuplicates(["text_key"]).select("text", "chosen")
     blocks = stored(strings.mapInArrow(strings_of_phrases(length), "core long, full long, place int, copies long, shared long, strings array<long>"), "edge-strings")
     open_blocks = blocks.groupBy("core", "shared").agg(F.sum("copies").alias("seen")).where("seen > 1").select("core", "shared")
-    blocks = stored(blocks.join(open_blocks, ["core", "shared"]), "open-strings")
+    edge_strings, blocks = blocks, stored(blocks.join(open_blocks, ["core", "shared"]), "open-strings")
+    discard(edge_strings)
     strings = blocks.select("core", "full", "place", "copies", F.posexplode("strings").alias("next", "string"))
     again = strings.groupBy("core", "string").agg(F.sum("copies").alias("seen")).where("seen > 1").select("core", "string")
     partly = strings.where("copies = 1").join(again, ["core", "string"]).groupBy("core", "full").agg(F.collect_list(F.col("place") + F.col("next")).alias("places"))
