@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A date written as digits Y-M-D (zero padding optional), optionally followed
 # by a space or 'T' and anything after it (a time part, which is ignored).
-YMD_PATTERN_HEAD = r"(?s)^([0-9]+-[0-9]+-[0-9]+)([ T].*)?$"
+YMD_PATTERN_HEAD = r"(?s)^([0-9]+-[0-9]+-[0-9]+)([ T].*)?\z"
 
 # Camera and topic event times: 2024-03-04_00:02:02, always UTC.
 EVENT_TIME_FORMAT = "yyyy-MM-dd_HH:mm:ss"

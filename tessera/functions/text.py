@@ -36,7 +36,7 @@ def line_tokens(line: Column, empties: str = "drop") -> Column:
         return F.filter(F.split(line, " ", -1), lambda t: t != "")
     # drop_trailing: strip the trailing run of spaces, then split keeping
     # inner and leading empties.  '' -> [''], '   ' -> [].
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.regexp_replace(line, r" +\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

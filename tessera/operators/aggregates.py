@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import is_small
 
 
 def keyed_stats(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -47,36 +46,17 @@ def global_totals(df: DataFrame, expr: Column) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("count"), F.sum(expr).alias("sum"))
 
 
-def bounded_values(df: DataFrame, col: str, max_values: int = 10_000) -> list:
-    """The distinct non-null values of ``col``, checked to be few enough to
-    carry in a plan (e.g. as a literal array); raises otherwise."""
-    values = df.where(F.col(col).isNotNull()).select(col).distinct()
-    if not is_small(values, max_values):
-        raise ValueError(f"more than {max_values} distinct values in {col}")
-    return sorted(r[0] for r in values.collect())
-
-
-def full_grid_counts(df: DataFrame, row_key: str, col_key: str, name: str = "count", max_columns: int = 10_000) -> DataFrame:
+def full_grid_counts(df: DataFrame, row_key: str, col_key: str, name: str = "count") -> DataFrame:
     """Counts for every (row_key, col_key) pair of the observed values, zeros included.
 
-    Row keys are the distinct non-null ``row_key`` values and column keys the
-    distinct non-null ``col_key`` values of all of ``df``.  The column values
-    are a checked, bounded set; each row key gets one
-    small map of its non-zero counts, which is then laid out over all column
-    values.  No join and no product of the input.
+    The distinct values of both columns, each taken from all of ``df``, are
+    crossed - that product is the result - and the counts are joined to it.
+    Null values take no part.
     """
-    cols = bounded_values(df, col_key, max_columns)
-    entry = F.when(F.col(col_key).isNotNull(), F.struct(col_key, "count"))
-    counts = (
-        df.where(F.col(row_key).isNotNull())
-        .groupBy(row_key, col_key).count()
-        .groupBy(row_key)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
-    )
-    every = F.array(*[F.lit(c) for c in cols]) if cols else F.array().cast(f"array<{df.schema[col_key].dataType.simpleString()}>")
-    return counts.select(row_key, F.explode(every).alias(col_key), "_m").select(
-        row_key, col_key, F.coalesce(F.element_at("_m", F.col(col_key)), F.lit(0)).cast("bigint").alias(name)
-    )
+    rows, cols = (df.where(F.col(c).isNotNull()).select(c).distinct() for c in (row_key, col_key))
+    counts = df.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias(name))
+    return rows.crossJoin(cols).join(counts, [row_key, col_key], "left").select(
+        row_key, col_key, F.coalesce(name, F.lit(0)).cast("bigint").alias(name))
 
 
 def observe_metrics(df: DataFrame, name: str, metrics: Sequence[Column]) -> tuple[DataFrame, Observation]:

@@ -1,9 +1,7 @@
 """Joins and set operations.
 
-Broadcasting is only done behind a size check: ``join_small`` counts the
-candidate side first and falls back to a shuffle join when it is larger than
-the bound, so a dictionary that unexpectedly grows never takes down the
-executors.
+Spark decides by the size in bytes which side of a join it broadcasts; a hint
+is given only where a limit already bounds the side.
 """
 
 from __future__ import annotations
@@ -13,28 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows we are willing to ship to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when its size is checked to be bounded."""
-    if is_small(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
     """One row per key: the values of ``cols`` on the row with the greatest ``order``.
 
@@ -50,11 +26,10 @@ def dictionary_join(facts: DataFrame, dictionary: DataFrame, key: str, value: st
     """Look up ``value`` for each fact by ``key`` in a dictionary whose later
     entries (greatest ``order``) win; unknown keys keep the fact with null.
 
-    The dictionary is reduced to one entry per key first, then joined under
-    a size check.
+    The dictionary is reduced to one entry per key first.
     """
     latest = latest_per_key(dictionary, key, order, [value])
-    return join_small(facts, latest, key, "left")
+    return facts.join(latest, key, "left")
 
 
 def cogroup(

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import text_tokens, words
-from tessera.operators.relational import join_small
 from tessera.operators.ml import stored_model
 from tessera.session import ensure_checkpoint_dir, new_run_dir
 
@@ -69,11 +68,11 @@ def tf_idf(term_counts: DataFrame, id_col: str, num_docs: int | Column) -> DataF
     """Weight ``(id, bucket, count)`` by ``ln((N + 1) / (df + 1))``, unnormalised.
 
     Document frequencies have one row per bucket - bounded by the bucket
-    count - and are joined back under a size check.
+    count - and are joined back.
     """
     dfreq = term_counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
     n = F.lit(num_docs) if isinstance(num_docs, int) else num_docs
-    weighted = join_small(term_counts, dfreq, "bucket")
+    weighted = term_counts.join(dfreq, "bucket")
     idf = F.log((n + 1.0) / (F.col("_df") + 1.0))
     return weighted.select(id_col, "bucket", (F.col("count") * idf).alias("weight"))
 

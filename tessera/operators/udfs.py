@@ -1,4 +1,4 @@
-"""Functions registered for use from SQL, and a per-partition lookup hook.
+"""Functions registered for use from SQL.
 
 Scalar functions are registered as SQL-language functions, which Catalyst
 inlines into the plan (whole-stage code generation, no Python).
@@ -15,13 +15,11 @@ SQL users with few groups.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def ship_code_by_value() -> None:
@@ -70,32 +68,3 @@ def register_truncated_average(spark: SparkSession, name: str = "truncated_avg")
     fn = F.pandas_udf(_merge_truncated_average, "double")
     spark.udf.register(name, fn)
     return name
-
-
-def partition_lookup(
-    df: DataFrame,
-    open_fn: Callable[[], object],
-    lookup_fn: Callable[[object, pd.DataFrame], pd.DataFrame],
-    schema: StructType | str,
-    close_fn: Callable[[object], None] | None = None,
-) -> DataFrame:
-    """Enrich rows through one connection per partition, batch by batch.
-
-    ``open_fn`` runs once per partition on the executor, ``lookup_fn`` maps
-    each Arrow batch (as pandas) to its enriched rows, and the connection is
-    closed in ``finally`` even when the task fails.  Batches are streamed,
-    never the whole partition.
-    """
-
-    ship_code_by_value()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conn = open_fn()
-        try:
-            for batch in batches:
-                yield lookup_fn(conn, batch)
-        finally:
-            if close_fn is not None:
-                close_fn(conn)
-
-    return df.mapInPandas(run, schema)

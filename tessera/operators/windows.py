@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import is_small, join_small
 from tessera.session import ensure_checkpoint_dir
 
 
@@ -33,7 +32,7 @@ def partition_count(df: DataFrame, by: Sequence[str], col: str, name: str = "num
     partial aggregate joined back on the group key.
     """
     counts = df.groupBy(*by).agg(F.count(col).alias(name))
-    return join_small(df, counts, list(by), "left").select(*df.columns, name)
+    return df.join(counts, list(by), "left").select(*df.columns, name)
 
 
 def rank_desc(df: DataFrame, by: Sequence[str], score: str, name: str = "rank") -> DataFrame:
@@ -48,14 +47,10 @@ def rank_desc(df: DataFrame, by: Sequence[str], score: str, name: str = "rank")
     ranks = hist.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
     keys = list(by) + [score]
     r = ranks.alias("_r")
-    joined = df.alias("_d").join(F.broadcast(r) if _bounded(ranks) else r, _null_safe_on(df.alias("_d"), r, keys), "left")
+    joined = df.alias("_d").join(r, _null_safe_on(df.alias("_d"), r, keys), "left")
     return joined.select(*[F.col(f"_d.{c}") for c in df.columns], F.col(f"_r.{name}"))
 
 
-def _bounded(df: DataFrame, max_rows: int = 1_000_000) -> bool:
-    return is_small(df, max_rows)
-
-
 def row_number_by_ranges(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "number", partitions: int | None = None
 ) -> DataFrame:
@@ -85,7 +80,7 @@ def row_number_by_ranges(
     o = offsets.alias("_o")
     s = stored.alias("_s")
     cond = _null_safe_on(s, o, list(by) + ["_pid"])
-    joined = s.join(F.broadcast(o) if _bounded(offsets) else o, cond, "inner")
+    joined = s.join(o, cond, "inner")
     number = (F.col("_o._before") + (F.col("_s._pos") - F.col("_o._first")) + 1).cast("int")
     return joined.select(*[F.col(f"_s.{c}") for c in df.columns], number.alias(name))
 

@@ -79,17 +79,23 @@ def cells_table_admin(spark: SparkSession, data_dir: str, database: str = "tesse
 def cell_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word counts of all posts stored as cells: row key = word, cf:ct = count.
 
-    The cells are upserted into a cell table snapshot (empty before the
-    first run), versioned by the run's start time.
+    The cells are upserted into the table that earlier runs left in ``out_dir``.
+    Each run writes a snapshot of its own, named by its start time, and the
+    newest one is the table; none is read and written at once.
     """
     out = out_dir or new_run_dir(spark, "cell_word_count")
+    version = int(spark.sql("SELECT unix_millis(current_timestamp())").first()[0])
     counts = word_count(read_table(spark, data_dir, "posts"), "text", empties="drop")
     puts = counts.select(
         F.col("word").alias("row_key"), F.lit("cf").alias("family"), F.lit("ct").alias("qualifier"),
-        F.unix_millis(F.current_timestamp()).alias("version"), F.col("count").cast("string").alias("value"),
+        F.lit(version).cast("bigint").alias("version"), F.col("count").cast("string").alias("value"),
     )
-    empty = spark.createDataFrame([], "row_key string, family string, qualifier string, version bigint, value string")
-    table = files.materialize(C.cells_upsert(empty, puts), f"{out}/cells")
+    schema = "row_key string, family string, qualifier string, version bigint, value string"
+    # a first, empty snapshot, so that there always is one to read
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out}/cells/run=0")
+    runs = spark.read.schema(f"{schema}, run bigint").parquet(f"{out}/cells")
+    newest = runs.agg(F.max("run")).first()[0] or 0
+    table = files.materialize(C.cells_upsert(runs.where(F.col("run") == newest).drop("run"), puts), f"{out}/cells/run={version}")
     return table.select("row_key", "family", "qualifier", "value")
 
 

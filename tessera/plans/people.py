@@ -8,7 +8,7 @@ results are built from partial aggregates rather than whole-class windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import mask_text
@@ -74,7 +74,7 @@ def derived_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     left = s.select("member_id", "class_id")
     right = s.where(F.col("score") > 10).select("member_id", "score")
     joined = left.join(right, "member_id").where(F.col("score") > 60)
-    return joined.select("member_id", "class_id", (F.col("score") + 20 + 80).alias("boosted"))
+    return joined.select("member_id", "class_id", (F.col("score") + 100).alias("boosted"))
 
 
 # ------------------------------------------------------------ per-class results
@@ -107,9 +107,12 @@ def class_truncated_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.keyed_average(_scores(spark, data_dir), "class_id", "score", truncate=True, name="avg")
 
 
-def class_score_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All non-null scores of each class, ascending, duplicates kept."""
-    return A.sorted_list_from_histogram(_scores(spark, data_dir), "class_id", "score", "scores")
+def class_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per class and score, and how many of the class score that or less."""
+    counts = _scores(spark, data_dir).where(F.col("score").isNotNull()).groupBy("class_id", "score").agg(F.count(F.lit(1)).alias("num"))
+    # one row per distinct score of a class is left for the running sum
+    up_to = Window.partitionBy("class_id").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("up_to", F.sum("num").over(up_to))
 
 
 def class_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +178,10 @@ def masked_member_names(spark: SparkSession, data_dir: str, suffix: str = "xxxx"
     return _members(spark, data_dir).select("member_id", mask_text(F.col("name"), suffix).alias("masked"))
 
 
-def score_parity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores tagged A (even) or B (odd): the sorted scores and count per tag."""
-    s = _scores(spark, data_dir).where(F.col("score").isNotNull())
-    tagged = s.select(F.when(F.col("score") % 2 == 0, "A").otherwise("B").alias("tag"), "score")
-    lists = A.sorted_list_from_histogram(tagged, "tag", "score", "values")
-    return lists.select("tag", "values", F.size("values").cast("bigint").alias("count"))
+def parity_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per score, tagged A (even) or B (odd)."""
+    counts = _scores(spark, data_dir).where(F.col("score").isNotNull()).groupBy("score").agg(F.count(F.lit(1)).alias("num"))
+    return counts.select(F.when(F.col("score") % 2 == 0, "A").otherwise("B").alias("tag"), "score", "num")
 
 
 def observed_weight_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -234,9 +235,10 @@ CLASS_SQL = {
     "class_truncated_average": """
         SELECT class_id, CAST(CAST(trunc(sum(score) / count(score)) AS BIGINT) AS BIGINT) AS avg
         FROM exam_scores GROUP BY class_id""",
-    "class_score_lists": """
-        SELECT class_id, coalesce(list(score ORDER BY score) FILTER (WHERE score IS NOT NULL), [])::INTEGER[] AS scores
-        FROM exam_scores GROUP BY class_id""",
+    "class_score_distribution": """
+        SELECT class_id, score, count(*) AS num,
+               CAST(sum(count(*)) OVER (PARTITION BY class_id ORDER BY score) AS BIGINT) AS up_to
+        FROM exam_scores WHERE score IS NOT NULL GROUP BY class_id, score""",
     "class_score_counts": "SELECT class_id, count(score) AS num FROM exam_scores GROUP BY class_id",
     "two_smallest_scores_per_class": """
         SELECT class_id, score FROM exam_scores WHERE score IS NOT NULL
@@ -264,9 +266,9 @@ SCALAR_SQL = {
         SELECT member_id, CAST(trunc(sum(score) / count(score)) AS DOUBLE) AS avg_score
         FROM exam_scores GROUP BY member_id""",
     "masked_member_names": "SELECT member_id, substring(name, 1, 1) || 'xxxx' AS masked FROM members",
-    "score_parity_summary": """
-        SELECT CASE WHEN score % 2 = 0 THEN 'A' ELSE 'B' END AS tag, list(score ORDER BY score) AS values, count(*) AS count
-        FROM exam_scores WHERE score IS NOT NULL GROUP BY 1""",
+    "parity_score_counts": """
+        SELECT CASE WHEN score % 2 = 0 THEN 'A' ELSE 'B' END AS tag, score, count(*) AS num
+        FROM exam_scores WHERE score IS NOT NULL GROUP BY score""",
     "observed_weight_metrics": """
         SELECT count(*) AS count, CAST(sum(CASE WHEN score % 2 = 0 THEN 1 ELSE 100 END) AS BIGINT) AS sum,
                avg(CASE WHEN score % 2 = 0 THEN 1 ELSE 100 END) AS avg

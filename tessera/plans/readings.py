@@ -172,41 +172,3 @@ FROM ({VALID_READINGS_SQL})
 READINGS_FORMAT_CONVERSION_SQL = "SELECT reading_date, location_id, temperature FROM readings"
 
 DISTINCT_READINGS_SQL = "SELECT DISTINCT reading_date, location_id, temperature FROM readings"
-
-
-def _dictionary_lookup(locations_path: str):
-    """Per-partition lookup hooks over the location dictionary file."""
-    import pandas as pd
-    import pyarrow.dataset as ds
-
-    def open_fn():
-        table = ds.dataset(locations_path, format="parquet").to_table(columns=["location_id", "name", "updated_at"])
-        pdf = table.to_pandas().sort_values("updated_at")
-        return pdf.drop_duplicates("location_id", keep="last").set_index("location_id")["name"]
-
-    def lookup_fn(names, batch: pd.DataFrame) -> pd.DataFrame:
-        out = batch.copy()
-        out["name"] = batch["location_id"].map(names)
-        return out
-
-    return open_fn, lookup_fn
-
-
-def partition_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings enriched with the location name through one dictionary
-    connection per partition, batch by batch (the partition is never
-    buffered).  The dictionary file must be readable from the executors."""
-    from tessera.operators.udfs import partition_lookup
-    from tessera.session import table_path
-
-    open_fn, lookup_fn = _dictionary_lookup(table_path(data_dir, "locations"))
-    readings = read_table(spark, data_dir, "readings")
-    return partition_lookup(readings, open_fn, lookup_fn,
-                            "reading_date string, location_id string, temperature string, name string")
-
-PARTITION_LOOKUP_ENRICH_SQL = """
-SELECT r.reading_date, r.location_id, r.temperature, n.name
-FROM readings r LEFT JOIN (
-  SELECT location_id, first(name ORDER BY updated_at DESC) AS name FROM locations GROUP BY location_id) n
-USING (location_id)
-"""

@@ -36,10 +36,10 @@ def _vectors(df: DataFrame) -> DataFrame:
 
 
 def _write_report(spark: SparkSession, path: str, report: dict) -> None:
-    """Log a job's reported figures and store them next to its outputs
+    """Print a job's reported figures and store them next to its outputs
     (one JSON line)."""
     for key, value in sorted(report.items()):
-        log.info("%s: %s", key, value)
+        print(f"{key}: {value}")
     spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(path)
 
@@ -195,6 +195,8 @@ def minmax_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
         model = M.stored_model(M.fit_logistic(train_s, features="mm"), f"{run}/model")
         out = model.transform(test_s).select("sample_id", "label", F.col("prediction").cast("int").alias("prediction"))
         out = files.materialize(out, f"{run}/scored")
+        right = out.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        _write_report(spark, f"{run}/report", {"test_accuracy": right})
     finally:
         train.unpersist()
     return out

@@ -3,9 +3,9 @@ partition, offset, key, value, record_ts)``.
 
 Two topics share the table: 'road-events' (JSON camera events, key null)
 and 'item-actions' (key = item, value = action).  Every job reads the
-records as a stream, drops redelivered copies of a record identity,
-checkpoints its progress and writes through an exactly-once sink, then
-returns the sink's content.  Run folders are fresh per run.
+records as a stream, checkpoints its progress, counts each record identity
+once however late it comes (``run_records``), and returns what is stored.  Run
+folders are fresh per run.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.windows import row_number_by_ranges
 from tessera.session import new_run_dir, table_path, use_utc
 from tessera.streaming import operators as O
 from tessera.streaming import sinks
+from tessera.streaming.records import run_records, slice_sums, windows_of_slices
 from tessera.streaming.sources import RECORD_ID, dedup_records, stream_topic
 
 ROAD_EVENTS = "road-events"
@@ -33,13 +35,8 @@ def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> Da
                         max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
-def _road_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.decode_road_events(dedup_records(_records(spark, data_dir, ROAD_EVENTS)))
-
-
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _records(spark, data_dir, ITEM_ACTIONS).where(F.col("key").isNotNull())
-    return dedup_records(records)
+    return _records(spark, data_dir, ITEM_ACTIONS).where(F.col("key").isNotNull())
 
 
 def _run(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -56,8 +53,7 @@ def _non_empty(col: str):
 def topic_records_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each record identity exactly once, across restarts."""
     out = _run(spark, "topic_records_dedup", out_dir)
-    sinks.run_append(dedup_records(_records(spark, data_dir)), f"{out}/records", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/records")
+    return run_records(_records(spark, data_dir), out, lambda new, _: new)
 
 
 def topic_offset_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,27 +76,28 @@ def topic_replay(spark: SparkSession, data_dir: str, offsets: DataFrame) -> Data
 # -------------------------------------------------------------- road events
 
 
-def _camera_windows(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
-    usable = _non_empty("camera_id") & F.col("speed").isNotNull() & F.col("event_ts").isNotNull()
-    if watermark:
-        # one watermark, on event time: it bounds both the de-duplication
-        # state (copies share their event time) and the window state
-        decoded = O.decode_road_events(_records(spark, data_dir, ROAD_EVENTS)).where(usable)
-        events = decoded.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
-    else:
-        events = _road_events(spark, data_dir).where(usable)
-    return O.window_sums(events, "event_ts", "camera_id", "speed", "60 seconds", "10 seconds",
-                         sum_name="speed_total", count_name="car_count")
+def _usable(events: DataFrame, key: str) -> DataFrame:
+    return events.where(_non_empty(key) & F.col("speed").isNotNull() & F.col("event_ts").isNotNull())
+
+
+def _speed_slices(spark: SparkSession, data_dir: str, out: str, key: str, seconds: int) -> DataFrame:
+    """Speeds added up per camera or road and short time slice of the event time."""
+    return run_records(
+        _records(spark, data_dir, ROAD_EVENTS), out,
+        lambda new, _: slice_sums(_usable(O.decode_road_events(new), key), "event_ts", key, seconds, "speed"))
+
+
+def _camera_windows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """60 s windows sliding by 10 s whose speeds do not add up to zero."""
+    windows = windows_of_slices(_speed_slices(spark, data_dir, out, "camera_id", 10), "camera_id", 60, 10)
+    return windows.where(F.col("sum") != 0).select(
+        "window_start", "window_end", "camera_id", F.col("sum").alias("speed_total"), F.col("count").alias("car_count"))
 
 
 def traffic_speed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per camera: speed total and car count over 60 s windows sliding by
     10 s on event time, every decodable event counted however late."""
-    out = _run(spark, "traffic_speed_windows", out_dir)
-    sinks.run_upsert(_camera_windows(spark, data_dir), f"{out}/windows", f"{out}/checkpoint")
-    latest = sinks.read_latest(spark, f"{out}/windows", ["window_start", "camera_id"])
-    return latest.where(F.col("speed_total") != 0).select(
-        "window_start", "window_end", "camera_id", "speed_total", "car_count")
+    return _camera_windows(spark, data_dir, _run(spark, "traffic_speed_windows", out_dir))
 
 
 def watermarked_camera_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -110,7 +107,13 @@ def watermarked_camera_windows(spark: SparkSession, data_dir: str, out_dir: str
     event time) are dropped.  Spark compares late events with the watermark
     of the previous micro-batch, so dropping starts from the third batch."""
     out = _run(spark, "watermarked_camera_windows", out_dir)
-    sinks.run_upsert(_camera_windows(spark, data_dir, watermark), f"{out}/windows", f"{out}/checkpoint")
+    # one watermark, on event time: it bounds both the de-duplication state
+    # (copies share their event time) and the window state
+    events = _usable(O.decode_road_events(_records(spark, data_dir, ROAD_EVENTS)), "camera_id")
+    events = events.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
+    windows = O.window_sums(events, "event_ts", "camera_id", "speed", "60 seconds", "10 seconds",
+                            sum_name="speed_total", count_name="car_count")
+    sinks.run_upsert(windows, f"{out}/windows", f"{out}/checkpoint")
     latest = sinks.read_latest(spark, f"{out}/windows", ["window_start", "camera_id"])
     return latest.where(F.col("speed_total") != 0).select(
         "window_start", "window_end", "camera_id", "speed_total", "car_count")
@@ -119,7 +122,7 @@ def watermarked_camera_windows(spark: SparkSession, data_dir: str, out_dir: str
 def minute_snapshot_rows(windows: DataFrame) -> DataFrame:
     """Snapshot entries of camera windows: key 'yyyyMMdd_camera', field
     'HHmm' of the window end, value 'speed_total_car_count'."""
-    return windows.where(F.col("speed_total") != 0).select(
+    return windows.select(
         F.concat(F.date_format("window_end", "yyyyMMdd"), F.lit("_"), F.col("camera_id")).alias("key"),
         F.date_format("window_end", "HHmm").alias("field"),
         F.concat_ws("_", F.col("speed_total").cast("string"), F.col("car_count").cast("string")).alias("value"),
@@ -130,22 +133,15 @@ def minute_snapshot_rows(windows: DataFrame) -> DataFrame:
 def traffic_minute_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-minute, per-camera snapshot of windowed speed totals; of the
     windows ending in the same minute the latest one wins."""
-    out = _run(spark, "traffic_minute_snapshot", out_dir)
-    sinks.run_upsert(_camera_windows(spark, data_dir), f"{out}/snapshot", f"{out}/checkpoint",
-                     transform=minute_snapshot_rows)
-    latest = sinks.read_latest(spark, f"{out}/snapshot", ["key", "field"], order=["window_end"])
-    return latest.select("key", "field", "value")
+    rows = minute_snapshot_rows(_camera_windows(spark, data_dir, _run(spark, "traffic_minute_snapshot", out_dir)))
+    return rows.groupBy("key", "field").agg(F.max_by("value", "window_end").alias("value"))
 
 
 def road_sliding_speed_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per road: sum of speeds over 6 s windows sliding by 2 s on event time."""
     out = _run(spark, "road_sliding_speed_sum", out_dir)
-    events = _road_events(spark, data_dir).where(
-        _non_empty("road_id") & F.col("speed").isNotNull() & F.col("event_ts").isNotNull())
-    sums = O.window_sums(events, "event_ts", "road_id", "speed", "6 seconds", "2 seconds", sum_name="speed_sum")
-    sinks.run_upsert(sums, f"{out}/windows", f"{out}/checkpoint")
-    return sinks.read_latest(spark, f"{out}/windows", ["window_start", "road_id"]).select(
-        "window_start", "window_end", "road_id", "speed_sum")
+    windows = windows_of_slices(_speed_slices(spark, data_dir, out, "road_id", 2), "road_id", 6, 2)
+    return windows.select("window_start", "window_end", "road_id", F.col("sum").alias("speed_sum"))
 
 
 LATE_BUCKETS = ((60, "under_1m"), (600, "1m_10m"), (3600, "10m_1h"))
@@ -180,29 +176,26 @@ def item_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy(day, "key", F.col("value").alias("action")).agg(F.count(F.lit(1)).alias("records"))
 
 
-
-def _item_window_counts(spark: SparkSession, data_dir: str, name: str, size: str, slide: str | None,
+def _item_window_counts(spark: SparkSession, data_dir: str, name: str, size: int, slide: int,
                         out_dir: str | None) -> DataFrame:
-    out = _run(spark, name, out_dir)
-    counts = O.window_counts(_items(spark, data_dir), "record_ts", "key", size, slide)
-    sinks.run_upsert(counts, f"{out}/counts", f"{out}/checkpoint")
-    return sinks.read_latest(spark, f"{out}/counts", ["window_start", "key"]).select(
-        "window_start", "window_end", "key", "count")
+    slices = run_records(_items(spark, data_dir), _run(spark, name, out_dir),
+                         lambda new, _: slice_sums(new, "record_ts", "key", slide))
+    return windows_of_slices(slices, "key", size, slide)
 
 
 def item_batch_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Item actions per item within each one-second interval of broker time."""
-    return _item_window_counts(spark, data_dir, "item_batch_counts", "1 second", None, out_dir)
+    return _item_window_counts(spark, data_dir, "item_batch_counts", 1, 1, out_dir)
 
 
 def item_tumbling_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Item actions per item in non-overlapping five-second windows."""
-    return _item_window_counts(spark, data_dir, "item_tumbling_counts", "5 seconds", None, out_dir)
+    return _item_window_counts(spark, data_dir, "item_tumbling_counts", 5, 5, out_dir)
 
 
 def item_sliding_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Item actions per item in five-second windows sliding by one second."""
-    return _item_window_counts(spark, data_dir, "item_sliding_counts", "5 seconds", "1 second", out_dir)
+    return _item_window_counts(spark, data_dir, "item_sliding_counts", 5, 1, out_dir)
 
 
 def item_window_partials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -215,52 +208,40 @@ def item_window_partials(spark: SparkSession, data_dir: str, out_dir: str | None
 def item_window_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every item-action record tagged with each 3 s window (sliding by 2 s) holding it."""
     out = _run(spark, "item_window_rows", out_dir)
-    rows = O.window_rows(_items(spark, data_dir), "record_ts", "3 seconds", "2 seconds",
-                         ["partition", "offset", "key", "value"])
-    sinks.run_append(rows, f"{out}/rows", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/rows")
+    return run_records(_items(spark, data_dir), out, lambda new, _: O.window_rows(
+        new, "record_ts", "3 seconds", "2 seconds", ["partition", "offset", "key", "value"]))
 
 
 def item_running_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cumulative actions per item since the stream began (state kept across batches)."""
+    """Cumulative actions per item since the stream began."""
     out = _run(spark, "item_running_counts", out_dir)
-    counts = _items(spark, data_dir).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
-    sinks.run_upsert(counts, f"{out}/counts", f"{out}/checkpoint")
-    return sinks.read_latest(spark, f"{out}/counts", ["key"]).select("key", "count")
+    counts = run_records(_items(spark, data_dir), out, lambda new, _: new.groupBy("key").agg(F.count(F.lit(1)).alias("count")))
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def item_running_count_per_event(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every item-action record, its item's running count up to and
     including it, ordered by broker time, partition and offset."""
     out = _run(spark, "item_running_count_per_event", out_dir)
+    stored = run_records(_items(spark, data_dir), out, lambda new, _: new.select("partition", "offset", "key", "record_ts"))
+    # numbered on read: a record that comes late still gets its place in time
     order = [F.asc("record_ts"), F.asc("partition"), F.asc("offset")]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        O.running_counts_per_event(spark, batch.select("partition", "offset", "key", "record_ts"),
-                                   batch_id, out, "key", order)
-
-    sinks.run_foreach_batch(_items(spark, data_dir), write, f"{out}/checkpoint", output_mode="append")
-    return spark.read.parquet(f"{out}/rows").select("partition", "offset", "key", "running_count")
+    return row_number_by_ranges(stored, ["key"], order, "n").select(
+        "partition", "offset", "key", F.col("n").cast("bigint").alias("running_count"))
 
 
 def item_dynamic_filter(spark: SparkSession, data_dir: str, rules: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Item-action records whose item is allowed at their broker time by an
     allow-list that changes over time ``rules(key, valid_from, valid_until)``."""
     out = _run(spark, "item_dynamic_filter", out_dir)
-    passed = O.allowed_by_rules(_items(spark, data_dir), rules, "key", "record_ts")
-    sinks.run_append(passed.select("partition", "offset", "key", "value", "record_ts"), f"{out}/rows", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/rows")
+    return run_records(_items(spark, data_dir), out, lambda new, _: O.allowed_by_rules(new, rules, "key", "record_ts").select(
+        "partition", "offset", "key", "value", "record_ts"))
 
 
 def item_concat_per_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each item's action values concatenated (no separator) per micro-batch."""
     out = _run(spark, "item_concat_per_batch", out_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        O.concat_values(batch, batch_id).write.mode("overwrite").parquet(sinks.batch_folder(f"{out}/joined", batch_id))
-
-    sinks.run_foreach_batch(_items(spark, data_dir), write, f"{out}/checkpoint", output_mode="append")
-    return spark.read.parquet(f"{out}/joined").drop("batch_id")
+    return run_records(_items(spark, data_dir), out, O.concat_values)
 
 
 # ---------------------------------------------------------------- SQL results
@@ -269,7 +250,7 @@ ROAD_EVENTS_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'road-events'),
 e AS (
   SELECT topic, partition, "offset", record_ts,
-         json_extract_string(value, '$.camera_id') AS camera_id,
+         CASE WHEN json_type(value, '$.camera_id') = 'VARCHAR' THEN json_extract_string(value, '$.camera_id') END AS camera_id,
          json_extract_string(value, '$.road_id') AS road_id,
          CASE WHEN regexp_matches(json_extract_string(value, '$.speed'), '^[+-]?[0-9]+$')
               THEN try_cast(json_extract_string(value, '$.speed') AS INTEGER) END AS speed,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +26,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; when the session does not name one,
-    fall back to a folder inside the warehouse, which is shared storage on a
-    cluster as well.  Never a machine-local temporary folder.
+    Read from ``spark.checkpoint.dir``, which a cluster session must name.  A
+    session on one machine may leave it out and gets a folder in its warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera"
     return root.rstrip("/")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for one step; the caller's own come back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder for one run of a job."""
     return f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex}"

@@ -16,60 +16,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import settings
+
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider.
+NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+FALLOCATE_CONF = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+
+
+def rocksdb_state(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a query's state in RocksDB unless the session chose a provider.
 
     The default provider holds every key in executor heap; RocksDB keeps it
-    off-heap and on local disk with checkpointed changes, so windows and
-    de-duplication keys can outgrow memory.  A query records its provider in
-    its checkpoint, so restarts keep using the one it started with.
+    off-heap and on local disk with checkpointed changes, so keys can outgrow
+    memory.  Files grow as they fill, since a query has many small stores.
     """
-    current = spark.conf.get(STATE_PROVIDER_CONF, None)
-    if current in (None, "", DEFAULT_STATE_PROVIDER):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE_PROVIDER)
-        # commit only the changes of each batch, not a full snapshot
-        if spark.conf.get(CHANGELOG_CONF, None) in (None, ""):
-            spark.conf.set(CHANGELOG_CONF, "true")
+    chosen = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if chosen not in (None, "", DEFAULT_STATE_PROVIDER):
+        return {}
+    return {STATE_PROVIDER_CONF: ROCKSDB_STATE_PROVIDER, CHANGELOG_CONF: "true", FALLOCATE_CONF: "false"}
 
 
-NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None, spark: SparkSession) -> StreamingQuery:
+    """Start the query; it keeps the settings that hold at this moment.
 
-
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None,
-           spark: SparkSession | None = None) -> StreamingQuery:
+    A one-shot run processes what is there and stops.  The extra batch without
+    data that would only evict expired state is left to the next run.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
-    if not available_now:
-        if processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
-    # A one-shot run processes what is there and stops.  The extra batch
-    # without data that would only evict expired state is skipped: the next
-    # run evicts it with its first batch.  The query keeps the setting it
-    # started with, so the session's own value is restored right away.
-    writer = writer.trigger(availableNow=True)
-    before = spark.conf.get(NO_DATA_BATCHES_CONF, None) if spark is not None else None
-    if spark is not None:
-        spark.conf.set(NO_DATA_BATCHES_CONF, "false")
-    try:
+    values = rocksdb_state(spark)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+        values[NO_DATA_BATCHES_CONF] = "false"
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    with settings(spark, values):
         return writer.start()
-    finally:
-        if spark is not None:
-            if before is None:
-                spark.conf.unset(NO_DATA_BATCHES_CONF)
-            else:
-                spark.conf.set(NO_DATA_BATCHES_CONF, before)
 
 
 def run_append(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                processing_time: str | None = None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append the stream to a Parquet table through the file sink."""
-    prefer_rocksdb_state(stream.sparkSession)
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -87,7 +78,6 @@ def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], c
                       output_mode: str = "update", available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` for every micro-batch."""
-    prefer_rocksdb_state(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(fn)
     q = _start(writer, checkpoint, available_now, processing_time, stream.sparkSession)
     if available_now:

@@ -3,8 +3,6 @@ topic records with their identity de-duplicated."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +13,14 @@ RECORD_ID = ["topic", "partition", "offset"]
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet folder as a stream (new files are new data).
 
-    A single Parquet file is streamed by watching its folder with a file-name
-    filter, so the same job runs on one file or on a growing folder.
+    The path is given as a pattern that only it matches, since Spark streams a
+    single file only by a pattern; one file and a growing folder read alike.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -46,7 +42,9 @@ def stream_topic(spark: SparkSession, source: str, subscribe: str | None = None,
 
     With brokers this subscribes by name or pattern (keys and values decoded
     as strings, ``maxOffsetsPerTrigger`` capping each batch); without, it
-    streams stored records of the same shape from ``source``.
+    streams stored records of the same shape from ``source``.  A pattern must
+    match the whole topic name.  Stored records have no offsets to start from:
+    ``replay_from`` selects them by offset.
     """
     if kafka_servers:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
@@ -61,25 +59,16 @@ def stream_topic(spark: SparkSession, source: str, subscribe: str | None = None,
         raw = reader.load()
         return raw.select("topic", "partition", "offset", F.col("key").cast("string"), F.col("value").cast("string"),
                           F.col("timestamp").alias("record_ts"))
+    if starting_offsets or max_offsets_per_trigger:
+        raise ValueError("starting_offsets and max_offsets_per_trigger need brokers")
     records = stream_parquet(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
     if subscribe_pattern:
-        return records.where(F.col("topic").rlike(subscribe_pattern))
+        return records.where(F.col("topic").rlike(rf"\A(?:{subscribe_pattern})\z"))
     if subscribe:
         return records.where(F.col("topic").isin(subscribe.split(",")))
     return records
 
 
-def dedup_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a record identity (topic, partition, offset).
-
-    Copies are identical, so they share ``record_ts``; state is kept only
-    within ``delay`` of the newest broker time seen, which bounds it.  Any
-    record whose broker time is more than ``delay`` behind the newest one
-    already seen (a late copy, or a partition consumed far behind the
-    others) is dropped, so ``delay`` must cover the consumer's lag between
-    partitions.  On a batch DataFrame this is a plain distinct on the
-    identity.
-    """
-    if records.isStreaming:
-        return records.withWatermark("record_ts", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+def dedup_records(records: DataFrame) -> DataFrame:
+    """Stored records without redelivered copies of an identity (streams: ``run_records``)."""
     return records.dropDuplicates(RECORD_ID)

@@ -68,3 +68,11 @@ def test_pivot_maps_and_deletes_on_built_cells(spark):
     puts = spark.createDataFrame([("r2", "cf", "name", 5, "bob")], "row_key string, family string, qualifier string, version long, value string")
     upserted = {(r.row_key, r.qualifier): r.value for r in C.cells_upsert(cells, puts).collect()}
     assert upserted[("r2", "name")] == "bob" and upserted[("r1", "name")] == "ann"
+
+
+def test_word_counts_keep_words_of_earlier_runs(spark, tmp_path, out_dir):
+    from tessera.plans.cells import cell_word_count
+    for folder, text in (("one", "fern moss fern"), ("two", "moss moss reed")):
+        spark.createDataFrame([("1", text)], "post_id string, text string").write.parquet(str(tmp_path / folder / "posts.parquet"))
+        cells = cell_word_count(spark, str(tmp_path / folder), out_dir)
+    assert {r.row_key: r.value for r in cells.collect()} == {"fern": "2", "moss": "2", "reed": "1"}

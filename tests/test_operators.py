@@ -9,52 +9,33 @@ from tessera.operators import windows as W
 from tessera.plans.people import score_band
 
 
-def ints(spark, values, name="v"):
-    return spark.createDataFrame([(v,) for v in values], f"{name} int")
+def test_subtract_keeps_duplicates_of_the_left(spark):
+    left = spark.createDataFrame([(9,), (9,), (2,), (None,)], "v int")
+    right = spark.createDataFrame([(2,), (6,)], "v int")
+    assert sorted(r.v or 0 for r in R.subtract_keep_duplicates(left, right).collect()) == [0, 9, 9]
 
 
-def test_filter_and_distinct(spark):
-    df = ints(spark, [1, 2, 3, 4, 5, 4, 3, 2, 1])
-    assert [r.v for r in df.where(F.col("v") > 3).collect()] == [4, 5, 4]
-    assert sorted(r.v for r in df.distinct().collect()) == [1, 2, 3, 4, 5]
+def test_cogroup_lists_both_sides(spark):
+    left = spark.createDataFrame([("oak", 3), ("oak", 1), ("elm", 8)], "k string, v int")
+    right = spark.createDataFrame([("oak", 5), ("ash", 2), ("ash", 2)], "k string, v int")
+    got = {r.k: (list(r.left_values), list(r.right_values)) for r in R.cogroup(left, right, "k", "v", "v").collect()}
+    assert got == {"oak": ([1, 3], [5]), "elm": ([8], []), "ash": ([], [2, 2])}
 
 
-def test_set_operations(spark):
-    a, b = ints(spark, [1, 2, 3, 4, 5]), ints(spark, [3, 4, 5, 6, 7])
-    assert a.unionByName(b).count() == 10
-    assert sorted(r.v for r in a.intersect(b).collect()) == [3, 4, 5]
-    assert sorted(r.v for r in R.subtract_keep_duplicates(a, b).collect()) == [1, 2]
-    assert a.crossJoin(b).count() == 25
-    dup = ints(spark, [1, 1, 3, 3])
-    assert sorted(r.v for r in R.subtract_keep_duplicates(dup, ints(spark, [3])).collect()) == [1, 1]
+def test_smallest_list_per_key(spark):
+    df = spark.createDataFrame([("oak", 30), ("oak", 10), ("oak", 20), ("elm", 7)], "k string, v int")
+    assert {r.k: list(r.values) for r in N.smallest_list_per_key(df, "k", "v", 2).collect()} == {"oak": [10, 20], "elm": [7]}
 
 
-def test_cogroup_and_join(spark):
-    left = spark.createDataFrame([("a", 11), ("a", 12), ("b", 13), ("c", 14)], "k string, v int")
-    right = spark.createDataFrame([("a", 21), ("a", 22), ("b", 23), ("d", 28)], "k string, v int")
-    got = {r.k: (list(r.left_values), list(r.right_values)) for r in R.cogroup(left, right, "k", "v", "v").collect()}
-    assert got == {"a": ([11, 12], [21, 22]), "b": ([13], [23]), "c": ([14], []), "d": ([], [28])}
-    assert left.join(right, "k").count() == 5
-
-
-def test_group_values_and_smallest(spark):
-    rows = [("a", 234), ("a", 5667), ("a", 343), ("b", 212), ("b", 44), ("b", 33), ("c", 535), ("c", 22)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    got = {r.k: list(r.values) for r in N.smallest_list_per_key(df, "k", "v", 2).collect()}
-    assert got == {"a": [234, 343], "b": [33, 44], "c": [22, 535]}
-    got = {r.k: list(r.vs) for r in A.sorted_list_from_histogram(df, "k", "v", "vs").collect()}
-    assert got["a"] == [234, 343, 5667]
-
-
-def test_parity_and_observed_weights(spark):
-    df = spark.range(1, 11).select(F.col("id").cast("int").alias("v"))
-    tagged = df.select(F.when(F.col("v") % 2 == 0, "A").otherwise("B").alias("tag"), "v")
-    counts = {r.tag: r["count"] for r in tagged.groupBy("tag").count().collect()}
-    assert counts == {"A": 5, "B": 5}
-    weighted = df.select(F.when(F.col("v") % 2 == 0, 1).otherwise(100).alias("w"))
-    observed, obs = A.observe_metrics(weighted, "w", [F.count("w").alias("c"), F.sum("w").alias("s"), F.avg("w").alias("a")])
+def test_observed_metrics_follow_the_write(spark):
+    observed, seen = A.observe_metrics(spark.range(4), "w", [F.count("id").alias("c"), F.sum("id").alias("s")])
     observed.write.format("noop").mode("overwrite").save()
-    assert (obs.get["c"], obs.get["s"], obs.get["a"]) == (10, 505, 50.5)
+    assert (seen.get["c"], seen.get["s"]) == (4, 6)
+
+
+def test_grid_has_no_limit_on_columns(spark):
+    df = spark.range(10_500).select(F.lit("site").alias("a"), F.col("id").cast("string").alias("b"))
+    assert A.full_grid_counts(df, "a", "b").count() == 10_500
 
 
 def test_keep_most_frequent_lines(spark):
@@ -64,33 +45,26 @@ def test_keep_most_frequent_lines(spark):
     assert got == ["a", "x", "x"]
 
 
-def test_scores_windows_and_bands(spark):
-    s = spark.createDataFrame([("A", 1, 90), ("B", 1, 90), ("A", 2, 50), ("C", 1, 80), ("B", 2, 60)],
-                              "name string, class int, score int")
-    num = {(r.name, r["class"]): r.num for r in W.partition_count(s, ["class"], "score").collect()}
-    assert num == {("A", 1): 3, ("B", 1): 3, ("C", 1): 3, ("A", 2): 2, ("B", 2): 2}
-    ranks = sorted(r["rank"] for r in W.rank_desc(s, ["class"], "score").where("class = 1").collect())
-    assert ranks == [1, 1, 3]
-    numbers = sorted(r.n for r in W.row_number_by_ranges(s, ["class"], [F.desc("score"), F.asc("name")], "n").where("class = 1").collect())
-    assert numbers == [1, 2, 3]
-    bands = {r.score: r.ox for r in s.select("score", score_band(F.col("score")).alias("ox")).collect()}
-    assert bands == {90: "good", 80: "you", 50: "cha", 60: "cha"}
-    avg = {r.name: r.avg for r in A.keyed_average(s, "name", "score", truncate=False).collect()}
-    assert avg == {"A": 70.0, "B": 75.0, "C": 80.0}
-    left = s.select("name", "class")
-    right = s.where("score > 10").select("name", "score")
-    boosted = sorted(r.b for r in left.join(right, "name").where("score > 60").select((F.col("score") + 100).alias("b")).collect())
-    assert boosted == [180, 190, 190, 190, 190]
-
-
-def test_top_k_and_join_small(spark):
-    df = spark.createDataFrame([("s1", 5), ("s2", 9), ("s3", 9), ("s4", 1)], "site string, pv int")
-    got = [r.site for r in N.top_k(df, [F.desc("pv"), F.asc("site")], 2).collect()]
-    assert got == ["s2", "s3"]
-    dictionary = spark.createDataFrame([("s1", "one")], "site string, name string")
-    joined = R.join_small(df, dictionary, "site", "left", max_rows=10)
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    # beyond the bound the same join runs without the broadcast hint
-    big = R.join_small(df, dictionary, "site", "left", max_rows=0)
-    assert sorted(big.collect()) == sorted(joined.collect())
-    assert sorted((r.site, r.name) for r in joined.collect())[0] == ("s1", "one")
+def test_windows_and_bands(spark):
+    s = spark.createDataFrame([("p", 4, 70), ("q", 4, 70), ("r", 4, 95), ("p", 5, None)], "name string, class int, score int")
+    assert sorted((r["class"], r.num) for r in W.partition_count(s, ["class"], "score").collect()) == [(4, 3), (4, 3), (4, 3), (5, 0)]
+    assert {(r.name, r["rank"]) for r in W.rank_desc(s, ["class"], "score").where("class = 4").collect()} == {("r", 1), ("p", 2), ("q", 2)}
+    numbered = W.row_number_by_ranges(s, ["class"], [F.desc("score"), F.asc("name")], "n").where("class = 4")
+    assert {(r.name, r.n) for r in numbered.collect()} == {("r", 1), ("p", 2), ("q", 3)}
+    assert {r.ox for r in s.where("score = 95").select(score_band(F.col("score")).alias("ox")).collect()} == {"good"}
+
+
+def test_top_k_breaks_ties(spark):
+    df = spark.createDataFrame([("w", 6), ("x", 2), ("y", 6)], "site string, pv int")
+    assert [r.site for r in N.top_k(df, [F.desc("pv"), F.desc("site")], 2).collect()] == ["y", "w"]
+
+
+def test_text_that_ends_in_a_line_break(spark):
+    from tessera.functions.json import decode_road_event
+    from tessera.functions.numbers import integer_text
+    from tessera.functions.text import line_tokens
+    # made-up rows: line ends after a blank and a number, camera ids as text and as a number
+    row = spark.createDataFrame([("foo \r", "12\n", '{"camera_id": 123}', '{"camera_id": "123"}')], "line string, number string, a string, b string")
+    got = row.select(line_tokens(F.col("line"), "drop_trailing").alias("t"), integer_text(F.col("number")).alias("n"),
+                     decode_road_event(F.col("a"))["camera_id"].alias("a"), decode_road_event(F.col("b"))["camera_id"].alias("b")).first()
+    assert (got.t, got.n, got.a, got.b) == (["foo", "\r"], None, None, "123")

@@ -14,7 +14,7 @@ JOBS = {
     "class_score_row_number": P.class_score_row_number,
     "class_score_stats": P.class_score_stats,
     "class_truncated_average": P.class_truncated_average,
-    "class_score_lists": P.class_score_lists,
+    "class_score_distribution": P.class_score_distribution,
     "class_score_counts": P.class_score_counts,
     "two_smallest_scores_per_class": P.two_smallest_scores_per_class,
     "two_smallest_score_list": P.two_smallest_score_list,
@@ -24,7 +24,7 @@ JOBS = {
     "score_times_ten": P.score_times_ten,
     "member_average_udaf": P.member_average_udaf,
     "masked_member_names": P.masked_member_names,
-    "score_parity_summary": P.score_parity_summary,
+    "parity_score_counts": P.parity_score_counts,
     "observed_weight_metrics": P.observed_weight_metrics,
 }
 SQL = {**P.SET_SQL, **P.CLASS_SQL, **P.SCALAR_SQL}
@@ -36,14 +36,10 @@ def test_people_job_matches_sql(spark, data_dir, name):
 
 
 def test_truncation_toward_zero(spark):
-    # made-up keyed numbers: a 234 5667 343, b 212 44 33, c 535 22
-    rows = [("a", 234), ("a", 5667), ("a", 343), ("b", 212), ("b", 44), ("b", 33), ("c", 535), ("c", 22), ("d", -7), ("d", -2)]
     from tessera.operators.aggregates import keyed_average, keyed_stats
-    df = spark.createDataFrame(rows, "k string, v int")
-    got = {r.k: r.avg for r in keyed_average(df, "k", "v").collect()}
-    assert got == {"a": 2081, "b": 96, "c": 278, "d": -4}
-    sums = {r.k: r.sum for r in keyed_stats(df, "k", "v").collect()}
-    assert sums["a"] == 6244 and sums["b"] == 289 and sums["c"] == 557
+    df = spark.createDataFrame([("up", 7), ("up", 8), ("down", -7), ("down", -8), ("one", 3), ("none", None)], "k string, v int")
+    assert {r.k: r.avg for r in keyed_average(df, "k", "v").collect()} == {"up": 7, "down": -7, "one": 3, "none": None}
+    assert {r.k: r.sum for r in keyed_stats(df, "k", "v").collect()} == {"up": 15, "down": -15, "one": 3, "none": None}
 
 
 def test_registered_functions_from_sql(spark):

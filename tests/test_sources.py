@@ -15,9 +15,9 @@ def test_lines_and_kv_text_round_trip(spark, tmp_path):
 
 
 def test_delimited_json_and_conversion(spark, tmp_path):
-    (tmp_path / "people.txt").write_text("alice 18\nbob 22\ncarol 99\n")
+    (tmp_path / "people.txt").write_text("Ilvar 41\nTessom 7\n")
     people = files.read_delimited(spark, str(tmp_path / "people.txt"), " ", "name string, age int")
-    assert sorted(tuple(r) for r in people.collect()) == [("alice", 18), ("bob", 22), ("carol", 99)]
+    assert sorted(tuple(r) for r in people.collect()) == [("Ilvar", 41), ("Tessom", 7)]
     (tmp_path / "people.json").write_text('{"name":"a","age":18}\n{"name":"b"}\n')
     js = files.read_json(spark, str(tmp_path / "people.json"))
     assert js.columns == ["age", "name"] and dict(js.dtypes)["age"] == "bigint"

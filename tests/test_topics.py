@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,48 +62,59 @@ def test_watermarked_windows_are_a_subset(spark, data_dir):
     assert bounded == full
 
 
+ORDER_FREE = [name for name in sorted(JOBS) if name not in ("late_event_report", "item_daily_actions")]
+
+
 @pytest.fixture()
-def split_records(spark, data_root, tmp_path):
-    """topic_records of sf0.01 stored as three files by broker time, so a
-    stream reading one file per trigger sees three micro-batches."""
+def scattered_records(spark, data_root, tmp_path):
+    """topic_records of sf0.01 as one file per partition, newest partition first, with some records
+    delivered again in the last file: a stream that takes one file per batch sees old records late."""
     src = f"{data_root}/sf0.01"
-    root = tmp_path / "estate"
     records = spark.read.parquet(f"{src}/topic_records.parquet")
-    ts = records.selectExpr("unix_seconds(record_ts) AS s").agg({"s": "min"}).first()[0], \
-        records.selectExpr("unix_seconds(record_ts) AS s").agg({"s": "max"}).first()[0]
-    lo, hi = ts
-    bounds = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3]
-    part = "CASE WHEN unix_seconds(record_ts) < {0} THEN 0 WHEN unix_seconds(record_ts) < {1} THEN 1 ELSE 2 END".format(*bounds)
-    for i in range(3):
-        records.where(f"({part}) = {i}").coalesce(1).write.parquet(str(root / "topic_records.parquet" / f"b{i}"))
-    return str(root), src
-
-
-def test_multi_batch_streams_match_whole_table(spark, split_records, monkeypatch):
-    import glob
-    import os
-    import shutil
-
-    root, src = split_records
-    flat = os.path.join(root, "flat")
-    os.makedirs(flat)
-    for i, f in enumerate(sorted(glob.glob(os.path.join(root, "topic_records.parquet", "b*", "*.parquet")))):
-        target = os.path.join(flat, f"part-{i}.parquet")
-        shutil.copy(f, target)
-        # files arrive in broker-time order
+    folder = tmp_path / "estate" / "topic_records.parquet"
+    folder.mkdir(parents=True)
+    keys = sorted((tuple(r) for r in records.select("topic", "partition").distinct().collect()), reverse=True)
+    parts = [records.where((F.col("topic") == t) & (F.col("partition") == p)) for t, p in keys]
+    parts.append(records.where("offset % 10 = 0"))
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        target = folder / f"part-{i}.parquet"
+        os.replace(next((tmp_path / f"part{i}").glob("*.parquet")), target)
         os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
-    data_dir = os.path.join(root, "batches")
-    os.makedirs(data_dir)
-    os.symlink(flat, os.path.join(data_dir, "topic_records.parquet"))
+    return str(tmp_path / "estate"), src
+
+
+@pytest.mark.parametrize("name", ORDER_FREE)
+def test_late_batches_lose_nothing(spark, scattered_records, monkeypatch, name):
+    data_dir, src = scattered_records
     monkeypatch.setattr(T, "MAX_FILES_PER_TRIGGER", 1)
-    con = duck(src)
-    for name in ("item_running_count_per_event", "item_running_counts", "traffic_speed_windows", "item_sliding_counts"):
-        assert_same(JOBS[name](spark, data_dir), con, T.TOPIC_SQL[name])
+    assert_same(JOBS[name](spark, data_dir), duck(src), T.TOPIC_SQL[name])
 
 
-def test_watermark_drops_events_arriving_after_it(spark, data_root, tmp_path, monkeypatch):
-    import os
+def test_concat_has_every_record_once(spark, scattered_records, monkeypatch):
+    data_dir, src = scattered_records
+    monkeypatch.setattr(T, "MAX_FILES_PER_TRIGGER", 1)
+    got = T.item_concat_per_batch(spark, data_dir).groupBy("key").agg(F.sum(F.length("joined")).alias("n"))
+    want = duck(src).execute("""SELECT key, sum(length(value)) FROM (SELECT DISTINCT * FROM topic_records
+        WHERE topic = 'item-actions' AND key IS NOT NULL) GROUP BY key""").fetchall()
+    assert sorted(tuple(r) for r in got.collect()) == sorted((k, int(n)) for k, n in want)
+
 
+def test_totals_that_return_to_zero_leave_the_snapshot(spark, tmp_path, monkeypatch):
+    # made-up events of one camera: the second file takes back the speed of the first
+    monkeypatch.setattr(T, "MAX_FILES_PER_TRIGGER", 1)
+    folder = tmp_path / "estate" / "topic_records.parquet"
+    folder.mkdir(parents=True)
+    for i, speed in enumerate((40, -40)):
+        value = f'{{"camera_id": "7", "car_id": "c", "event_time": "2024-03-04_10:00:05", "speed": "{speed}", "road_id": "R"}}'
+        rows = spark.createDataFrame([("road-events", 0, i, None, value)], "topic string, partition int, offset bigint, key string, value string")
+        rows.withColumn("record_ts", F.lit("2024-03-04 10:00:06").cast("timestamp")).coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        os.replace(next((tmp_path / f"p{i}").glob("*.parquet")), folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    assert T.traffic_minute_snapshot(spark, str(tmp_path / "estate")).count() == 0
+
+
+def test_watermark_drops_events_arriving_after_it(spark, data_root, tmp_path, monkeypatch):
     import duckdb
 
     src = f"{data_root}/sf0.01"
