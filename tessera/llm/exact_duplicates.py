@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tables import documents, stored
 from tessera.session import new_run_dir
-from tessera.streaming.sinks import prefer_rocksdb_state
+from tessera.streaming.sinks import run_foreach_batch
 
 
 def normalised(text: Column) -> Column:
@@ -31,7 +31,6 @@ def remember(arrivals: DataFrame, run: str, files_per_batch: int | None = None)
     batch that is repeated after a failure replaces its output.
     """
     spark = arrivals.sparkSession
-    prefer_rocksdb_state(spark)
     arrivals.write.parquet(f"{run}/arrivals")
     reader = spark.readStream.schema(arrivals.schema)
     if files_per_batch:
@@ -46,11 +45,7 @@ def remember(arrivals: DataFrame, run: str, files_per_batch: int | None = None)
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/state/batch={batch_id}")
 
-    (
-        state.writeStream.outputMode("update").foreachBatch(save)
-        .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
-        .awaitTermination()
-    )
+    run_foreach_batch(state, save, f"{run}/checkpoint")
     changes = spark.read.parquet(f"{run}/state")
     latest = changes.groupBy("digest").agg(F.max_by(F.struct("first", "seen"), "batch").alias("last"))
     return latest.select("digest", "last.first", "last.seen")

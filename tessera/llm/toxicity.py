@@ -25,7 +25,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõ
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s", "@": "a"}
 BASE = 64
 #: Bounds of what is fitted: labelled texts of each class, their length, words, landmarks.
-TEXTS, CHARS, WORDS, LANDMARKS = 3000, 20_000, 40_000, 192
+TEXTS, CHARS, WORDS, LANDMARKS = 1500, 5_000, 40_000, 192
 #: A word that this many toxic texts have in common is a witness from the start.
 SEEN = 3
 
