@@ -65,7 +65,8 @@ def encode_parts(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         encoder = processor(model.value)
         for batch in batches:
             parts = batch.column("part").to_pylist()
-            tokens = [len(ids) for ids in encoder.encode(parts, num_threads=1)] if parts else []
+            # an empty part is a blank at the end of a text, which is a piece by itself
+            tokens = [max(1, len(ids)) for ids in encoder.encode(parts, num_threads=1)] if parts else []
             yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("n"), pa.array(tokens, pa.int64())], names=["part", "n", "tokens"])
 
     return run
