@@ -71,7 +71,8 @@ def assign_topics(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def tempered(cells: DataFrame, column: str, power: float) -> DataFrame:
     """Target share of each value: its share of the tokens, raised to a power and scaled to 1."""
     totals = cells.groupBy(column).agg(F.sum("tokens").cast("double").alias("t")).where("t > 0").withColumn("t", F.pow("t", F.lit(power)))
-    return totals.crossJoin(F.broadcast(totals.agg(F.sum("t").alias("all")))).select(column, (F.col("t") / F.col("all")).alias(f"{column}_share"))
+    whole = totals.agg(F.sum("t")).first()[0] or 1.0
+    return totals.select(column, (F.col("t") / whole).alias(f"{column}_share"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
@@ -79,24 +80,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     Iterative proportional fitting: the cells are scaled to the target of each
     source, language and topic in turn until nothing moves.  Sources may be
-    many, so their factors are computed where the cells are; only sums over
-    (lang, topic), a small table, come to the driver.
+    many, so each is a row with its cells, one for each language and topic at
+    most, and its factor is computed there; only sums over (lang, topic), a
+    small table, come to the driver.
     """
-    spark = cells.sparkSession
-    cells = stored(cells.join(targets["source"], "source"), "mix-cells")
+    sources = cells.groupBy("source").agg(F.collect_list(F.struct("lang", "topic", "tokens")).alias("cells"))
+    sources = stored(sources.join(targets["source"], "source"), "mix-cells")
     langs = {r[0]: r[1] for r in targets["lang"].collect()}
     topics = {r[0]: r[1] for r in targets["topic"].collect()}
     by_lang, by_topic = dict.fromkeys(langs, 1.0), dict.fromkeys(topics, 1.0)
 
-    def factors(kind: str, column: str, values: dict) -> DataFrame:
-        return F.broadcast(spark.createDataFrame(list(values.items()), f"{column} {kind}, {column}_factor double"))
+    def scaled() -> DataFrame:
+        """One row per cell, with the factors of its source and of its language and topic."""
+        lang, topic = (F.create_map(*(F.lit(x) for pair in values.items() for x in pair)) for values in (by_lang, by_topic))
+        factor = F.transform("cells", lambda c: F.struct(c["lang"], c["topic"], c["tokens"], (lang[c["lang"]] * topic[c["topic"]]).alias("factor")))
+        now = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["tokens"] * c["factor"])
+        return sources.withColumn("cells", factor).select("source", (F.col("source_share") / now).alias("source_factor"), F.inline("cells"))
 
-    kinds = dict(cells.dtypes)
     for _ in range(ROUNDS if langs else 0):
-        weighed = cells.join(factors(kinds["lang"], "lang", by_lang), "lang").join(factors(kinds["topic"], "topic", by_topic), "topic")
-        now = F.col("tokens") * F.col("lang_factor") * F.col("topic_factor")
-        source = weighed.groupBy("source").agg((F.first("source_share") / F.sum(now)).alias("source_factor"))
-        sums = cells.join(source, "source").groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("source_factor")).alias("t")).collect()
+        sums = scaled().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("source_factor")).alias("t")).collect()
         moved = 0.0
         for values, shares, at in ((by_lang, langs, 0), (by_topic, topics, 1)):
             total = dict.fromkeys(values, 0.0)
@@ -108,11 +110,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                 moved = max(moved, abs(scale - 1))
         if moved < CLOSE:
             break
-    weighed = cells.join(factors(kinds["lang"], "lang", by_lang), "lang").join(factors(kinds["topic"], "topic", by_topic), "topic")
-    now = F.col("tokens") * F.col("lang_factor") * F.col("topic_factor")
-    source = weighed.groupBy("source").agg((F.first("source_share") / F.sum(now)).alias("source_factor"))
-    return weighed.join(source, "source").select(
-        "source", "lang", "topic", "tokens", (F.col("source_factor") * F.col("lang_factor") * F.col("topic_factor")).alias("weight"))
+    if not langs:
+        return cells.withColumn("weight", F.lit(1.0))
+    return scaled().select("source", "lang", "topic", "tokens", (F.col("source_factor") * F.col("factor")).alias("weight"))
 
 
 def calibrated(cells: DataFrame, budget: float) -> DataFrame:
