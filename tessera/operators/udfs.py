@@ -8,8 +8,8 @@ Arrow, which costs about a millisecond per group, and SQL-language functions
 may not contain aggregates.  So a whole-number mean is expressed as the
 classic aggregate triple with Spark's own buffers - ``sum`` and ``count``
 (update and merge, combined map-side) - and a registered SQL function for
-the final step.  A pandas aggregate over the same buffers is available for
-SQL users with few groups.
+the final step.  A pandas aggregate over a plain column is available for SQL
+users with few groups.
 """
 
 from __future__ import annotations
@@ -51,20 +51,19 @@ def register_truncated_mean(spark: SparkSession, name: str = "truncated_mean") -
     return name
 
 
-def _merge_truncated_average(sums: pd.Series, counts: pd.Series) -> float | None:
-    total_count = counts.sum()
-    if total_count == 0:
+def _truncated_average(values: pd.Series) -> float | None:
+    values = values.dropna()
+    if values.empty:
         return None
-    total = int(sums.fillna(0).sum())
+    total, count = int(values.sum()), len(values)
     # integer quotient truncated toward zero, then widened to double
-    q = abs(total) // int(total_count)
-    return float(q if total >= 0 else -q)
+    quotient = abs(total) // count
+    return float(quotient if total >= 0 else -quotient)
 
 
 def register_truncated_average(spark: SparkSession, name: str = "truncated_avg") -> str:
-    """Aggregate ``name(partial_sum, partial_count)``: whole-number mean of
-    merged partial buffers, returned as a double (null when the count is 0)."""
+    """Aggregate ``name(column)``: whole-number mean of the non-null values of a
+    group, returned as a double (null when there are none)."""
     ship_code_by_value()
-    fn = F.pandas_udf(_merge_truncated_average, "double")
-    spark.udf.register(name, fn)
+    spark.udf.register(name, F.pandas_udf(_truncated_average, "double"))
     return name

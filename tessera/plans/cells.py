@@ -99,6 +99,23 @@ def cell_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table.select("row_key", "family", "qualifier", "value")
 
 
+def member_cell_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put the name and age of all members into the table of current cells.
+
+    The existing cells are stored first, and the result is a snapshot of its
+    own.  Puts are newer than any cell, so they replace equal ones and leave
+    the others.
+    """
+    out = out_dir or new_run_dir(spark, "member_cell_upsert")
+    cells = files.materialize(current(spark, data_dir), f"{out}/before")
+    version = (cells.agg(F.max("version")).first()[0] or 0) + 1
+    key = F.col("member_id").cast("string")
+    members = read_table(spark, data_dir, "members").select(
+        F.when(F.length(key) < 10, F.lpad(key, 10, "0")).otherwise(key).alias("row_key"), "name", "age")
+    puts = C.cells_from_rows(members, "row_key", ["name", "age"]).withColumn("version", F.lit(version).cast("bigint"))
+    return files.materialize(C.cells_upsert(cells, puts), f"{out}/after").select("row_key", "family", "qualifier", "value")
+
+
 CURRENT_CELLS_SQL = """
 SELECT row_key, family, qualifier, w.version AS version, w.value AS value FROM (
   SELECT row_key, family, qualifier,
@@ -128,3 +145,12 @@ CELLS_SQL = {
         FROM ({CURRENT_CELLS_SQL}) WHERE family = 'cf' GROUP BY row_key""",
     "cells_table_admin": CURRENT_CELLS_SQL,
 }
+
+CELLS_SQL["member_cell_upsert"] = f"""
+    WITH m AS (SELECT CASE WHEN length(member_id::VARCHAR) < 10 THEN lpad(member_id::VARCHAR, 10, '0') ELSE member_id::VARCHAR END AS row_key, name, age
+               FROM members),
+    p AS (SELECT row_key, 'cf' AS family, 'name' AS qualifier, name AS value FROM m WHERE name IS NOT NULL
+          UNION ALL SELECT row_key, 'cf', 'age', age::VARCHAR FROM m WHERE age IS NOT NULL)
+    SELECT row_key, family, qualifier, value FROM ({CURRENT_CELLS_SQL}) c
+    WHERE NOT EXISTS (FROM p WHERE p.row_key = c.row_key AND p.family = c.family AND p.qualifier = c.qualifier)
+    UNION ALL SELECT * FROM p"""

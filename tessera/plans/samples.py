@@ -202,6 +202,35 @@ def minmax_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def threshold_report(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Train on labelled CSV lines, and count what thresholds of 10 to 90 percent catch and miss.
+
+    Logistic regression on 70 % of the lines, by a hash of their content; the
+    other lines are counted by prediction and label, all thresholds in one pass.
+    Coefficients and intercept are written to ``report``.  Without lines to
+    train on nothing is predicted 1.
+    """
+    out = out_dir or new_run_dir(spark, "threshold_report")
+    weights, seed = LOGISTIC_SPLIT
+    lines = files.read_labeled_csv(spark, csv_path, NUM_FEATURES + 1)
+    lines = lines.withColumn("line", F.xxhash64(M.vector_to_array("features"), "label"))
+    train, test = M.split_by_id(lines, "line", weights, seed)
+    if _no_rows(train):
+        scored = test.withColumn("p", F.lit(0.0))
+    else:
+        model = M.stored_model(M.fit_logistic(train), f"{out}/model")
+        _write_report(spark, f"{out}/report", {"coefficients": list(model.coefficients), "intercept": model.intercept})
+        scored = model.transform(test).withColumn("p", M.positive_probability())
+    is_true, counts = F.col("label") == 1, []
+    for percent in range(10, 100, 10):
+        above = F.col("p") > percent / 100
+        counts.append(F.struct(
+            F.lit(percent).alias("threshold_pct"), F.count_if(above & is_true).alias("true_pos"), F.count_if(above & ~is_true).alias("false_pos"),
+            F.count_if(~above & ~is_true).alias("true_neg"), F.count_if(~above & is_true).alias("false_neg"),
+            F.avg((above == is_true).cast("double")).alias("accuracy")))
+    return scored.agg(F.array(*counts).alias("rows")).select(F.inline("rows"))
+
+
 def _tree_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     weights, seed = LOGISTIC_SPLIT
     s = _samples(spark, data_dir)

@@ -176,6 +176,39 @@ def camera_minute_features(spark: SparkSession, data_dir: str, lags: int = 2) ->
     return per_minute.select("camera_id", "minute", "cars", "speed_total", "avg_speed", *lagged)
 
 
+def road_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual speed of every road by hour of day: events, mean and approximate median."""
+    use_utc(spark)
+    hour = F.hour(parse_event_time(F.col("event_time")))
+    clean = clean_traffic(_lines(spark, data_dir)).select("road_id", hour.alias("hour"), "speed").where("hour is not null")
+    return clean.groupBy("road_id", "hour").agg(
+        F.count("*").alias("events"), F.avg("speed").alias("mean_speed"), F.percentile_approx("speed", 0.5).alias("median_speed"))
+
+
+def camera_relations(spark: SparkSession, data_dir: str, n: int = 5, minutes: int = 60) -> DataFrame:
+    """The n cameras that cars most often reach next from each camera.
+
+    A move is two sightings of a car in a row, at different cameras and at most
+    ``minutes`` apart.  The previous sighting that counts lies in the same span
+    of that length or in the one before, so each span is looked at with the one
+    before it, and the history of a car never has to fit in one task.
+    """
+    use_utc(spark)
+    clean = clean_traffic(_lines(spark, data_dir))
+    second = F.unix_seconds(parse_event_time(F.col("event_time"))).alias("second")
+    seen = clean.select("car_id", "camera_id", second).where("second is not null").distinct()
+    own = F.floor(F.col("second") / (60 * minutes))
+    spans = seen.select("*", own.alias("own"), F.explode(F.array(own, own + 1)).alias("span"))
+    by_time = Window.partitionBy("car_id", "span").orderBy("second", "camera_id")
+    steps = spans.select(
+        F.lag("camera_id").over(by_time).alias("camera_id"), F.col("camera_id").alias("related_id"),
+        (F.col("second") - F.lag("second").over(by_time)).alias("took"), (F.col("own") == F.col("span")).alias("counts"))
+    moves = steps.where((F.col("took") <= 60 * minutes) & F.col("counts") & (F.col("camera_id") != F.col("related_id")))
+    moves = moves.groupBy("camera_id", "related_id").agg(F.count("*").alias("moves"))
+    return top_n_per_group(moves, ["camera_id"], [F.desc("moves"), F.asc("related_id")], n, "place").select(
+        "camera_id", "related_id", "place", "moves")
+
+
 CLEAN_SQL = r"""
 WITH f AS (
   SELECT file_name, line_no, line, string_split(line, ',') AS a FROM camera_lines
@@ -220,3 +253,18 @@ TRAFFIC_SQL["camera_minute_features"] = CLEAN_SQL + """
            coalesce(p1.cars, 0) AS cars_prev_1, coalesce(p2.cars, 0) AS cars_prev_2
     FROM g LEFT JOIN g p1 ON p1.camera_id = g.camera_id AND p1.minute = g.minute - INTERVAL 1 MINUTE
            LEFT JOIN g p2 ON p2.camera_id = g.camera_id AND p2.minute = g.minute - INTERVAL 2 MINUTE"""
+
+# without the median, which is approximate
+ROAD_SPEED_PROFILE_SQL = CLEAN_SQL + """
+    , t AS (SELECT a[14] AS road_id, hour(try_strptime(a[5], '%Y-%m-%d_%H:%M:%S')) AS hour, speed FROM r WHERE reason = 'kept')
+    SELECT road_id, hour, count(*) AS events, avg(speed) AS mean_speed FROM t WHERE hour IS NOT NULL GROUP BY ALL"""
+
+TRAFFIC_SQL["camera_relations"] = CLEAN_SQL + """
+    , s AS (SELECT DISTINCT a[3] AS car_id, a[1] AS camera_id, try_strptime(a[5], '%Y-%m-%d_%H:%M:%S') AS ts
+            FROM r WHERE reason = 'kept'),
+    m AS (SELECT camera_id, lead(camera_id) OVER w AS related_id, lead(ts) OVER w - ts AS took
+          FROM s WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY car_id ORDER BY ts, camera_id)),
+    c AS (SELECT camera_id, related_id, count(*) AS moves FROM m
+          WHERE related_id <> camera_id AND took <= INTERVAL 60 MINUTE GROUP BY ALL)
+    SELECT camera_id, related_id, row_number() OVER (PARTITION BY camera_id ORDER BY moves DESC, related_id) AS place, moves
+    FROM c QUALIFY place <= 5"""

@@ -116,12 +116,15 @@ def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str =
 
 def read_labeled_csv(spark: SparkSession, path: str, num_fields: int) -> DataFrame:
     """Headerless numeric CSV whose last field is the label:
-    ``(features vector, label double)``."""
+    ``(features vector, label double)``.  Lines with a field that is not a
+    finite number are skipped."""
     from pyspark.ml.feature import VectorAssembler
 
     names = [f"f{i}" for i in range(num_fields - 1)] + ["label"]
     schema = ", ".join(f"{n} double" for n in names)
     raw = spark.read.schema(schema).csv(path)
+    for name in names:
+        raw = raw.where(F.abs(name) < float("inf"))  # neither null nor NaN passes
     return VectorAssembler(inputCols=names[:-1], outputCol="features").transform(raw).select("features", "label")
 
 

@@ -15,6 +15,17 @@ def test_grid_and_daily(spark, data_dir):
     assert_same(A.site_action_grid(spark, data_dir), con, A.SITE_ACTION_GRID_SQL)
     assert_same(A.daily_site_report(spark, data_dir), con, A.DAILY_SITE_REPORT_SQL)
     assert_same(A.site_new_visitors(spark, data_dir), con, A.SITE_NEW_VISITORS_SQL)
+    assert_same(A.site_visitor_retention(spark, data_dir), con, A.SITE_VISITOR_RETENTION_SQL)
+
+
+def test_sessions_end_after_half_an_hour(spark, tmp_path, out_dir):
+    # made-up log lines: the second comes exactly 30 minutes after the first, the third a millisecond later than that
+    half = 1_800_000
+    times = [half, 2 * half, 3 * half + 1]
+    lines = [f"10.0.0.1\tnorth\t1970-01-01\t{t}\t\t{site}\tView\n" for t, site in zip(times, ('a "b', "", " "))]
+    (tmp_path / "log.txt").write_text("".join(lines))
+    got = A.log_sessions(spark, str(tmp_path / "log.txt"), out_dir).orderBy("session_start").collect()
+    assert [(r.views, r.sites) for r in got] == [(2, 1), (1, 1)]
 
 
 def test_approx_unique_visitors_within_bound(spark, data_dir):

@@ -15,6 +15,7 @@ JOBS = {
     "cells_delete_prefix": P.cells_delete_prefix,
     "row_field_maps": P.row_field_maps,
     "cells_table_admin": P.cells_table_admin,
+    "member_cell_upsert": P.member_cell_upsert,
 }
 
 

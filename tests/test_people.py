@@ -53,6 +53,5 @@ def test_registered_functions_from_sql(spark):
         f"SELECT m, {mean}(sum(s), count(s)) AS a FROM scores_for_functions GROUP BY m").collect()}
     assert got == {1: 5.0, 2: None, 3: -4.0}
     got = {r.m: r.a for r in spark.sql(
-        f"SELECT m, {agg}(ps, pc) AS a FROM (SELECT m, sum(s) AS ps, count(s) AS pc FROM scores_for_functions GROUP BY m) "
-        "GROUP BY m").collect()}
+        f"SELECT m, {agg}(s) AS a FROM scores_for_functions GROUP BY m").collect()}
     assert got == {1: 5.0, 2: None, 3: -4.0}

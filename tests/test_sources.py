@@ -39,7 +39,7 @@ def test_parquet_append_doubles_and_compaction(spark, tmp_path):
 
 
 def test_labeled_csv(spark, tmp_path):
-    (tmp_path / "d.csv").write_text("1.0,2.0,0\n3.5,4.0,1\n")
+    (tmp_path / "d.csv").write_text("1.0,2.0,0\n3.5,4.0,1\n,1.0,0\nNaN,1.0,1\nword,2.0,1\n")
     got = sorted((list(r.features), r.label) for r in files.read_labeled_csv(spark, str(tmp_path / "d.csv"), 3).collect())
     assert got == [([1.0, 2.0], 0.0), ([3.5, 4.0], 1.0)]
 

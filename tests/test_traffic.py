@@ -12,6 +12,7 @@ JOBS = {
     "camera_feed_quality_report": T.camera_feed_quality_report,
     "hourly_slowest_roads": T.hourly_slowest_roads,
     "camera_minute_features": T.camera_minute_features,
+    "camera_relations": T.camera_relations,
 }
 
 
@@ -41,6 +42,19 @@ def test_median_within_rank_bound(spark, data_dir):
         assert any(abs(k - target) <= slack for k in ranks), (r.camera_id, r.median_speed)
 
 
+def test_road_speed_profile(spark, data_dir):
+    got = T.road_speed_profile(spark, data_dir)
+    assert_same(got.drop("median_speed"), duck(data_dir), T.ROAD_SPEED_PROFILE_SQL)
+    speeds = {}
+    for r in T.traffic_feed_clean(spark, data_dir).collect():
+        speeds.setdefault((r.road_id, r.event_time[11:13]), []).append(r.speed)
+    for r in got.collect():
+        values = sorted(speeds[r.road_id, f"{r.hour:02d}"])
+        if len(values) == r.events:  # no unreadable times in the group
+            middle, slack = math.ceil(r.events / 2), math.ceil(0.01 * r.events)
+            assert r.median_speed in values[max(0, middle - slack - 1):middle + slack]
+
+
 def test_cleaning_rules_on_built_lines(spark):
     # made-up camera lines covering each drop rule
     good = "310900000001,1,ABC12345,4,2024-03-04_00:00:01,Q10,{sp},3,1,96,img1,,310104,R00001"
