@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.exact_duplicates import exact_duplicates
+from tessera.llm.exact_duplicates import exact_duplicates, normalised, sha256
 from tessera.llm.mixing import mixed_sample
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.packing import packed_sequences
@@ -22,17 +22,31 @@ from tessera.llm.tables import documents, stored
 
 
 def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is among the chosen rows; null is an id like any other."""
+    """The documents whose id is among the chosen rows; null is an id like any other.
+
+    Different texts under one id stay together.
+    """
     ids = chosen.select(F.col("doc_id").alias("chosen_id"))
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
 
 
+def row_key(text_sha256: Column) -> Column:
+    """Tells rows apart by id and text, where ids are missing or repeat."""
+    return F.concat_ws(":", F.col("doc_id"), text_sha256)
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return keep(docs, quality_verdicts(docs).where("kept"))
+    """Each text is judged for itself, also where ids are missing or repeat."""
+    key = row_key(sha256(F.coalesce("text", F.lit(""))))
+    kept = quality_verdicts(docs.withColumn("doc_id", key)).where("kept").select(F.col("doc_id").alias("key"))
+    return docs.select(F.struct("*").alias("doc"), key.alias("key")).join(kept, "key", "left_semi").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return keep(docs, exact_duplicates(docs).where("kept"))
+    """One row of each text stays, also of rows that repeat an id."""
+    kept = exact_duplicates(docs).where("kept").select(row_key(F.col("text_sha256")).alias("key"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(sha256(normalised(F.col("text")))).alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ def remember(arrivals: DataFrame, run: str, files_per_batch: int | None = None)
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     digest: Callable[[Column], Column] = sha256, files_per_batch: int | None = None,
+    locator: Callable[[], Column] = F.input_file_name,
 ) -> DataFrame:
     """Name for every document the one that stays of all with the same text.
 
@@ -66,13 +67,17 @@ def exact_duplicates(
     was seen more than once; the full texts of all hits are then compared, and
     texts that merely share a digest are grouped by their content.  Other
     columns are ignored, and an empty table gives no rows.
+
+    ``locator`` says where a row's text lies.  By default that is its file,
+    which Spark knows for documents read from one table; for a join or union
+    of several, name a column of theirs instead.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "exact-duplicates")
     text = normalised(F.col(text_col))
     texts = docs.select(digest(text).alias("digest"), text.alias("content"))
     arrivals = docs.select(
-        F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.input_file_name().alias("file"),
+        F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), locator().alias("file"),
         digest(text).alias("digest"), sha256(text).alias("text_sha256"),
     )
     known = stored(remember(arrivals, run, files_per_batch), "known-digests")

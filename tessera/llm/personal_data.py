@@ -25,11 +25,13 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Tokens that the field labels; all others are plain text.
-TOKEN = re.compile(r"(?=\S*[0-9@])\S+")
+TOKEN = re.compile(r"(?<!\S)(?=\S*[0-9@])\S+")
 #: What surely names a secret; other tokens learn from these.
 NAMED = re.compile(r"(?:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?$", re.I)
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}")
-VALUE = re.compile(r"^(?:[A-Za-z_]+[=:])?[\"'(\[]*(.*?)[\"')\],;:.!?#*$%&|]*$", re.S)
+#: What may stand before and after the value in a token.
+OPENING = re.compile(r"(?:[A-Za-z_]+[=:])?[\"'(\[]*")
+CLOSING = "\"')],;:.!?#*$%&|"
 
 FEATURES = 1024
 #: Documents that the field is fitted on, and tokens of each.
@@ -59,7 +61,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((start, 0, match.end()))
             last = match.end()
     for match in ADDRESS.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.group().split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match.group().split("."))):
             found.append((match.start(), 1, match.end()))
     for match in CARD.finditer(text):
         digits = re.sub("[ -]", "", match.group())
@@ -84,11 +86,12 @@ def token_nodes(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
     nodes, at, last = [], 0, -2
     for match in TOKEN.finditer(text):
         token = match.group()
-        value = VALUE.match(token)
-        start, end = match.start() + value.start(1), match.start() + value.end(1)
-        form = value.group(1)
+        opening = OPENING.match(token).end()
+        form = token[opening:].rstrip(CLOSING)
         if not form:
             continue
+        start = match.start() + opening
+        end = start + len(form)
         while at < len(spans) and spans[at][2] <= start:
             at += 1
         before = text[max(0, start - 24):start]
@@ -138,26 +141,32 @@ def edges(texts: list[list[dict]]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2)
 
 
-def design(texts: list[list[dict]]) -> np.ndarray:
-    nodes = [n for t in texts for n in t]
-    out = np.zeros((len(nodes), FEATURES), np.float32)
-    for row, node in enumerate(nodes):
-        out[row, node["features"]] = 1
-    return out
+def design(texts: list[list[dict]]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all tokens in one row, and the token that each belongs to."""
+    features = [n["features"] for t in texts for n in t]
+    return np.array([f for own in features for f in own], np.int64), np.repeat(np.arange(len(features)), [len(own) for own in features])
+
+
+def label_scores(features: np.ndarray, owner: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Summed weights of each token's features, for each label."""
+    return np.add.reduceat(weights[features], np.flatnonzero(np.diff(owner, prepend=-1)), axis=0)
 
 
 def fit(texts: list[list[dict]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights of the features, of neighbouring labels and of the labels of equal tokens."""
     size = len(KINDS) + 1
-    x, y = design(texts), np.array([n["label"] for t in texts for n in t], np.int64)
-    weights = np.zeros((FEATURES, size), np.float32)
+    features, owner = design(texts)
+    y = np.array([n["label"] for t in texts for n in t], np.int64)
+    weights = np.zeros((FEATURES, size))
     speed = np.zeros_like(weights)
-    target = np.eye(size, dtype=np.float32)[y]
+    target = np.eye(size)[y]
     for _ in range(300 if len(y) else 0):
-        scores = x @ weights
+        scores = label_scores(features, owner, weights)
         chance = np.exp(scores - scores.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
-        speed = 0.9 * speed - 0.5 * (x.T @ (chance - target) / len(y) + 1e-4 * weights)
+        miss = (chance - target)[owner]
+        slope = np.stack([np.bincount(features, miss[:, label], FEATURES) for label in range(size)], 1)
+        speed = 0.9 * speed - 0.5 * (slope / len(y) + 1e-4 * weights)
         weights += speed
 
     chain, skip = edges(texts)
@@ -169,9 +178,8 @@ def fit(texts: list[list[dict]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return weights, np.log(together / apart).clip(-2, 2), np.clip(same, 0, 3) * np.eye(size)
 
 
-def beliefs(x: np.ndarray, chain: np.ndarray, skip: np.ndarray, weights: np.ndarray, beside: np.ndarray, same: np.ndarray) -> np.ndarray:
-    """Label probabilities of all tokens after loopy message passing."""
-    own = (x @ weights).astype(float)
+def beliefs(own: np.ndarray, chain: np.ndarray, skip: np.ndarray, beside: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Label probabilities of all tokens after loopy message passing, from the scores of their own features."""
     pairs = np.concatenate([chain, skip])
     source, goal = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([pairs[:, 1], pairs[:, 0]])
     table = np.concatenate([np.repeat(beside[None], len(chain), 0), np.repeat(same[None], len(skip), 0)])
@@ -194,12 +202,13 @@ def label_tokens(field) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     """Add the spans that the field is sure of to those of the patterns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, beside, same = field.value
         for batch in batches:
             spans = []
             for base, nodes in zip(batch.column("base").to_pylist(), batch.column("nodes").to_pylist()):
                 found = [(int(start), KINDS.index(kind), int(end)) for kind, start, end in (s.split(":") for s in base.split(",") if s)]
                 if nodes:
-                    chance = beliefs(design([nodes]), *edges([nodes]), *field.value)
+                    chance = beliefs(label_scores(*design([nodes]), weights), *edges([nodes]), beside, same)
                     taken, last = sorted(found), 0
                     for node, label, sure in zip(nodes, chance.argmax(1).tolist(), chance.max(1).tolist()):
                         while last < len(taken) and taken[last][2] <= node["start"]:

@@ -50,6 +50,12 @@ def test_exact_duplicates(docs, rows):
         assert all(r.group_size == 3 for r in got if r.doc_id in (6, 7))
 
 
+def test_exact_duplicates_of_several_sources(docs, rows):
+    both = docs.union(docs)
+    got = exact_duplicates.exact_duplicates(both, locator=lambda: F.col("source")).collect()
+    assert len(got) == 2 * len(rows) and sum(r.kept for r in got) == len({r.text_sha256 for r in got})
+
+
 def test_near_duplicates(docs):
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert (got[0].class_id, got[1].class_id, got[2].class_id) == (0, 0, 2)
@@ -173,6 +179,23 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
+def test_stages_tell_rows_apart_by_text(spark):
+    import corpus_pipeline
+    good, other = prose(1, 80), prose(2, 80)
+    rows = [(1, good), (1, good), (1, "too short"), (None, good), (None, other), (None, None), (2, other + " "), (3, good.replace(" ", "  "))]
+    df = spark.createDataFrame([(i, t, "en", "s", "clash") for i, t in rows], "doc_id long, text string, lang string, source string, key string")
+    judged = corpus_pipeline.pass_quality_rules(spark, df, "")
+    assert judged.columns == df.columns
+    assert Counter((r.doc_id, r.text) for r in judged.collect()) == Counter(r for r in rows if r[1] and r[1] != "too short")
+    single = corpus_pipeline.drop_exact_copies(spark, corpus_pipeline.stored(judged, "judged"), "").collect()
+    assert Counter((r.doc_id, r.text) for r in single) == Counter([(None, good), (None, other), (2, other + " ")])
+
+
+def test_long_tokens_take_linear_time():
+    for text in ("x" * 2_000_000 + " 1", "1" + "!" * 1_000_000 + "a", "0" * 5000 + ".1.2.3"):
+        assert len(personal_data.token_nodes(text, personal_data.pattern_spans(text))) == 1
+
+
 def test_pipeline(spark, data_root):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
