@@ -157,8 +157,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     kernel = np.zeros((len(suspects), len(marks)), np.float32)
     split = np.argsort(rows[hit], kind="stable")
     rows, at, values = rows[hit][split], at[hit][split], values[hit][split]
-    for start in range(0, len(rows), 1 << 18):
-        part = slice(start, start + (1 << 18))
+    for start in range(0, len(rows), 1 << 15):
+        part = slice(start, start + (1 << 15))
         own, begin = np.unique(rows[part], return_index=True)
         kernel[own] += np.add.reduceat(table[at[part]] * values[part, None], begin, axis=0)
     power, vectors = np.linalg.eigh(kernel[marks].astype(float) + 1e-6 * np.eye(len(marks)))
@@ -175,9 +175,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
         positive = np.zeros(len(suspects), bool)
         positive[witness] = True
         positive &= ~clean & (strong | (turn > 0))
-        used = positive | clean
-        weight = np.where(positive, max(1.0, clean.sum() / max(1, positive.sum()) / 20), 1.0)[used]
-        solution = squared_hinge(features[used], np.where(positive, 1.0, -1.0)[used], weight)
+        weight = np.where(positive, max(1.0, clean.sum() / max(1, positive.sum()) / 20), np.where(clean, 1.0, 0.0))
+        solution = squared_hinge(features, np.where(positive, 1.0, -1.0), weight)
         speaks = np.where(strong, 10 + typical[suspects], features @ solution)
     beta = root @ solution[:-1]
     weights = np.zeros(2 * BASE**3, np.float32)
@@ -191,13 +190,13 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
 
 
 def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton steps."""
+    """A linear support vector machine with squared hinge loss, by Newton steps; rows of no weight are left out."""
     solution = np.zeros(x.shape[1])
-    inside = np.ones(len(y), bool)
+    inside = weight > 0
     for _ in range(20):
-        part = x[inside] * weight[inside, None]
-        solution = np.linalg.solve(part.T @ x[inside] + penalty * np.eye(x.shape[1]), part.T @ y[inside])
-        now = y * (x @ solution) < 1
+        part = x * (weight * inside)[:, None]
+        solution = np.linalg.solve(part.T @ x + penalty * np.eye(x.shape[1]), part.T @ y)
+        now = (y * (x @ solution) < 1) & (weight > 0)
         if (now == inside).all():
             break
         inside = now
