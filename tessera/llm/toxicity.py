@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text_arrays as ta
-from tessera.llm.tables import documents
+from tessera.llm.tables import documents, stored
 from tessera.operators.udfs import ship_code_by_value
 from tessera.session import read_table
 
@@ -24,8 +24,8 @@ DECAY = 0.6
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿßœ"
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s", "@": "a"}
 BASE = 64
-#: Bounds of what is fitted: labelled texts of each class, their length, words, landmarks.
-TEXTS, CHARS, WORDS, LANDMARKS = 1500, 5_000, 40_000, 192
+#: Bounds of what is fitted: labelled texts of each class, the length of a word, words of clean texts, landmarks.
+TEXTS, CHARS, WORDS, LANDMARKS = 3000, 20_000, 40_000, 192
 #: A word that this many toxic texts have in common is a witness from the start.
 SEEN = 3
 
@@ -45,6 +45,10 @@ class Model(NamedTuple):
     level: float
 
 
+#: Without examples of both classes, every score is close to 0.
+NOTHING = Model(np.zeros(2 * BASE**3, np.float32), -1.0, 1.0, -3.0)
+
+
 def letter_table() -> np.ndarray:
     table = np.zeros(0x250, np.int32)
     for code in range(0x250):
@@ -98,7 +102,30 @@ def text_scores(words: Words, texts: int, model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(model.slope * highest + model.level, -30, 30)))
 
 
-def fit(texts: list[str], toxic: np.ndarray) -> Model:
+def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words of at most ``CHARS`` characters; words with the same subsequences are of one kind."""
+    table = letter_table()
+    for batch in batches:
+        for first, last, data, offsets in ta.slices(batch.column("text"), 1 << 20):
+            words = split_words(data, offsets, table)
+            kind = np.zeros(len(words.text), np.uint64)
+            for at, which, weight in subsequences(words):
+                np.add.at(kind, words.word[at], ta.mix(which.astype(np.uint64) * np.uint64(8) + np.uint64(weight * 7)))
+            places = np.flatnonzero(words.word >= 0)
+            number = np.arange(len(kind))
+            starts = places[np.searchsorted(words.word[places], number)]
+            ends = places[np.searchsorted(words.word[places], number, "right") - 1] + 1
+            order = np.lexsort((kind, words.text))
+            order = order[ends[order] - starts[order] <= CHARS]
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(words.text[order]) != 0) | (kind[order][1:] != kind[order][:-1])
+            order, text = order[new], data.tobytes().decode()
+            rows = batch.slice(first, last - first).select(["doc_id", "toxic"]).take(pa.array(words.text[order]))
+            spelled = pa.array([text[a:b] for a, b in zip(starts[order], ends[order])], pa.string())
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(kind[order].view(np.int64)), spelled], names=["doc_id", "toxic", "kind", "word"])
+
+
+def fit(vocabulary: pa.Table, members: pa.Table) -> Model:
     """Learn which words make a text toxic from labels of whole texts.
 
     Every toxic text has a witness, the word that speaks most for its label: one
@@ -106,55 +133,39 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     highest score so far.  A support vector machine separates the witnesses from words
     of clean texts.  It works on kernel values with landmark words (Nyström),
     and since these are sums over subsequences, so is the resulting function.
+
+    ``vocabulary`` has the distinct words in the order of their kinds, and
+    ``members`` the possible witnesses (kind) of each toxic text (doc_id).
     """
-    nothing = Model(np.zeros(2 * BASE**3, np.float32), -1.0, 1.0, -3.0)
-    if not toxic.any() or toxic.all():
-        return nothing
-    blob = [t.encode() for t in texts]
-    offsets = np.cumsum([0] + [len(b) for b in blob])
-    words = split_words(np.frombuffer(b"".join(blob), np.uint8), offsets, letter_table())
-
-    # one number for each distinct word, and in how many texts of either class it is
-    shape = np.zeros(len(words.text), np.uint64)
-    for at, which, weight in subsequences(words):
-        np.add.at(shape, words.word[at], ta.mix(which.astype(np.uint64) * np.uint64(8) + np.uint64(weight * 7)))
-    _, first, kind = np.unique(shape, return_index=True, return_inverse=True)
-    pairs = np.unique(np.stack([words.text, kind]), axis=1)
-    bad = toxic[pairs[0]]
-    in_toxic, in_clean = (np.bincount(pairs[1][part], minlength=len(first)) for part in (bad, ~bad))
-    typical = np.log((in_toxic + 0.1) / toxic.sum()) - np.log((in_clean + 0.5) / (~toxic).sum())
-    typical = typical * np.sqrt(in_toxic)
-
-    # explicit features of the distinct words
-    chosen = np.zeros(len(words.text), bool)
-    order = np.random.default_rng(0).permutation(np.flatnonzero(in_clean > 0))[:WORDS]
-    suspects = np.unique(np.concatenate([pairs[1][bad][np.flatnonzero(typical[pairs[1][bad]] > 0)], order]))
-    chosen[first[suspects]] = True
-    rank = np.full(len(words.text), -1)
-    rank[first[suspects]] = np.arange(len(suspects))
-    rows, columns, values = [], [], []
-    for at, which, weight in subsequences(words):
-        own = rank[words.word[at]]
-        rows.append(own[own >= 0])
-        columns.append(which[own >= 0])
-        values.append(np.full((own >= 0).sum(), weight, np.float32))
+    kinds, typical = vocabulary["kind"].to_numpy(), vocabulary["typical"].to_numpy()
+    clean, strong = (vocabulary[c].to_numpy() for c in ("clean", "strong"))
+    owner, member = members["doc_id"].to_numpy(), np.searchsorted(kinds, members["kind"].to_numpy())
+
+    # explicit features of the words
+    rows, columns, values, seen = [], [], [], 0
+    for _, last, data, offsets in ta.slices(vocabulary["word"].combine_chunks(), 1 << 18):
+        words = split_words(data, offsets, letter_table())
+        for at, which, weight in subsequences(words):
+            rows.append((words.text[words.word[at]] + seen).astype(np.int32))
+            columns.append(which)
+            values.append(np.full(len(at), weight, np.float32))
+        seen = last
     rows, columns, values = map(np.concatenate, (rows, columns, values))
-    norm = np.sqrt(np.bincount(rows, values**2, len(suspects)) + 1e-9)
+    norm = np.sqrt(np.bincount(rows, values**2, len(kinds)) + 1e-9)
     values = (values / norm[rows]).astype(np.float32)
 
-    place = np.full(len(first), -1)
-    place[suspects] = np.arange(len(suspects))
-    clean = in_clean[suspects] > 0
-    best = np.argsort(-typical[suspects], kind="stable")[:LANDMARKS // 2]
-    marks = np.unique(np.concatenate([best, place[order[:LANDMARKS // 2]]]))
-    number = np.full(len(suspects), -1)
+    best = np.argsort(-typical, kind="stable")[:LANDMARKS // 2]
+    marks = np.unique(np.concatenate([best, np.flatnonzero(clean)[:LANDMARKS // 2]]))
+    number = np.full(len(kinds), -1)
     number[marks] = np.arange(len(marks))
     known, column = np.unique(columns[number[rows] >= 0], return_inverse=True)
     table = np.zeros((len(known), len(marks)), np.float32)
     np.add.at(table, (column, number[rows[number[rows] >= 0]]), values[number[rows] >= 0])
+    if not len(known):
+        return NOTHING
     at = np.minimum(np.searchsorted(known, columns), len(known) - 1)
     hit = known[at] == columns
-    kernel = np.zeros((len(suspects), len(marks)), np.float32)
+    kernel = np.zeros((len(kinds), len(marks)), np.float32)
     split = np.argsort(rows[hit], kind="stable")
     rows, at, values = rows[hit][split], at[hit][split], values[hit][split]
     for start in range(0, len(rows), 1 << 15):
@@ -163,31 +174,24 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
         kernel[own] += np.add.reduceat(table[at[part]] * values[part, None], begin, axis=0)
     power, vectors = np.linalg.eigh(kernel[marks].astype(float) + 1e-6 * np.eye(len(marks)))
     root = vectors / np.sqrt(np.maximum(power, 1e-3))
-    features = np.concatenate([kernel @ root, np.ones((len(suspects), 1))], 1)
+    features = np.ones((len(kinds), len(marks) + 1), np.float32)
+    features[:, :-1] = kernel @ root.astype(np.float32)
+    del kernel
 
-    owner, member = pairs[0][bad], place[pairs[1][bad]]
-    owner, member = owner[member >= 0], member[member >= 0]
-    strong = (in_toxic[suspects] >= SEEN) & (typical[suspects] > 0)
-    speaks = typical[suspects]
+    speaks = typical
     for turn in range(4):
         order = np.lexsort((-speaks[member], owner))
-        witness = member[order][np.concatenate([[True], np.diff(owner[order]) > 0])] if len(owner) else member
-        positive = np.zeros(len(suspects), bool)
+        witness = member[order][np.concatenate([[True], np.diff(owner[order]) != 0])] if len(owner) else member
+        positive = np.zeros(len(kinds), bool)
         positive[witness] = True
         positive &= ~clean & (strong | (turn > 0))
         used = positive | clean
         weight = np.where(positive, max(1.0, clean.sum() / max(1, positive.sum()) / 20), 1.0)[used]
         solution = squared_hinge(features[used], np.where(positive, 1.0, -1.0)[used], weight)
-        speaks = np.where(strong, 10 + typical[suspects], features @ solution)
-    beta = root @ solution[:-1]
+        speaks = np.where(strong, 10 + typical, features @ solution.astype(np.float32))
     weights = np.zeros(2 * BASE**3, np.float32)
-    weights[known] = table @ beta
-    model = Model(weights, float(solution[-1]), 1.0, 0.0)
-
-    highest = np.full(len(texts), -2.0)
-    np.maximum.at(highest, words.text, word_scores(words, model))
-    slope, level = logistic(highest, toxic)
-    return model._replace(slope=slope, level=level)
+    weights[known] = table @ (root @ solution[:-1])
+    return Model(weights, float(solution[-1]), 1.0, 0.0)
 
 
 def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -195,9 +199,15 @@ def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: flo
     solution = np.zeros(x.shape[1])
     inside = np.ones(len(y), bool)
     for _ in range(20):
-        part = x[inside] * weight[inside, None]
-        solution = np.linalg.solve(part.T @ x[inside] + penalty * np.eye(x.shape[1]), part.T @ y[inside])
-        now = y * (x @ solution) < 1
+        square, target = penalty * np.eye(x.shape[1]), np.zeros(x.shape[1])
+        for start in range(0, len(y), 1 << 12):
+            part = start + np.flatnonzero(inside[start:start + (1 << 12)])
+            rows = x[part].astype(float)
+            weighted = rows * weight[part, None]
+            square += weighted.T @ rows
+            target += weighted.T @ y[part]
+        solution = np.linalg.solve(square, target)
+        now = y * (x @ solution.astype(np.float32)) < 1
         if (now == inside).all():
             break
         inside = now
@@ -234,12 +244,47 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def learn(texts: DataFrame) -> Model:
+    """Fit a model to distinct texts (doc_id, toxic, text).
+
+    Words are split and counted in tasks.  The driver gets a sample of the clean
+    texts' words, those that toxic texts have in common, and of toxic texts
+    without any such word all that may have made them toxic.
+    """
+    texts_of = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
+    if len(texts_of) < 2:
+        return NOTHING
+    words = stored(texts.mapInArrow(distinct_words, "doc_id long, toxic int, kind long, word string"), "text-words")
+    toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
+    typical = (F.log((toxic + 0.1) / texts_of[1]) - F.log((clean + 0.5) / texts_of[0])) * F.sqrt(toxic)
+    counted = words.groupBy("kind").agg(F.min("word").alias("word"), typical.alias("typical"), (clean > 0).alias("clean"), (toxic >= SEEN).alias("strong"))
+    counted = stored(counted.withColumn("strong", F.col("strong") & (F.col("typical") > 0)), "word-counts")
+
+    speaking = words.where("toxic = 1").select("doc_id", "kind").join(counted.where("typical > 0").select("kind", "strong"), "kind")
+    strong = speaking.where("strong")
+    members = strong.unionByName(speaking.join(strong.select("doc_id").distinct(), "doc_id", "left_anti")).select("doc_id", "kind")
+    drawn = counted.where("clean").select("kind").orderBy("kind").limit(WORDS)  # kinds are hashes
+    marks = counted.where("typical > 0").orderBy(F.desc("typical"), "kind").select("kind").limit(LANDMARKS // 2)
+    wanted = members.select("kind").union(drawn).union(marks).union(counted.where("clean and typical > 0").select("kind")).distinct()
+    vocabulary = counted.join(wanted, "kind", "left_semi").toArrow().sort_by("kind")
+    if not len(vocabulary):
+        return NOTHING
+    model = fit(vocabulary, members.toArrow())
+
+    scored = texts.mapInArrow(score_batches(texts.sparkSession.sparkContext.broadcast(tuple(model))), "doc_id long, score double")
+    scored = scored.join(texts.select("doc_id", "toxic"), "doc_id").toArrow().sort_by("doc_id")
+    score = scored["score"].to_numpy()
+    slope, level = logistic(np.log(score / (1 - score)), scored["toxic"].to_numpy() == 1)
+    return model._replace(slope=slope, level=level)
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Score every whole text between 0 and 1; higher is likelier toxic.
 
     ``labels`` has doc_id and toxic (0 or 1).  At most ``TEXTS`` labelled texts
-    of each class, none of them held out, are fitted on the driver; nothing
-    but the text enters a score.  Null and empty texts get the lowest score.
+    of each class, of any length and none of them held out, are learned from, except words
+    of over ``CHARS`` characters; nothing but the text enters a score.  Null and
+    empty texts get the lowest score.
     Without labels of both classes every score is close to 0.  Repeated rows
     score alike, other columns are ignored, an empty table gives no rows.
     """
@@ -247,10 +292,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
     spark = docs.sparkSession
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = [usable.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TEXTS) for c in (0, 1)]
-    sample = docs.select("doc_id", "text").where(F.length("text") <= CHARS).join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
-    sample = sample.select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    seen = dict(zip(sample.column("text").to_pylist(), sample.column("toxic").to_pylist()))  # copies count once
-    model = spark.sparkContext.broadcast(tuple(fit(list(seen), np.array(list(seen.values()), int) == 1)))
+    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+    sample = sample.groupBy("text").agg(F.max_by("toxic", "doc_id").alias("toxic"))  # copies count once
+    model = spark.sparkContext.broadcast(tuple(learn(stored(sample.select(F.xxhash64("text").alias("doc_id"), "toxic", "text"), "labelled-texts"))))
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     scored = rows.mapInArrow(score_batches(model), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")

@@ -157,6 +157,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert got[9001].predicted == 0 and got[9002].score > got[9001].score
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    # a made-up word stands for an insult that only long texts have
+    texts = [(i, prose(i, 1200) + (" grubnok " if i % 4 == 0 else " ") + prose(i + 5000, 20)) for i in range(200)]
+    df = spark.createDataFrame([*texts, (9001, "you grubnok there"), (9002, "you are there")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.toxicity_scores(df, labels).collect()}
+    assert (got[9001].predicted, got[9002].predicted) == (1, 0)
+
+
 def test_mix_meets_its_targets(spark, docs, rows):
     texts = [(i, prose(i, 50), "en" if i % 10 else "de", "big" if i % 3 else "small") for i in range(600)]
     df = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
