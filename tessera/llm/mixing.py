@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text_arrays as ta
-from tessera.llm.tables import documents, stored
+from tessera.llm.tables import discard, documents, stored
 from tessera.operators.udfs import ship_code_by_value
 
 TOPICS = 8
-#: Slots that words are hashed to, documents that the topics are fitted on.
-SLOTS, SAMPLE = 256, 4000
+#: Slots that words are hashed to, rounds of k-means at most.
+SLOTS, TURNS = 256, 25
 #: Shares are raised to this power, which lifts the small ones.
 TEMPER = 0.85
 #: Part of all tokens that the mix should have.
@@ -31,25 +31,102 @@ def word_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.bincount(owner, minlength=texts), np.bincount(owner * SLOTS + slot, minlength=texts * SLOTS).reshape(texts, SLOTS)
 
 
-def directions(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
+def word_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's number of words, and the square roots of its slots' shares of them."""
+    for batch in batches:
+        for first, last, data, offsets in ta.slices(batch.column("text")):
+            tokens, counts = word_counts(data, offsets)
+            shares = np.sqrt(counts / np.maximum(tokens, 1)[:, None]).astype(np.float32)
+            rows = batch.slice(first, last - first)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(c) for c in ("doc_id", "source", "lang")] + [pa.array(tokens, pa.int64()), pa.array([x.tobytes() for x in shares], pa.binary())],
+                names=["doc_id", "source", "lang", "tokens", "shares"])
+
+
+def share_table(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("shares").to_pylist()), np.float32).reshape(-1, SLOTS)
+
+
+def directions(shares: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """What sets each text's words apart from the usual ones, at unit length."""
-    share = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) - usual
-    return share / np.maximum(np.linalg.norm(share, axis=1, keepdims=True), 1e-9)
-
-
-def fit_topics(texts: list[str], topics: int) -> tuple[np.ndarray, np.ndarray]:
-    """Usual word shares, and the centres of a spherical k-means over the texts."""
-    blob = [t.encode() for t in texts]
-    _, counts = word_counts(np.frombuffer(b"".join(blob), np.uint8), np.cumsum([0] + [len(b) for b in blob]))
-    usual = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)).mean(0) if len(texts) else np.zeros(SLOTS)
-    points = directions(counts, usual)
-    centres = np.zeros((topics, SLOTS))
-    for k in range(min(topics, len(points))):  # far from those before
-        centres[k] = points[np.argmin((points @ centres[:k].T).max(1)) if k else 0]
-    for _ in range(25 if len(points) else 0):
-        nearest = (points @ centres.T).argmax(1)
-        centres = np.stack([points[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(topics)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    apart = shares - usual
+    return apart / np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-9)
+
+
+def share_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, texts = np.zeros(SLOTS), 0
+    for batch in batches:
+        total += share_table(batch).sum(0, dtype=float)
+        texts += len(batch)
+    yield part([0], [texts], total[None])
+
+
+def farthest(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The text of each task that is least like any centre so far."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual, centres = model.value
+        best = None
+        for batch in batches:
+            if len(batch):
+                points = directions(share_table(batch), usual)
+                likeness = (points @ centres.T).max(1)
+                at = likeness.argmin()
+                if best is None or likeness[at] < best[0]:
+                    best = likeness[at], points[at]
+        if best:
+            yield part([0], [best[0]], best[1][None])
+
+    return run
+
+
+def topic_sums(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each centre, the sum of the task's texts that are nearest to it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual, centres = model.value
+        total, texts = np.zeros(centres.shape), np.zeros(len(centres))
+        for batch in batches:
+            points = directions(share_table(batch), usual)
+            own = np.eye(len(centres), dtype=np.float32)[(points @ centres.T).argmax(1)]
+            total += own.T @ points
+            texts += own.sum(0)
+        yield part(range(len(centres)), texts, total)
+
+    return run
+
+
+def part(topic: Iterable[int], value: Iterable[float], vectors: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(topic, pa.int32()), pa.array(value, pa.float64()), pa.array([v.astype(float).tobytes() for v in vectors], pa.binary())], names=["topic", "value", "vector"])
+
+
+def fit_topics(shares: DataFrame, topics: int) -> tuple[np.ndarray, np.ndarray]:
+    """Usual word shares, and the centres of a spherical k-means over all texts.
+
+    Each task returns sums of its texts, one row for each centre.
+    """
+    spark = shares.sparkSession
+
+    def parts(step: Callable) -> list[tuple[int, float, np.ndarray]]:
+        rows = shares.select("shares").mapInArrow(step, "topic int, value double, vector binary").collect()
+        return [(r[0], r[1], np.frombuffer(r[2])) for r in sorted(rows, key=lambda r: (r[0], r[1], bytes(r[2])))]
+
+    centres = np.zeros((topics, SLOTS), np.float32)
+    sums = parts(share_sums)
+    texts = sum(n for _, n, _ in sums)
+    if not texts:
+        return centres[0], centres
+    usual = (sum(v for _, _, v in sums) / texts).astype(np.float32)
+    for k in range(topics):  # far from those before
+        centres[k] = parts(farthest(spark.sparkContext.broadcast((usual, centres[:max(k, 1)].copy()))))[0][2]
+    for _ in range(TURNS):
+        total = np.zeros(centres.shape)
+        for topic, _, vector in parts(topic_sums(spark.sparkContext.broadcast((usual, centres)))):
+            total[topic] += vector
+        length = np.linalg.norm(total, axis=1, keepdims=True)
+        new = np.where(length > 1e-9, total / np.maximum(length, 1e-9), centres).astype(np.float32)
+        moved, centres = abs(new - centres).max(), new
+        if moved < CLOSE:
+            break
     return usual, centres
 
 
@@ -57,13 +134,10 @@ def assign_topics(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usual, centres = model.value
         for batch in batches:
-            for first, last, data, offsets in ta.slices(batch.column("text")):
-                tokens, counts = word_counts(data, offsets)
-                topic = (directions(counts, usual) @ centres.T).argmax(1)
-                rows = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(c) for c in ("doc_id", "source", "lang")] + [pa.array(topic, pa.int32()), pa.array(tokens, pa.int64())],
-                    names=["doc_id", "source", "lang", "topic", "tokens"])
+            topic = (directions(share_table(batch), usual) @ centres.T).argmax(1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in ("doc_id", "source", "lang")] + [pa.array(topic, pa.int32()), batch.column("tokens")],
+                names=["doc_id", "source", "lang", "topic", "tokens"])
 
     return run
 
@@ -135,7 +209,7 @@ def mixed_sample(docs: DataFrame, budget: float = BUDGET, temper: float = TEMPER
     """Sample documents so that sources, languages and topics get their target shares of the tokens.
 
     Every document gets a topic, the nearest of some centres that were fitted
-    on at most ``SAMPLE`` documents.  Tokens (words) are counted for each
+    on all documents with words.  Tokens (words) are counted for each
     source, language and topic, raked to the target marginals, and the weights
     become probabilities (at most 1, so the targets are met as far as the budget
     leaves a choice); a document is drawn by a hash of its id, so the
@@ -151,11 +225,11 @@ def mixed_sample(docs: DataFrame, budget: float = BUDGET, temper: float = TEMPER
     ship_code_by_value()
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"), F.col("text").cast("string").alias("text"))
-    drawn = rows.where(F.length("text").between(1, 20_000)).select("doc_id", F.xxhash64("doc_id").alias("draw"), "text")
-    sample = drawn.orderBy("draw", "doc_id").limit(SAMPLE).select("text").toArrow().column("text").to_pylist()
-    model = spark.sparkContext.broadcast(fit_topics(sample, topics))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    sized = stored(rows.mapInArrow(assign_topics(model), f"doc_id {id_type}, source string, lang string, topic int, tokens long"), "document-topics")
+    shares = stored(rows.mapInArrow(word_shares, f"doc_id {id_type}, source string, lang string, tokens long, shares binary"), "word-shares")
+    model = spark.sparkContext.broadcast(fit_topics(shares.where("tokens > 0"), topics))
+    sized = stored(shares.mapInArrow(assign_topics(model), f"doc_id {id_type}, source string, lang string, topic int, tokens long"), "document-topics")
+    discard(shares)
 
     cells = stored(sized.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mix-tokens")
     weights = calibrated(stored(rake(cells, {c: tempered(cells, c, temper) for c in ("source", "lang", "topic")}), "mix-weights"), budget)

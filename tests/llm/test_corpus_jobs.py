@@ -178,6 +178,16 @@ def test_mix_meets_its_targets(spark, docs, rows):
     assert mixing.mixed_sample(docs).count() == len(rows)
 
 
+def test_topics_of_long_texts(spark):
+    words = [prose(k, 30).split() for k in range(2)]
+    texts = [(i, " ".join(random.Random(i).choices(words[i % 2], k=4000 if i % 2 else 60)), "en", "s") for i in range(60)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    assert min(len(t[1]) for t in texts[1::2]) > 20_000
+    topic = {r.doc_id: r.topic for r in mixing.mixed_sample(df, topics=2).collect()}
+    assert {topic[i] for i in range(0, 60, 2)} != {topic[i] for i in range(1, 60, 2)}
+    assert len(set(topic.values())) == 2 and all(topic[i] == topic[i % 2] for i in topic)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
