@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.exact_duplicates import exact_duplicates, normalised, sha256
 from tessera.llm.mixing import mixed_sample
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import first_of_groups
 from tessera.llm.packing import packed_sequences
 from tessera.llm.quality import quality_verdicts
 from tessera.llm.tables import documents, stored
@@ -30,9 +30,9 @@ def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
 
 
-def row_key(text_sha256: Column) -> Column:
+def row_key(text_hash: Column) -> Column:
     """Tells rows apart by id and text, where ids are missing or repeat."""
-    return F.concat_ws(":", F.col("doc_id"), text_sha256)
+    return F.concat_ws(":", F.col("doc_id"), text_hash)
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,8 +50,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies stays, the one with the smallest id."""
-    return keep(docs, near_duplicates(docs).where("group_id is null or doc_id = group_id"))
+    """One document of each group of near copies stays, the one with the smallest id.
+
+    Rows are told apart by id and text, where ids are missing or repeat.
+    """
+    kept = first_of_groups(docs).select(row_key(F.col("text_key")).alias("key"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(F.xxhash64(F.coalesce("text", F.lit("")))).alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

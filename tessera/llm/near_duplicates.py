@@ -75,8 +75,8 @@ def gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, offsets in ta.slices(batch.column("text"), 1 << 20):
             sets = shingle_sets(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, last - first), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([s.tobytes() for s in signatures(sets)], pa.binary())],
-                names=["doc_id", "grams", "signature"])
+                [batch.column("node").slice(first, last - first), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([s.tobytes() for s in signatures(sets)], pa.binary())],
+                names=["node", "grams", "signature"])
 
 
 def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
@@ -134,7 +134,7 @@ def compare_blocks(threshold: float, tolerance: float) -> Callable[[Iterator[pa.
     needed = least_matches(threshold, tolerance)
 
     def compare(rows: list[dict]) -> pa.RecordBatch:
-        ids = np.array([r["doc_id"] for r in rows], np.int64)
+        ids = np.array([r["node"] for r in rows], np.int64)
         order = np.argsort(ids)
         ids, rows = ids[order], [rows[i] for i in order]
         values = np.frombuffer(b"".join(r["signature"] for r in rows), np.uint32).reshape(len(rows), -1)
@@ -172,6 +172,44 @@ def compare_blocks(threshold: float, tolerance: float) -> Callable[[Iterator[pa.
     return run
 
 
+def linked_texts(docs: DataFrame, threshold: float, tolerance: float, id_col: str, text_col: str) -> DataFrame:
+    """For each row its id, the hash of its text, its class and group (as nodes), and the links of its class.
+
+    A node stands for one set of 5-grams and is named by the set's digest, so
+    rows are compared whether or not they have an id of their own.
+    """
+    ship_code_by_value()
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    sketches = texts.mapInArrow(sketch, "doc_id long, text_key long, digest binary, bands array<long>")
+    sketches = stored(sketches.select("doc_id", "text_key", F.xxhash64("digest").alias("node"), "bands"), "text-sketches")
+    place = F.coalesce("doc_id", "text_key").alias("place")  # with the text's hash, finds one row of each class again
+    classes = sketches.groupBy("node").agg(F.min(F.struct(place, "text_key")).alias("first"), F.first("bands").alias("bands"))
+    classes = stored(classes.select("node", "first.place", "first.text_key", "bands"), "text-classes")
+
+    keys = classes.select("node", F.explode("bands").alias("band"))
+    met = keys.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    candidates = stored(connected_components(keys.join(met, "band").select(F.col("node").alias("a"), "b")), "candidates")
+
+    members = candidates.join(classes.select("node", "place", "text_key"), "node").select("node", "place", "text_key")
+    grams = texts.select(place, "text_key", "text").join(members, ["place", "text_key"]).dropDuplicates(["node"])
+    grams = stored(grams.select("node", "text").mapInArrow(gram_rows, "node long, grams binary, signature binary"), "text-grams")
+
+    blocks = candidates.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = candidates.join(blocks, "root").select("node", "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    placed = placed.select("node", "root", "block", other).select(
+        "node", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    turns = grams.join(placed, "node").repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
+    found = stored(turns.mapInArrow(compare_blocks(threshold, tolerance), "node long, links long, root long"), "links")
+
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    links = found.groupBy("node").agg(F.sum("links").alias("n_links")).where("n_links > 0")
+    linked = links.join(groups, "node")
+    return sketches.select("doc_id", "text_key", "node").join(linked, "node", "left").select(
+        "doc_id", "text_key", "node", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Join documents whose sets of word 5-grams have a Jaccard similarity of ``threshold`` or more.
 
@@ -185,45 +223,31 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     Returns one row per document: ``doc_id``, ``class_id``, ``n_links`` (other
     classes that its class is linked to) and ``group_id``, the smallest id
     among all documents connected by links.  Null and blank texts form one
-    class.  Documents without an id can't be referred to: they keep a row with
-    null class and group.  Rows that repeat an id keep their rows.  Ids are
+    class.  Documents without an id are compared like all others, but can't be
+    referred to: their own rows have null class and group.  Different texts
+    under one id are compared each for itself.  Ids are
     whole numbers; other columns are ignored; an empty table gives no rows.
     """
-    ship_code_by_value()
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    sketches = stored(texts.mapInArrow(sketch, "doc_id long, text_key long, digest binary, bands array<long>"), "text-sketches")
-    classes = sketches.where("doc_id is not null").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("bands").alias("bands"))
-    classes = stored(classes.select("digest", F.col("first.doc_id").alias("class_id"), "first.text_key", "bands"), "text-classes")
-
-    keys = classes.select("class_id", F.explode("bands").alias("band"))
-    met = keys.groupBy("band").agg(F.min("class_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    candidates = stored(connected_components(keys.join(met, "band").select(F.col("class_id").alias("a"), "b")), "candidates")
-
-    members = candidates.join(classes.select(F.col("class_id").alias("node"), "text_key"), "node")
-    grams = texts.join(members.select(F.col("node").alias("doc_id"), "text_key"), ["doc_id", "text_key"], "left_semi")
-    grams = stored(grams.dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(gram_rows, "doc_id long, grams binary, signature binary"), "text-grams")
-
-    blocks = candidates.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = candidates.join(blocks, "root").select(
-        F.col("node").alias("doc_id"), "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = placed.select("doc_id", "root", "block", other).select(
-        "doc_id", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    turns = grams.join(placed, "doc_id").repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
-    found = stored(turns.mapInArrow(compare_blocks(threshold, tolerance), "node long, links long, root long"), "links")
-
-    groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links")).where("links > 0")
-    named = classes.select("digest", "class_id", F.col("class_id").alias("node")).join(links, "node", "left").join(groups, "node", "left").select(
-        "digest", "class_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("root", "class_id").alias("group_id"))
+    rows = stored(linked_texts(docs, threshold, tolerance, id_col, text_col), "linked-texts")
+    classes = rows.groupBy("node", "root").agg(F.min("doc_id").alias("class_id"))
+    groups = classes.groupBy("root").agg(F.min("class_id").alias("group_id"))
+    named = classes.join(groups, "root").select("node", "class_id", "group_id")
     known = F.col("doc_id").isNotNull()
-    return sketches.select("doc_id", "digest").join(named, "digest", "left").select(
+    return rows.join(named, "node").select(
         "doc_id", F.when(known, F.col("class_id")).alias("class_id"),
         F.when(known, F.col("n_links")).otherwise(0).alias("n_links"), F.when(known, F.col("group_id")).alias("group_id"))
 
 
+def first_of_groups(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+    """Id and text hash (``text_key``) of one row of each group of near copies.
+
+    It is the one with the smallest id; rows without an id come last.
+    """
+    rows = linked_texts(docs, threshold, tolerance, "doc_id", "text")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("first")
+    return rows.groupBy("root").agg(first).select("first.doc_id", "first.text_key")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class, links and group of near copies for every document."""
     return near_duplicates(documents(spark, data_dir))

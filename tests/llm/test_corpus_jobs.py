@@ -210,6 +210,18 @@ def test_stages_tell_rows_apart_by_text(spark):
     assert Counter((r.doc_id, r.text) for r in single) == Counter([(None, good), (None, other), (2, other + " ")])
 
 
+def test_near_copies_under_shared_and_missing_ids(spark):
+    import corpus_pipeline
+    base, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(1, base), (5, base + " end"), (5, other), (None, base + " more"), (None, third), (None, third + " end")]
+    df = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()]
+    assert len(got) == 3 and {(1, base), (5, other)} < set(got)
+    assert sum(i is None and t.startswith(third) for i, t in got) == 1
+    found = Counter((r.doc_id, r.group_id, r.n_links) for r in near_duplicates.near_duplicates(df).collect())
+    assert found == Counter([(1, 1, 2), (5, 1, 2), (5, 5, 0), (None, None, 0), (None, None, 0), (None, None, 0)])
+
+
 def test_long_tokens_take_linear_time():
     for text in ("x" * 2_000_000 + " 1", "1" + "!" * 1_000_000 + "a", "0" * 5000 + ".1.2.3"):
         assert len(personal_data.token_nodes(text, personal_data.pattern_spans(text))) == 1
