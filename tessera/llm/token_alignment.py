@@ -6,24 +6,32 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.packing import SPLIT_PATTERN
 from tessera.llm.tables import documents, stored
 from tessera.operators.udfs import ship_code_by_value
 
 BLANK = "▁"
 #: A blank between two characters that aren't white space begins a token in both vocabularies.
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-#: Blanks beside other white space or at an end of the text, which don't.
-IRREGULAR = re.compile(r" \s|\s |^ | $")
-#: Characters of a long text that are aligned at a time, and words that a task remembers.
-SLICE, MEMORY = 1 << 22, 400_000
+WHITE = r"[\s\v\x1c-\x1f\x{85}\pZ]"
+#: Texts with blanks beside other white space or at an end, which need not begin a token.
+IRREGULAR = f" {WHITE}|{WHITE} |^ | $"
+#: Words to encode each for itself: white space at an end would join that of the next word, and the libraries'
+#: tables of letters differ in the last planes.
+ODD = f"^{WHITE}|{WHITE}$|[\\x{{30000}}-\\x{{10FFFF}}]"
+#: Characters that are aligned at a time.
+SLICE = 1 << 23
 #: So many of the commonest token pairs are sent to every task; the rest is joined.
 FREQUENT = 1 << 19
 
@@ -50,24 +58,47 @@ class TwoVocabularies:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         characters = byte_characters()
         names = self.a.get_vocab(with_added_tokens=False)
-        self.bytes_a = {i: bytes(characters[c] for c in token) for token, i in names.items()}
+        self.bytes_a = [b""] * (max(names.values()) + 1)
+        for token, i in names.items():
+            self.bytes_a[i] = bytes(characters[c] for c in token)
         self.bytes_b = [self.piece_bytes(i) for i in range(self.b.vocab_size())]
         if any(b" " in token.lstrip(b" ") for token in self.bytes_b):
             raise ValueError("pieces of this vocabulary span blanks; its texts can't be aligned word by word")
+        # the same tokens in an encoder that is faster on long texts
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks={token: i for i, token in enumerate(self.bytes_a)}, special_tokens={})
+        self.sizes = [np.array(list(map(len, side)), np.int64) for side in (self.bytes_a, self.bytes_b)]
+        #: Each id as text, followed by one of the signs between ids.
+        self.signed = [b"%d%c" % (i, sign) for i in range(max(map(len, self.sizes))) for sign in b",|;"]
+        self.signed_sizes = np.array(list(map(len, self.signed)))
 
     def piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace(BLANK, " ").encode()
 
-    def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each part with a blank before it; none where the tokens don't spell it."""
-        a = [e.ids for e in self.a.encode_batch([" " + p for p in parts], add_special_tokens=False)]
-        b = self.b.encode(parts, num_threads=1)
-        for k, part in enumerate(parts):
-            text = b" " + part.encode()
-            if b"".join(map(self.bytes_a.get, a[k])) != text or b"".join(map(self.bytes_b.__getitem__, b[k])) != text:
-                a[k], b[k] = [], []
-        return a, b
+    def encode(self, words: list[str], together: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All ids in A and how many each word has, then the same in B; none where the tokens don't spell it.
+
+        Every word is encoded with a blank before it.  Where that begins a token, all go ``together`` into A.
+        """
+        texts = [b" " + p.encode() for p in words]
+        whole, ends = b"".join(texts), np.cumsum(list(map(len, texts)), dtype=np.int64)
+        if together:
+            a = np.array(self.fast.encode_ordinary(whole.decode()), np.int64)
+            size_a = np.diff(np.searchsorted(np.cumsum(self.sizes[0][a]), ends, "right"), prepend=0)
+        else:
+            a, size_a = joined([e.ids for e in self.a.encode_batch_fast([" " + p for p in words], add_special_tokens=False)])
+        b, size_b = joined(self.b.encode(words, num_threads=1))
+        spelt = np.ones(len(words), bool)
+        for ids, count, names, sizes in ((a, size_a, self.bytes_a, self.sizes[0]), (b, size_b, self.bytes_b, self.sizes[1])):
+            last = np.cumsum(count)
+            if (np.append(0, np.cumsum(sizes[ids]))[last] != ends).any() or b"".join(map(names.__getitem__, ids.tolist())) != whole:
+                for k, (first, end) in enumerate(zip(last - count, last)):
+                    spelt[k] &= b"".join(names[i] for i in ids[first:end]) == texts[k]
+        return a[np.repeat(spelt, size_a)], size_a * spelt, b[np.repeat(spelt, size_b)], size_b * spelt
+
+
+def joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64, len(lists))
 
 
 def terminals(end_a: np.ndarray, end_b: np.ndarray) -> np.ndarray:
@@ -99,91 +130,70 @@ def links(end_a: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(np.arange(len(end_a)), count), np.repeat(first, count) + place
 
 
-class Aligner:
-    """Aligns texts word by word and remembers the words."""
-
-    def __init__(self, vocabularies: TwoVocabularies) -> None:
-        self.vocabularies = vocabularies
-        self.known: dict[str, int] = {}
-        self.clear()
-
-    def clear(self) -> None:
-        self.known.clear()
-        self.groups: list[str] = []
-        self.counts = np.zeros((0, len(COUNTS)), np.int64)
-        self.first = np.zeros(1, np.int64)
-        self.pairs = np.zeros(0, np.int64)
-
-    def learn(self, parts: list[str]) -> None:
-        ids = self.vocabularies.encode(parts)
-        sizes = np.array([[len(x) for x in side] for side in ids])
-        a, b = (np.array([i for x in side for i in x], np.int64) for side in ids)
-        end_a = np.cumsum([len(self.vocabularies.bytes_a[i]) for i in a.tolist()], dtype=np.int64)
-        end_b = np.cumsum([len(self.vocabularies.bytes_b[i]) for i in b.tolist()], dtype=np.int64)
-        part_a, part_b = (np.repeat(np.arange(len(parts)), s) for s in sizes)
+class AlignedWords:
+    """The groups and linked pairs of some distinct words."""
+
+    def __init__(self, words: pa.Array, vocabularies: TwoVocabularies) -> None:
+        odd = np.asarray(pc.match_substring_regex(words, ODD))
+        self.place = np.argsort(np.argsort(odd, kind="stable"))
+        parts = [vocabularies.encode(words.filter(pa.array(odd == kind)).to_pylist(), not kind) for kind in (False, True) if (odd == kind).any()]
+        a, size_a, b, size_b = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.int64)] * 4
+        end_a, end_b = (np.cumsum(sizes[ids]) for sizes, ids in zip(vocabularies.sizes, (a, b)))
+        owner = np.repeat(np.arange(len(words)), size_a)
         left, right = links(end_a, end_b) if len(a) else (a, b)
         label = terminals(end_a, end_b) if len(a) else a
-        last = np.flatnonzero(label[:len(a)] == np.arange(len(a)))  # a group's last token is one of A
-        number = np.full(len(a) + 1, -1)
-        number[last] = np.arange(len(last))
-        members = [[[], []] for _ in last]
-        for side, (own, group) in enumerate(((a, label[:len(a)]), (b, label[len(a):]))):
-            for token, at in zip(own.tolist(), number[group].tolist()):
-                members[at][side].append(str(token))
-        written = [",".join(x) + "|" + ",".join(y) for x, y in members]
-        n_groups = np.bincount(part_a[last], minlength=len(parts))
-        n_links = np.bincount(part_a[left], minlength=len(parts))
-        at = 0
-        for part, n in zip(parts, n_groups.tolist()):
-            self.known[part] = len(self.groups)
-            self.groups.append(";".join(written[at:at + n]))
-            at += n
-        self.counts = np.concatenate([self.counts, np.stack([*sizes, n_groups, n_links], 1)])
-        self.first = np.append(self.first, self.first[-1] + np.cumsum(n_links))
-        self.pairs = np.append(self.pairs, a[left] << 32 | b[right])
-
-    def look_up(self, texts: list[list[str]]) -> list[np.ndarray]:
-        new = {p for parts in texts for p in parts if p not in self.known}
-        if new:
-            if len(self.known) + len(new) > MEMORY:
-                self.clear()
-                new = {p for parts in texts for p in parts}
-            self.learn(sorted(new))
-        return [np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts)) for parts in texts]
-
-    def pairs_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct linked pairs of some words, and how often each is linked."""
-        words, times = np.unique(words, return_counts=True)
-        count = self.counts[words, 3]
-        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return summed(self.pairs[np.repeat(self.first[words], count) + place], np.repeat(times, count))
+        last = label[:len(a)] == np.arange(len(a))  # a group's last token is one of A
+        n_groups, n_links = (np.bincount(owner[x], minlength=len(words)) for x in (last, left))
+        self.counts = np.stack([size_a, size_b, n_groups, n_links], 1)
+        self.first = np.cumsum(n_links) - n_links
+        self.pairs, self.pair = np.unique(a[left] << 32 | b[right], return_inverse=True)
+
+        # the groups as text: every id and the sign after it, in the order of groups, A before B
+        order = np.argsort(label * 2 + (np.arange(len(label)) >= len(a)), kind="stable")
+        group, in_b = label[order], order >= len(a)
+        sign = np.where(np.append(group[1:] != group[:-1], True)[:len(group)], 2, np.append(in_b[1:] != in_b[:-1], False)[:len(group)])
+        signed = np.concatenate([a, b])[order] * 3 + sign
+        ends = np.append(0, np.cumsum(vocabularies.signed_sizes[signed]))[np.append(0, np.cumsum(size_a + size_b))]
+        text = b"".join(map(vocabularies.signed.__getitem__, signed.tolist()))
+        self.groups = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)])
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their values."""
     order = np.argsort(keys, kind="stable")
     keys, values = keys[order], values[order]
     first = np.flatnonzero(np.diff(keys, prepend=-1))
     return keys[first], np.add.reduceat(values, first) if len(first) else values
 
 
-def slices(texts: Iterable[str], size: int = SLICE) -> Iterator[list[tuple[int, list[str]]]]:
-    """Some texts at a time, as their numbers and their parts between blanks that begin tokens.
-
-    A text longer than ``size`` comes in several slices.
-    """
-    held, length = [], 0
+def slices(texts: Iterable[str], size: int = SLICE) -> Iterator[tuple[list[int], list[str]]]:
+    """Some texts at a time, with their numbers; a text longer than ``size`` is cut at blanks that begin tokens."""
+    numbers, held, length = [], [], 0
     for number, text in enumerate(texts):
         at = 0
         while at < len(text):
             cut = BETWEEN.search(text, at + size) if len(text) > at + size else None
-            own = text[at:cut.start()] if cut else text[at:]
-            held.append((number, BETWEEN.split(own) if IRREGULAR.search(own) else own.split(" ")))
-            length += len(own)
+            numbers.append(number)
+            held.append(text[at:cut.start()] if cut else text[at:])
+            length += len(held[-1])
             at = cut.end() if cut else len(text)
             if length >= size:
-                yield held
-                held, length = [], 0
-    yield held
+                yield numbers, held
+                numbers, held, length = [], [], 0
+    if held:
+        yield numbers, held
+
+
+def words_of(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The words between blanks that begin tokens: the text of each, the distinct words, and which each is."""
+    array = pa.array(texts, pa.large_string())
+    irregular = np.asarray(pc.match_substring_regex(array, IRREGULAR))
+    lists = pc.split_pattern(array.filter(pa.array(~irregular)), " ")
+    others = [BETWEEN.split(texts[k]) for k in np.flatnonzero(irregular)]
+    counts = np.concatenate([np.asarray(lists.value_lengths(), np.int64), np.array(list(map(len, others)), np.int64)])
+    owner = np.repeat(np.argsort(irregular, kind="stable"), counts)
+    words = pa.concat_arrays([lists.flatten(), pa.array(list(chain.from_iterable(others)), pa.large_string())]).dictionary_encode()
+    return owner, words.dictionary, np.asarray(words.indices, np.int64)
 
 
 class TextSums:
@@ -194,13 +204,12 @@ class TextSums:
         self.pairs: list[tuple[np.ndarray, np.ndarray]] = []
         self.spelt = True
 
-    def add(self, words: np.ndarray, aligner: Aligner) -> None:
-        counts = aligner.counts[words]
-        self.spelt &= bool(counts[:, 0].all())
+    def add(self, counts: np.ndarray, groups: memoryview, pairs: np.ndarray, times: np.ndarray, spelt: bool) -> None:
+        self.spelt &= spelt
         if self.spelt:
-            self.digest.update((";" * bool(self.pairs) + ";".join(map(aligner.groups.__getitem__, words.tolist()))).encode())
-            self.counts += counts.sum(0)
-            self.pairs.append(aligner.pairs_of(words))
+            self.digest.update(b";" * bool(self.pairs) + groups[:-1])
+            self.counts += counts
+            self.pairs.append((pairs, times))
 
     def result(self) -> tuple[list[int], str, tuple[np.ndarray, np.ndarray]]:
         if not self.pairs or not self.spelt:
@@ -208,17 +217,40 @@ class TextSums:
         return self.counts.tolist(), self.digest.hexdigest(), self.pairs[0] if len(self.pairs) == 1 else summed(*map(np.concatenate, zip(*self.pairs)))
 
 
+def add_texts(texts: list[str], vocabularies: TwoVocabularies, sums: list[TextSums]) -> None:
+    """Align the distinct words of some texts, and add up what each text has of them."""
+    owner, distinct, word = words_of(texts)
+    words = AlignedWords(distinct, vocabularies)
+    word = words.place[word]
+    order = np.argsort(owner, kind="stable")
+    owner, word = owner[order], word[order]
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    counts = np.add.reduceat(words.counts[word], bounds[:-1], axis=0)
+    spelt = np.minimum.reduceat(words.counts[word, 0], bounds[:-1]) > 0
+    groups = words.groups.take(pa.array(word))
+    _, ends, data = groups.buffers()
+    ends, data = np.frombuffer(ends, np.int64)[bounds], memoryview(data or b"")
+
+    found, times = summed(owner << 32 | word, np.ones(len(word), np.int64))  # each word of a text once
+    count = words.counts[found & 0xFFFFFFFF, 3]
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    pair = words.pair[np.repeat(words.first[found & 0xFFFFFFFF], count) + place]
+    found, times = summed(np.repeat(found >> 32 << 32, count) | pair, np.repeat(times, count))
+    pairs, cuts = words.pairs[found & 0xFFFFFFFF], np.searchsorted(found >> 32, np.arange(len(texts) + 1))
+    for k, total in enumerate(sums):
+        total.add(counts[k], data[ends[k]:ends[k + 1]], pairs[cuts[k]:cuts[k + 1]], times[cuts[k]:cuts[k + 1]], bool(spelt[k]))
+
+
 def align(vocabularies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts and groups of each text, and its distinct linked pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(TwoVocabularies(*vocabularies.value))
+        both = TwoVocabularies(*vocabularies.value)
         for batch in batches:
             sums = [TextSums() for _ in range(len(batch))]
-            for held in slices(text.as_py() or "" for text in batch.column("text")):
-                for (number, _), words in zip(held, aligner.look_up([parts for _, parts in held])):
-                    sums[number].add(words, aligner)
+            for numbers, texts in slices(text.as_py() or "" for text in batch.column("text")):
+                add_texts(texts, both, [sums[n] for n in numbers])
             counts, digests, pairs = zip(*(s.result() for s in sums)) if sums else ((), (), ())
             counts = np.array(counts, np.int64).reshape(-1, len(COUNTS))
             ends = pa.array(np.cumsum([0, *(len(keys) for keys, _ in pairs)]), pa.int32())
@@ -263,7 +295,8 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, frequent: int
     groups: every token points to the farthest-reaching token that overlaps it,
     and doubling these pointers leads to the last token of the group.  A and B
     tokens that overlap are linked.  Since a single blank begins a token in
-    both, words are aligned once per task and remembered.
+    both, texts are aligned by their distinct words, some millions of characters
+    at a time.
 
     A pair of ids is counted in how many texts it is linked.  The ``frequent``
     most common pairs (a bounded table) go to every task; the rest is joined.

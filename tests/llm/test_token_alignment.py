@@ -68,12 +68,16 @@ def test_against_every_byte(spark, vocabularies, frequent):
     assert sum(w[0] == 0 for w in want) == 3  # null, empty, and the text with the vocabulary's own blank
 
 
-def test_slices_of_long_texts(vocabularies):
+@pytest.mark.parametrize("size", [30, 1 << 20])
+def test_slices_of_long_texts(vocabularies, size):
     from tessera.llm import token_alignment as ta
-    text = "one two  three\tfour five " * 40
-    whole = [p for held in ta.slices([text]) for _, parts in held for p in parts]
-    cut = [p for held in ta.slices([text, text], 50) for number, parts in held if number for p in parts]
-    assert whole == cut and " ".join(whole) == text
+    texts = ["one two  three\tfour five " * 40, "x", " six"]
+    both = ta.TwoVocabularies(*(open(path, "rb").read() if path.endswith("model") else open(path, encoding="utf-8").read() for path in vocabularies))
+    sums = [ta.TextSums() for _ in texts]
+    for numbers, held in ta.slices(texts, size):
+        ta.add_texts(held, both, [sums[n] for n in numbers])
+    want = plain(texts, vocabularies)
+    assert [(*s.result()[0], s.result()[1]) for s in sums] == [(*w[:4], w[6]) for w in want]
 
 
 def test_empty_table(spark, vocabularies):
