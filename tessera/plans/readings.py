@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import with_ymd
 from tessera.functions.numbers import integer_text
-from tessera.operators.relational import dictionary_join
+from tessera.operators.lookup import SortedFile, enrich_partitions, write_sorted_file
+from tessera.operators.relational import dictionary_join, latest_per_key
 from tessera.operators.topn import secondary_sort, top_n_per_group
 from tessera.session import new_run_dir, read_table
 from tessera.sources import files
@@ -60,6 +61,16 @@ def reading_label_lines(top: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def partition_lookup_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every reading with its location's latest name, looked up in a sorted
+    file that each partition opens once."""
+    out = out_dir or new_run_dir(spark, "partition_lookup_enrich")
+    names = latest_per_key(read_table(spark, data_dir, "locations"), "location_id", "updated_at", ["name"])
+    path = write_sorted_file(names, f"{out}/names", "location_id", "name")
+    readings = read_table(spark, data_dir, "readings").select("reading_date", "location_id", "temperature")
+    return enrich_partitions(readings, lambda: SortedFile(path), "location_id", "location")
+
+
 def monthly_top_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 2) -> DataFrame:
     """Two highest readings per year and month, named from the dictionary.
 
@@ -172,3 +183,8 @@ FROM ({VALID_READINGS_SQL})
 READINGS_FORMAT_CONVERSION_SQL = "SELECT reading_date, location_id, temperature FROM readings"
 
 DISTINCT_READINGS_SQL = "SELECT DISTINCT reading_date, location_id, temperature FROM readings"
+
+PARTITION_LOOKUP_SQL = """
+WITH n AS (SELECT location_id, arg_max_null(name, updated_at) AS location FROM locations GROUP BY location_id)
+SELECT reading_date, r.location_id, temperature, location FROM readings r LEFT JOIN n USING (location_id)
+"""

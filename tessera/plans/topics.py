@@ -10,15 +10,20 @@ folders are fresh per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.windows import row_number_by_ranges
 from tessera.session import new_run_dir, table_path, use_utc
 from tessera.streaming import operators as O
 from tessera.streaming import sinks
-from tessera.streaming.records import run_records, slice_sums, windows_of_slices
+from tessera.streaming.hourly import late_drops, run_hourly_windows
+from tessera.streaming.records import each_new, run_records, slice_sums, windows_of_slices
 from tessera.streaming.sources import RECORD_ID, dedup_records, stream_topic
+from tessera.streaming.subscriptions import Subscription, delivery_report
+from tessera.streaming.tables import BucketTable
 
 ROAD_EVENTS = "road-events"
 ITEM_ACTIONS = "item-actions"
@@ -67,6 +72,21 @@ def topic_offset_ranges(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/ranges").drop("batch_id")
 
 
+def topic_subscription(spark: SparkSession, data_dir: str, pattern: str, since: Column, seek: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Subscribe to the topics that match a pattern, move some partitions, and report what is delivered.
+
+    Partitions start at their first record from ``since`` on, those in ``seek``
+    at their ``next_offset``.  With an ``out_dir`` that has a subscription,
+    delivery resumes behind what was committed there.
+    """
+    use_utc(spark)
+    place = Subscription(spark.read.parquet(table_path(data_dir, "topic_records")), _run(spark, "topic_subscription", out_dir), pattern)
+    if place.version() < 0:
+        place.start_at(since)
+        place.seek(seek)
+    return delivery_report(place.poll())
+
+
 def topic_replay(spark: SparkSession, data_dir: str, offsets: DataFrame) -> DataFrame:
     """Stored records from per-partition start offsets (inclusive)."""
     records = spark.read.parquet(table_path(data_dir, "topic_records"))
@@ -80,24 +100,41 @@ def _usable(events: DataFrame, key: str) -> DataFrame:
     return events.where(_non_empty(key) & F.col("speed").isNotNull() & F.col("event_ts").isNotNull())
 
 
-def _speed_slices(spark: SparkSession, data_dir: str, out: str, key: str, seconds: int) -> DataFrame:
-    """Speeds added up per camera or road and short time slice of the event time."""
-    return run_records(
-        _records(spark, data_dir, ROAD_EVENTS), out,
-        lambda new, _: slice_sums(_usable(O.decode_road_events(new), key), "event_ts", key, seconds, "speed"))
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, camera_id string, speed_total long, car_count long"
+SNAPSHOT_SCHEMA = "key string, field string, value string"
 
 
-def _camera_windows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """60 s windows sliding by 10 s whose speeds do not add up to zero."""
-    windows = windows_of_slices(_speed_slices(spark, data_dir, out, "camera_id", 10), "camera_id", 60, 10)
-    return windows.where(F.col("sum") != 0).select(
-        "window_start", "window_end", "camera_id", F.col("sum").alias("speed_total"), F.col("count").alias("car_count"))
+def _run_camera_windows(spark: SparkSession, data_dir: str, out: str, follow: Callable[[DataFrame, int, set[str]], None] | None = None) -> DataFrame:
+    """Keep a table of 60 s windows sliding by 10 s, by day; returns it.
+
+    ``follow`` gets the windows of the days that a micro-batch changed.
+    """
+    table = BucketTable(spark, f"{out}/windows", WINDOW_SCHEMA, F.date_format("window_end", "yyyyMMdd"))
+
+    def total(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("window_start", "window_end", "camera_id").agg(F.sum("speed_total").alias("speed_total"), F.sum("car_count").alias("car_count"))
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        slices = slice_sums(_usable(O.decode_road_events(new), "camera_id"), "event_ts", "camera_id", 10, "speed")
+        windows = windows_of_slices(slices, "camera_id", 60, 10)
+        days = table.merge(windows.select("window_start", "window_end", "camera_id", F.col("sum").alias("speed_total"), F.col("count").alias("car_count")), batch_id, total)
+        if follow:
+            follow(table.read(batch_id, days), batch_id, days)
+
+    each_new(_records(spark, data_dir, ROAD_EVENTS), out, store)
+    return table.read()
 
 
 def traffic_speed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per camera: speed total and car count over 60 s windows sliding by
-    10 s on event time, every decodable event counted however late."""
-    return _camera_windows(spark, data_dir, _run(spark, "traffic_speed_windows", out_dir))
+    10 s on event time, every decodable event counted however late.
+
+    The windows are stored in a table that each micro-batch updates.  Those
+    whose speeds add up to zero stay there, since a later batch may change
+    them, but aren't returned.
+    """
+    windows = _run_camera_windows(spark, data_dir, _run(spark, "traffic_speed_windows", out_dir))
+    return windows.where(F.col("speed_total") != 0)
 
 
 def watermarked_camera_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -132,16 +169,50 @@ def minute_snapshot_rows(windows: DataFrame) -> DataFrame:
 
 def traffic_minute_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-minute, per-camera snapshot of windowed speed totals; of the
-    windows ending in the same minute the latest one wins."""
-    rows = minute_snapshot_rows(_camera_windows(spark, data_dir, _run(spark, "traffic_minute_snapshot", out_dir)))
-    return rows.groupBy("key", "field").agg(F.max_by("value", "window_end").alias("value"))
+    windows ending in the same minute the latest one wins.
+
+    The snapshot is a table of its own, keyed by day and camera.  Each
+    micro-batch replaces the days whose windows it changed.
+    """
+    out = _run(spark, "traffic_minute_snapshot", out_dir)
+    snapshot = BucketTable(spark, f"{out}/snapshot", SNAPSHOT_SCHEMA, F.substring("key", 1, 8))
+
+    def update(windows: DataFrame, batch_id: int, days: set[str]) -> None:
+        rows = minute_snapshot_rows(windows.where(F.col("speed_total") != 0))
+        snapshot.replace(rows.groupBy("key", "field").agg(F.max_by("value", "window_end").alias("value")), batch_id, days)
+
+    _run_camera_windows(spark, data_dir, out, update)
+    return snapshot.read()
+
+
+def hourly_camera_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Camera windows with bounded state over records that arrive hour by hour.
+
+    Every clock hour of broker time has a watermark, ten minutes behind the
+    newest event of the hours before; windows that ended by then take no more
+    events.  Late drops are stored per hour (``late_drops``).
+    """
+    out = _run(spark, "hourly_camera_windows", out_dir)
+    decode = lambda records: _usable(O.decode_road_events(records), "camera_id")
+    windows = run_hourly_windows(_records(spark, data_dir, ROAD_EVENTS), out, decode, "camera_id", "speed")
+    return windows.where(F.col("sum") != 0).select(
+        "window_start", "window_end", "camera_id", F.col("sum").alias("speed_total"), F.col("count").alias("car_count"))
+
+
+def hourly_late_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many road events of each arrival hour came too late for some or all of their windows."""
+    out = _run(spark, "hourly_late_drops", out_dir)
+    hourly_camera_windows(spark, data_dir, out)
+    return late_drops(spark, out)
 
 
 def road_sliding_speed_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per road: sum of speeds over 6 s windows sliding by 2 s on event time."""
     out = _run(spark, "road_sliding_speed_sum", out_dir)
-    windows = windows_of_slices(_speed_slices(spark, data_dir, out, "road_id", 2), "road_id", 6, 2)
-    return windows.select("window_start", "window_end", "road_id", F.col("sum").alias("speed_sum"))
+    slices = run_records(
+        _records(spark, data_dir, ROAD_EVENTS), out,
+        lambda new, _: slice_sums(_usable(O.decode_road_events(new), "road_id"), "event_ts", "road_id", 2, "speed"))
+    return windows_of_slices(slices, "road_id", 6, 2).select("window_start", "window_end", "road_id", F.col("sum").alias("speed_sum"))
 
 
 LATE_BUCKETS = ((60, "under_1m"), (600, "1m_10m"), (3600, "10m_1h"))
@@ -239,7 +310,7 @@ def item_dynamic_filter(spark: SparkSession, data_dir: str, rules: DataFrame, ou
 
 
 def item_concat_per_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each item's action values concatenated (no separator) per micro-batch."""
+    """Each item's action values concatenated (no separator) per micro-batch and range of offsets."""
     out = _run(spark, "item_concat_per_batch", out_dir)
     return run_records(_items(spark, data_dir), out, O.concat_values)
 
@@ -264,6 +335,15 @@ WITH items AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'item-actions'
 """
 
 
+# usable camera events (u) by hour of arrival, and each hour's watermark (m)
+HOUR_MARKS_SQL = """
+, u AS (SELECT floor(epoch(record_ts) / 3600) AS h, event_ts, camera_id, speed FROM e
+        WHERE camera_id IS NOT NULL AND camera_id <> '' AND speed IS NOT NULL AND event_ts IS NOT NULL),
+n AS (SELECT h, max(epoch(event_ts)) AS newest FROM u GROUP BY h),
+m AS (SELECT h, max(newest) OVER (ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS mark FROM n)
+"""
+
+
 def _sliding_sql(ts: str, size: int, slide: int) -> str:
     """Window starts covering ``ts`` when ``size`` is a multiple of ``slide``."""
     last = f"floor(epoch({ts}) / {slide}) * {slide}"
@@ -287,6 +367,16 @@ TOPIC_SQL = {
         SELECT strftime(we, '%Y%m%d') || '_' || camera_id AS key, strftime(we, '%H%M') AS field,
                arg_max(CAST(t AS VARCHAR) || '_' || CAST(c AS VARCHAR), we) AS value
         FROM g GROUP BY 1, 2""",
+    "hourly_camera_windows": ROAD_EVENTS_SQL + HOUR_MARKS_SQL + f"""
+        , w AS (SELECT {_sliding_sql('event_ts', 60, 10)} AS ws, camera_id, speed, mark FROM u JOIN m USING (h))
+        SELECT make_timestamp(CAST(ws * 1000000 AS BIGINT)) AS window_start, make_timestamp(CAST((ws + 60) * 1000000 AS BIGINT)) AS window_end, camera_id,
+               CAST(sum(speed) AS BIGINT) AS speed_total, count(*) AS car_count
+        FROM w WHERE mark IS NULL OR ws + 60 > mark GROUP BY ALL HAVING sum(speed) <> 0""",
+    "hourly_late_drops": ROAD_EVENTS_SQL + HOUR_MARKS_SQL + """
+        SELECT make_timestamp(CAST(h * 3600 * 1000000 AS BIGINT)) AS hour, count(*) AS events,
+               count(*) FILTER (floor(epoch(event_ts) / 10) * 10 + 10 <= mark) AS late_events,
+               count(*) FILTER (floor(epoch(event_ts) / 10) * 10 + 60 <= mark) AS dropped_events
+        FROM u JOIN m USING (h) GROUP BY h""",
     "road_sliding_speed_sum": ROAD_EVENTS_SQL + f"""
         , w AS (SELECT {_sliding_sql('event_ts', 6, 2)} AS ws, road_id, speed FROM e
                 WHERE road_id IS NOT NULL AND road_id <> '' AND speed IS NOT NULL AND event_ts IS NOT NULL)

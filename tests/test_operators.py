@@ -1,5 +1,6 @@
 """Operators on small rows built here, with the expected results worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates as A
@@ -68,3 +69,65 @@ def test_text_that_ends_in_a_line_break(spark):
     got = row.select(line_tokens(F.col("line"), "drop_trailing").alias("t"), integer_text(F.col("number")).alias("n"),
                      decode_road_event(F.col("a"))["camera_id"].alias("a"), decode_road_event(F.col("b"))["camera_id"].alias("b")).first()
     assert (got.t, got.n, got.a, got.b) == (["foo", "\r"], None, None, "123")
+
+
+@pytest.fixture()
+def dictionary(spark, tmp_path):
+    from tessera.operators.lookup import write_sorted_file
+    rows = spark.createDataFrame([(f"k{i:03}", f"v{i}") for i in range(500)] + [(None, "x"), ("null", None)], "key string, name string")
+    return write_sorted_file(rows, str(tmp_path / "dictionary"), "key", "name")
+
+
+@pytest.fixture()
+def recorded(dictionary, tmp_path):
+    """A connection that leaves a file for every opening and closing."""
+    import uuid
+
+    from tessera.operators.lookup import SortedFile
+
+    class Recorded(SortedFile):
+        def __enter__(self):
+            (tmp_path / f"opened-{uuid.uuid4()}").touch()
+            return super().__enter__()
+
+        def __exit__(self, *error):
+            (tmp_path / f"closed-{uuid.uuid4()}").touch()
+            super().__exit__(*error)
+
+        def look_up(self, keys):
+            assert "bad" not in keys.to_pylist()
+            return super().look_up(keys)
+
+    return lambda: Recorded(dictionary), lambda: [len(list(tmp_path.glob(f"{what}-*"))) for what in ("opened", "closed")]
+
+
+def test_one_connection_for_each_partition(spark, recorded):
+    from tessera.operators.lookup import enrich_partitions
+    connect, count = recorded
+    keys = ["k007", "k499", "k500", "a", None, "null", "k007"] * 40
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, n int").repartition(5)
+    got = enrich_partitions(rows, connect, "key", "name").collect()
+    want = {"k007": "v7", "k499": "v499"}
+    assert len(got) == len(keys) and all(r.name == want.get(r.key) for r in got)
+    assert count() == [5, 5]
+
+
+def test_connection_closes_after_a_failure(spark, recorded):
+    from tessera.operators.lookup import enrich_partitions
+    connect, count = recorded
+    with pytest.raises(Exception, match="AssertionError"):
+        enrich_partitions(spark.createDataFrame([("bad",)], "key string").coalesce(1), connect, "key", "name").collect()
+    opened, closed = count()
+    assert opened == closed > 0
+
+
+def test_lookup_reads_few_row_groups(dictionary, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tessera.operators.lookup import SortedFile
+    table = pq.read_table(dictionary.removeprefix("file:"))
+    pq.write_table(table, tmp_path / "grouped.parquet", row_group_size=50)
+    with SortedFile(str(tmp_path / "grouped.parquet")) as source:
+        assert source.look_up(pa.array(["k000", "k049", "k120"])).to_pylist() == ["v0", "v49", "v120"]
+        assert set(source.groups) == {0, 2}

@@ -45,3 +45,7 @@ def test_date_rules_on_built_rows(spark):
     df = spark.createDataFrame(rows, "reading_date string, location_id string, temperature string")
     got = sorted(tuple(r) for r in R.valid_readings(df).collect())
     assert got == [(2019, 6, 1, "1", 7), (2020, 2, 29, None, -4), (2021, 7, 9, "2", 3)]
+
+
+def test_partition_lookup_matches_sql(spark, data_dir):
+    assert_same(R.partition_lookup_enrich(spark, data_dir), duck(data_dir), R.PARTITION_LOOKUP_SQL)

@@ -10,6 +10,8 @@ JOBS = {
     "topic_records_dedup": T.topic_records_dedup,
     "traffic_speed_windows": T.traffic_speed_windows,
     "traffic_minute_snapshot": T.traffic_minute_snapshot,
+    "hourly_camera_windows": T.hourly_camera_windows,
+    "hourly_late_drops": T.hourly_late_drops,
     "road_sliding_speed_sum": T.road_sliding_speed_sum,
     "late_event_report": T.late_event_report,
     "item_batch_counts": T.item_batch_counts,
@@ -62,7 +64,7 @@ def test_watermarked_windows_are_a_subset(spark, data_dir):
     assert bounded == full
 
 
-ORDER_FREE = [name for name in sorted(JOBS) if name not in ("late_event_report", "item_daily_actions")]
+ORDER_FREE = [name for name in sorted(JOBS) if name not in ("late_event_report", "item_daily_actions") and not name.startswith("hourly")]
 
 
 @pytest.fixture()
@@ -162,3 +164,90 @@ def test_restart_of_upsert_and_per_event_jobs(spark, data_root, tmp_path):
         # the same checkpoint finds nothing new: the stored result is unchanged
         again = sorted(tuple(r) for r in job(spark, data_dir, out).collect())
         assert first == again
+
+
+def by_hours(spark, src, folder, hours):
+    """Write some hours' road records as one file per hour, in the order of arrival."""
+    folder.mkdir(parents=True, exist_ok=True)
+    records = spark.read.parquet(f"{src}/topic_records.parquet").where("topic = 'road-events'")
+    for i in hours:
+        at = 1_709_510_400 + 3600 * i  # 2024-03-04 00:00 UTC
+        part = folder.parent / f"hour{i}"
+        records.where(F.unix_seconds("record_ts").between(at, at + 3599)).coalesce(1).write.parquet(str(part))
+        os.replace(next(part.glob("*.parquet")), folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + 60 * i,) * 2)
+
+
+def test_hours_in_one_batch_or_many_and_after_a_restart(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(T, "MAX_FILES_PER_TRIGGER", 1)
+    data_dir, out = str(tmp_path / "estate"), str(tmp_path / "out")
+    folder = tmp_path / "estate" / "topic_records.parquet"
+    by_hours(spark, f"{data_root}/sf0.01", folder, range(9, 12))
+    T.hourly_camera_windows(spark, data_dir, out).count()
+    by_hours(spark, f"{data_root}/sf0.01", folder, range(12, 15))
+    for _ in range(2):  # go on with the new hours; then find nothing new
+        assert_same(T.hourly_camera_windows(spark, data_dir, out), duck(data_dir), T.TOPIC_SQL["hourly_camera_windows"])
+    assert_same(T.late_drops(spark, out), duck(data_dir), T.TOPIC_SQL["hourly_late_drops"])
+    # what the last batch carries on has only windows that may still change
+    carried = spark.read.parquet(f"{out}/windows").where("open AND batch_id = 5")
+    clock = spark.read.parquet(f"{out}/clock/batch_id=5").first()
+    assert carried.agg(F.min("window_end")).first()[0] > clock.before - 600
+
+
+def test_a_repeated_batch_leaves_the_tables_unchanged(spark, data_root, tmp_path):
+    from tessera.streaming.tables import BucketTable
+    table = BucketTable(spark, str(tmp_path / "t"), "day string, n long", F.col("day"))
+    total = lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")).where("n != 0")
+    rows = lambda **days: spark.createDataFrame(list(days.items()), "day string, n long")
+    read = lambda batch=None: {r.day: r.n for r in table.read(batch).collect()}
+    table.merge(rows(a=1, b=2), 0, total)
+    for _ in range(2):
+        table.merge(rows(b=3, c=4), 1, total)
+        assert read() == {"a": 1, "b": 5, "c": 4} and read(0) == {"a": 1, "b": 2}
+    assert table.merge(rows(b=-5), 2, total) == {"b"} and read() == {"a": 1, "c": 4}
+    assert table.versions(2) == {"a": 0, "c": 1}
+
+
+def test_window_and_snapshot_tables_are_stored(spark, data_root, tmp_path):
+    data_dir, out = f"{data_root}/sf0.01", str(tmp_path / "out")
+    got = T.traffic_minute_snapshot(spark, data_dir, out)
+    stored = spark.read.parquet(f"{out}/snapshot/rows/batch_id=0").drop("bucket")
+    assert got.exceptAll(stored).isEmpty() and stored.exceptAll(got).isEmpty()
+    assert spark.read.parquet(f"{out}/windows/rows").count() > stored.count()
+
+
+@pytest.fixture()
+def subscription(spark, tmp_path):
+    from tessera.streaming.subscriptions import Subscription
+    schema = "topic string, partition int, offset long, key string, value string, record_ts timestamp"
+
+    def open_log(last):
+        # a made-up log: one record a minute, every third delivered twice
+        rows = [(t, p, o, None, f"{t}{p}{o}") for t in ("road-a", "road-b", "my-road-a") for p in (0, 1) for o in range(5, last) for _ in range(1 + (o % 3 == 0))]
+        log = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string")
+        log = log.withColumn("record_ts", F.timestamp_seconds(F.col("offset") * 60))
+        return Subscription(log.select("topic", "partition", "offset", "key", "value", "record_ts"), str(tmp_path / "sub"), "road-.*|b")
+
+    return open_log
+
+
+def test_subscription_seeks_polls_and_resumes(spark, subscription):
+    offsets = lambda rows: sorted((r.topic, r.partition, r.offset) for r in rows.collect())
+    want = lambda **parts: sorted((f"road-{k[0]}", int(k[1]), o) for k, r in parts.items() for o in r)
+    first = subscription(20)
+    first.start_at(F.timestamp_seconds(F.lit(18 * 60)))
+    first.seek(spark.createDataFrame([("road-a", 1, 10), ("my-road-a", 1, 5), ("none", 0, 1)], "topic string, partition int, next_offset long"))
+    assert offsets(first.poll()) == want(a0=range(18, 20), a1=range(10, 20), b0=range(18, 20), b1=range(18, 20))
+    assert first.poll().isEmpty()
+    again = subscription(23)  # opened anew, on a log that has grown
+    assert offsets(again.poll()) == want(a0=range(20, 23), a1=range(20, 23), b0=range(20, 23), b1=range(20, 23))
+    assert again.starting_offsets() == '{"road-a": {"0": 23, "1": 23}, "road-b": {"0": 23, "1": 23}}'
+
+
+def test_poll_that_failed_before_its_commit_is_repeated(spark, subscription, monkeypatch):
+    place = subscription(9)
+    monkeypatch.setattr(place, "commit", lambda positions: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        place.poll()
+    monkeypatch.undo()
+    assert place.poll().count() == 16 and spark.read.parquet(f"{place.path}/delivered").count() == 16
