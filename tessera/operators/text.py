@@ -42,7 +42,7 @@ def tokenize_documents(df: DataFrame, id_col: str, text: str) -> DataFrame:
 VECTOR_LAYOUT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
-def _active_entries(vec: Column, value_name: str) -> Column:
+def active_entries(vec: Column, value_name: str) -> Column:
     """Array of (bucket, value) structs for the stored slots of a sparse
     vector, read from its storage layout (no dense expansion)."""
     layout = F.from_json(F.to_json(F.struct(vec.alias("v"))), VECTOR_LAYOUT)["v"]
@@ -59,7 +59,7 @@ def hashed_term_frequency(tokens: DataFrame, id_col: str, words_col: str = "word
                           num_features: int = NUM_BUCKETS) -> DataFrame:
     """(id, bucket, count) for every bucket holding at least one token."""
     tf = hashed_term_vectors(tokens, words_col, num_features)
-    entries = tf.select(id_col, F.explode(_active_entries(F.col("tf"), "count")).alias("e"))
+    entries = tf.select(id_col, F.explode(active_entries(F.col("tf"), "count")).alias("e"))
     return entries.select(id_col, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.count").alias("count")) \
         .where(F.col("count") != 0)
 
@@ -110,7 +110,7 @@ def word_buckets(words_df: DataFrame, word: str = "word", num_features: int = NU
     one = HashingTF(numFeatures=num_features, inputCol="_one", outputCol="_v").transform(
         words_df.withColumn("_one", F.array(F.col(word)))
     )
-    bucket = F.get(_active_entries(F.col("_v"), "n"), 0)["bucket"].cast("int")
+    bucket = F.get(active_entries(F.col("_v"), "n"), 0)["bucket"].cast("int")
     return one.withColumn("bucket", bucket).drop("_one", "_v")
 
 

@@ -3,11 +3,13 @@ frequent texts, tokens, hashed term frequencies, TF-IDF and clustering."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import text as T
 from tessera.operators.relational import keep_most_frequent
+from tessera.operators.similar import BLOCK, ORDERS, most_similar
+from tessera.operators.topn import top_n_per_group
 from tessera.session import new_run_dir, read_table
 from tessera.sources import files
 
@@ -74,6 +76,26 @@ def cluster_keywords(spark: SparkSession, data_dir: str, cluster: int = 2, n: in
     return T.cluster_keywords(tokens, clusters, weights, "post_id", cluster, n)
 
 
+def post_recommendations(spark: SparkSession, data_dir: str, top: int = 5, orders: int = ORDERS, block: int = BLOCK) -> DataFrame:
+    """For every post the five other posts most like it in wording.
+
+    Texts are compared, not posts: a text that many posts repeat is one row of
+    the search, and its first posts stand for it in the result.
+    """
+    posts = _posts(spark, data_dir)
+    first = top_n_per_group(posts, ["text"], [F.asc("post_id")], top).groupBy("text").agg(F.array_sort(F.collect_list("post_id")).alias("posts"))
+    texts = first.select(F.get("posts", 0).alias("id"), "text", "posts")
+    if texts.isEmpty():
+        return posts.select("post_id", F.col("post_id").alias("similar_id"), F.lit(0).alias("place"), F.lit(0.0).alias("similarity"))
+    vectors = T.tf_idf_vectors(post_tokens(spark, data_dir)).select(F.col("post_id").alias("id"), T.active_entries(F.col("features"), "weight").alias("entries"))
+    vectors = files.materialize(vectors.join(texts.select("id"), "id", "left_semi"), new_run_dir(spark, "post_vectors"))
+    similar = most_similar(vectors, T.NUM_BUCKETS, top, orders, block)
+    named = similar.join(texts.select(F.col("id").alias("other"), "posts"), "other").select("id", "similarity", F.explode("posts").alias("similar_id"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id"))
+    best = named.withColumn("place", place).where(F.col("place") <= top)
+    return posts.join(texts.select("id", "text"), "text").join(best, "id").select("post_id", "similar_id", "place", "similarity")
+
+
 WORD_COUNT_SQL = r"""
 WITH toks AS (SELECT unnest(regexp_split_to_array(text, '[ \n]')) AS word FROM posts WHERE text IS NOT NULL)
 SELECT word, count(*) AS count FROM toks WHERE word <> '' GROUP BY word

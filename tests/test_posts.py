@@ -156,3 +156,50 @@ def test_cluster_keywords_against_brute_force(spark, data_root):
     got = [(r.word, r.weight) for r in P.cluster_keywords(spark, data_dir).collect()]
     assert [w for w, _ in got] == [w for w, _ in want]
     assert all(abs(a - b) < 1e-9 for (_, a), (_, b) in zip(got, want))
+
+
+def check_recommendations(spark, data_dir, **search):
+    """Every row is right, and the choice is nearly as good as that of a search over all pairs; returns how good."""
+    import numpy as np
+    weights = {}
+    for r in P.tf_idf_weights(spark, data_dir).collect():
+        weights.setdefault(r.post_id, np.zeros(1000))[r.bucket] = r.weight
+    weights = {i: v / np.linalg.norm(v) for i, v in weights.items() if v.any()}
+    text = {r.post_id: r.text for r in spark.read.parquet(f"{data_dir}/posts.parquet").collect()}
+    ids = sorted(weights)
+    table = np.array([weights[i] for i in ids])
+    scores = table @ table.T
+    texts = np.array([hash(text[i]) for i in ids])
+    scores[texts[:, None] == texts] = 0
+    best = np.sort(scores, 1)[:, -5:].sum()
+
+    rows = P.post_recommendations(spark, data_dir, **search).collect()
+    at = {i: k for k, i in enumerate(ids)}
+    places = {}
+    for r in rows:
+        assert text[r.post_id] != text[r.similar_id] and r.similarity > 0
+        assert abs(r.similarity - table[at[r.post_id]] @ table[at[r.similar_id]]) < 1e-9
+        places.setdefault(r.post_id, []).append((r.place, -r.similarity, r.similar_id))
+    for found in places.values():
+        found.sort()
+        assert [p for p, *_ in found] == list(range(1, len(found) + 1)) and len(found) <= 5
+        assert [f[1:] for f in found] == sorted({f[1:] for f in found})
+    return sum(r.similarity for r in rows) / best
+
+
+def test_recommendations(spark, data_dir):
+    assert check_recommendations(spark, data_dir) > 0.999  # few posts: all are neighbours
+
+
+def test_recommendations_among_few_neighbours(spark, data_root):
+    # a post meets a tenth of the others in each order
+    assert check_recommendations(spark, f"{data_root}/sf0.1", block=40) > 0.8
+
+
+def test_hot_texts_spread_over_blocks(spark):
+    from tessera.operators.similar import most_similar
+    # made-up vectors, most of them equal
+    rows = [(i, [(1, 1.0)] if i % 3 else [(1, 1.0), (2 + i % 7, 0.5)]) for i in range(300)] + [(1000, [(3, 0.0)]), (1001, [])]
+    df = spark.createDataFrame(rows, "id long, entries array<struct<bucket: int, weight: double>>")
+    got = most_similar(df, 16, block=8).collect()
+    assert len(got) == 5 * 300 and all(abs(r.similarity - 1) < 1e-9 for r in got if r.id % 3)
