@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import documents, stored
+from tessera.operators.topn import top_n_per_group
 from tessera.operators.udfs import ship_code_by_value
 
 #: Kinds of spans in their order; the first four have fixed patterns.
@@ -33,9 +34,11 @@ ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}")
 OPENING = re.compile(r"(?:[A-Za-z_]+[=:])?[\"'(\[]*")
 CLOSING = "\"')],;:.!?#*$%&|"
 
+#: Shorter values that are named as secrets may return by chance.
+REPEATED = 8
 FEATURES = 1024
-#: Documents that the field is fitted on, and tokens of each.
-SAMPLE, TOKENS = 4000, 64
+#: Tokens of each label that the weights of features are fitted on.
+SAMPLE = 10_000
 ROUNDS = 12
 #: A span is added when the field is this sure.
 SURE = 0.9
@@ -80,8 +83,8 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
 def token_nodes(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
     """The tokens to label: place of the value, what it is equal to, features, likely label, and whether it follows the last one.
 
-    Labels for learning are the kinds of the patterns and of named secrets;
-    0 is plain text.
+    Labels for learning are the kinds of the patterns, of named secrets and of
+    what repeats them in the text; 0 is plain text.
     """
     nodes, at, last = [], 0, -2
     for match in TOKEN.finditer(text):
@@ -103,7 +106,8 @@ def token_nodes(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
         key = zlib.crc32(re.sub(r"[\W_]", "", form).lower().encode())
         nodes.append((start, end, key, sorted({zlib.crc32(f.encode()) % FEATURES for f in features}), label, match.start() - last <= 1))
         last = match.end()
-    return nodes
+    named = {n[2] for n in nodes if n[4] == 5 and n[1] - n[0] >= REPEATED}
+    return [(*n[:4], 5, n[5]) if not n[4] and n[2] in named else n for n in nodes]
 
 
 NODE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("key", pa.int64()), ("features", pa.list_(pa.int32())), ("label", pa.int32()), ("follows", pa.bool_())])
@@ -152,29 +156,60 @@ def label_scores(features: np.ndarray, owner: np.ndarray, weights: np.ndarray) -
     return np.add.reduceat(weights[features], np.flatnonzero(np.diff(owner, prepend=-1)), axis=0)
 
 
-def fit(texts: list[list[dict]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weights of the features, of neighbouring labels and of the labels of equal tokens."""
+def label_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of labels stands side by side (0), and on equal tokens (1), in all texts of a task."""
     size = len(KINDS) + 1
-    features, owner = design(texts)
-    y = np.array([n["label"] for t in texts for n in t], np.int64)
-    weights = np.zeros((FEATURES, size))
+    seen = np.zeros((2, size, size), np.int64)
+    for batch in batches:
+        texts = batch.column("nodes").to_pylist()
+        label = np.array([n["label"] for t in texts for n in t], np.int64)
+        for kind, pairs in enumerate(edges(texts)):
+            np.add.at(seen[kind], (label[pairs[:, 0]], label[pairs[:, 1]]), 1)
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*np.nonzero(seen), seen[seen > 0])], names=["kind", "a", "b", "n"])
+
+
+def fit_weights(features: np.ndarray, owner: np.ndarray, y: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Weights of the features for each label; tokens count by their ``share``."""
+    weights = np.zeros((FEATURES, len(KINDS) + 1))
     speed = np.zeros_like(weights)
-    target = np.eye(size)[y]
+    target = np.eye(weights.shape[1])[y]
     for _ in range(300 if len(y) else 0):
         scores = label_scores(features, owner, weights)
         chance = np.exp(scores - scores.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
-        miss = (chance - target)[owner]
-        slope = np.stack([np.bincount(features, miss[:, label], FEATURES) for label in range(size)], 1)
-        speed = 0.9 * speed - 0.5 * (slope / len(y) + 1e-4 * weights)
+        miss = ((chance - target) * share[:, None])[owner]
+        slope = np.stack([np.bincount(features, miss[:, label], FEATURES) for label in range(weights.shape[1])], 1)
+        speed = 0.9 * speed - 0.5 * (slope + 1e-4 * weights)
         weights += speed
+    return weights
+
 
-    chain, skip = edges(texts)
-    together = np.full((size, size), 0.5)
-    np.add.at(together, (y[chain[:, 0]], y[chain[:, 1]]), 1)
+def fit_field(found: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of the features, of neighbouring labels and of the labels of equal tokens.
+
+    Pairs of labels are counted over all texts.  The features are fitted on at
+    most ``SAMPLE`` tokens of each label, drawn from all texts by a hash, each
+    standing for as many as its label has.
+    """
+    size = len(KINDS) + 1
+    texts = found.where(F.size("nodes") > 0).select("nodes")
+    pairs = np.zeros((2, size, size))
+    for r in texts.mapInArrow(label_pairs, "kind long, a long, b long, n long").groupBy("kind", "a", "b").agg(F.sum("n").alias("n")).collect():
+        pairs[r.kind, r.a, r.b] = r.n
+    tokens = texts.select(F.explode("nodes").alias("node")).select("node.features", "node.label", F.xxhash64("node").alias("draw"))
+    sizes = {r[0]: r[1] for r in tokens.groupBy("label").count().collect()}
+    sample = top_n_per_group(tokens, ["label"], ["draw"], SAMPLE).toArrow().combine_chunks()
+    y = sample["label"].to_numpy()
+    lists = sample["features"].combine_chunks()
+    count = np.asarray(lists.value_lengths(), np.int64) if len(y) else np.zeros(0, np.int64)
+    drawn = np.bincount(y, minlength=size)
+    share = np.array([sizes.get(k, 0) / max(drawn[k], 1) for k in range(size)])[y] / max(sum(sizes.values()), 1)
+    weights = fit_weights(np.asarray(lists.flatten(), np.int64) if len(y) else y, np.repeat(np.arange(len(y)), count), y, share)
+
+    together = pairs[0] + 0.5
     apart = together.sum(1, keepdims=True) * together.sum(0, keepdims=True) / together.sum()
-    agree = (y[skip[:, 0]] == y[skip[:, 1]]).sum()
-    same = np.log((agree + 4) / (len(skip) - agree + 1))
+    agree = np.trace(pairs[1])
+    same = np.log((agree + 4) / (pairs[1].sum() - agree + 1))
     return weights, np.log(together / apart).clip(-2, 2), np.clip(same, 0, 3) * np.eye(size)
 
 
@@ -231,7 +266,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     labels every token with a digit or an at sign: neighbours influence each
     other, and so do equal tokens anywhere in a text, so that a password that
     is named once is found wherever it returns.  It learns from the patterns
-    and from named secrets in at most ``SAMPLE`` documents, and only adds spans
+    and from named secrets in all texts (``fit_field``), and only adds spans
     where no pattern matched.
 
     Returns per document the number of spans of each pattern, a digest of
@@ -244,9 +279,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"n_{k} long" for k in KINDS[:4])
     node = "struct<start: long, end: long, key: long, features: array<int>, label: int, follows: boolean>"
     found = stored(rows.mapInArrow(find_patterns, f"{kind}, base string, nodes array<{node}>"), "pattern-spans")
-    sample = found.where(F.size("nodes") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    texts = sample.select(F.slice("nodes", 1, TOKENS).alias("nodes")).toArrow().column("nodes").to_pylist()
-    field = docs.sparkSession.sparkContext.broadcast(fit(texts))
+    field = docs.sparkSession.sparkContext.broadcast(fit_field(found))
     return found.mapInArrow(label_tokens(field), f"{kind}, base_sha256 string, spans string")
 
 

@@ -13,7 +13,7 @@ from tessera.llm import text_arrays as ta
 from tessera.llm.tables import documents, stored
 from tessera.operators.udfs import ship_code_by_value
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_echoes")
 #: Bytes of # * $ % & | < >
 SYMBOLS = tuple(b"#*$%&|<>")
 #: Bytes of ! and ?
@@ -28,7 +28,7 @@ MEASURES = {
     "mark_rate": ("n_marks", "n_words", 0.02),
     "upper_share": ("n_upper", "word_chars", 0.02),
     "dup_line_share": ("n_dup_lines", "n_lines", 0.05),
-    "repeat_share": ("n_repeat_words", "n_words", 0.04),
+    "echo_share": ("n_echoes", "n_words", 0.02),
 }
 
 
@@ -58,7 +58,9 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     lines = np.bincount(line_owner, minlength=texts)
     _, at = np.unique(digest(line_starts[worded], line_ends[worded]) ^ seed[line_owner], return_index=True)
 
-    windows = ta.window_hashes(digest(starts, ends), REPEAT_WIDTH)
+    words = digest(starts, ends)
+    echoes = owner[1:][(words[1:] == words[:-1]) & (owner[1:] == owner[:-1])]  # words equal to the one before
+    windows = ta.window_hashes(words, REPEAT_WIDTH)
     whole = owner[:len(windows)] == owner[REPEAT_WIDTH - 1:]
     keys = np.where(whole, windows ^ seed[owner[:len(windows)]], np.uint64(0))
     order = np.argsort(keys)
@@ -82,6 +84,7 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         "n_lines": lines,
         "n_upper": ta.per_text(upper, offsets),
         "n_marks": ta.per_text(np.isin(data, MARKS), offsets),
+        "n_echoes": np.bincount(echoes, minlength=texts),
     }
 
 
@@ -99,7 +102,7 @@ def quality_verdicts(docs: DataFrame, reach: float = 8.0, min_words: int = 20, m
     are ignored, repeated rows are judged alike, an empty table gives no rows.
     """
     ship_code_by_value()
-    rows = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
+    rows = docs.select("doc_id", "text", "lang", "source")
     schema = f"{rows.select('doc_id', 'lang', 'source')._jdf.schema().toDDL()}, " + ", ".join(f"{c} long" for c in COUNTS)
     counts = stored(rows.mapInArrow(text_counts, schema), "text-counts")
     for name, (part, whole, _) in MEASURES.items():
@@ -112,7 +115,9 @@ def quality_verdicts(docs: DataFrame, reach: float = 8.0, min_words: int = 20, m
     for name, (_, _, least) in MEASURES.items():
         middle, upper = F.col(f"{name}_q")[0], F.col(f"{name}_q")[1]
         usual &= F.col(name) <= middle + reach * F.greatest(upper - middle, F.lit(least))
-    return counts.join(limits, ["lang", "source"], "left").select(
+    limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    own = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    return counts.join(limits, own, "left").select(
         "doc_id", *COUNTS[:5], failed.alias("base_failed"), (~failed & F.coalesce(usual, F.lit(True))).alias("kept"),
         "lang", "source", *MEASURES,
     )

@@ -283,7 +283,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
     ``labels`` has doc_id and toxic (0 or 1).  At most ``TEXTS`` labelled texts
     of each class, of any length and none of them held out, are learned from, except words
-    of over ``CHARS`` characters; nothing but the text enters a score.  Null and
+    of over ``CHARS`` characters, beside ``WORDS`` single words of clean
+    texts; nothing but the text enters a score.  Null and
     empty texts get the lowest score.
     Without labels of both classes every score is close to 0.  Repeated rows
     score alike, other columns are ignored, an empty table gives no rows.

@@ -118,10 +118,13 @@ def test_shards(docs, rows):
 def test_quality_follows_the_group(spark):
     plain = [(i, prose(i, 80), "en", "s") for i in range(40)]
     noisy = [(100 + i, prose(i, 80).replace(" ", "$$ "), "en", "code") for i in range(40)]  # signs are usual in this source
-    odd = [(200, prose(7, 80).replace(" ", "$$ "), "en", "s"), (201, None, None, None), (202, "word " * 90, "en", "s")]
+    odd = [(200, prose(7, 80).replace(" ", "$$ "), "en", "s"), (201, None, None, None), (202, "word " * 90, "en", "s"),
+           (203, " ".join(w + " " + w for w in prose(8, 60).split()), "en", "s"), (204, prose(9, 80), None, "s"), (205, prose(9, 80) + " $$" * 40, "", "s")]
     df = spark.createDataFrame(plain + noisy + odd, "doc_id long, text string, lang string, source string")
     got = {r.doc_id: r for r in quality.quality_verdicts(df).collect()}
     assert all(got[r[0]].kept for r in plain + noisy)
+    # doubled words aren't usual here; a missing language isn't the empty one, so both texts are alone in their groups
+    assert not got[203].kept and not got[203].base_failed and got[204].kept and got[205].kept
     assert not got[200].kept and not got[200].base_failed and got[201].base_failed
     assert (got[202].n_words, got[202].n_repeat_words, got[202].base_failed) == (90, 90, True)
 
@@ -141,6 +144,14 @@ def test_equal_tokens_share_their_label():
     assert len(personal_data.edges([nodes_as_rows(nodes)])[1]) == 1
 
 
+def test_late_tokens_teach_the_field(spark):
+    # made-up secrets, named once behind a hundred numbers and bare at the end
+    keys = [f"{zlib.crc32(b'%d' % i):08x}{zlib.crc32(b'x%d' % i):08x}" for i in range(60)]
+    texts = [(i, " ".join(str(7 * k + i) for k in range(100)) + f" api_key={key} and then some words {key}") for i, key in enumerate(keys)]
+    got = personal_data.personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sum(r.spans.count("secret") == 2 for r in got) > 50
+
+
 def nodes_as_rows(nodes):
     return [dict(zip(personal_data.NODE.names, n)) for n in nodes]
 
