@@ -119,7 +119,7 @@ def test_quality_follows_the_group(spark):
     plain = [(i, prose(i, 80), "en", "s") for i in range(40)]
     noisy = [(100 + i, prose(i, 80).replace(" ", "$$ "), "en", "code") for i in range(40)]  # signs are usual in this source
     odd = [(200, prose(7, 80).replace(" ", "$$ "), "en", "s"), (201, None, None, None), (202, "word " * 90, "en", "s"),
-           (203, " ".join(w + " " + w for w in prose(8, 60).split()), "en", "s"), (204, prose(9, 80), None, "s"), (205, prose(9, 80) + " $$" * 40, "", "s")]
+           (203, " ".join(w + " " + w for w in prose(8, 60).split()), "en", "s"), (204, prose(9, 80), None, "s"), (205, prose(9, 80).replace(" ", "$$ "), "", "s")]
     df = spark.createDataFrame(plain + noisy + odd, "doc_id long, text string, lang string, source string")
     got = {r.doc_id: r for r in quality.quality_verdicts(df).collect()}
     assert all(got[r[0]].kept for r in plain + noisy)
