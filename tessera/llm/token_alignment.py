@@ -31,7 +31,7 @@ IRREGULAR = f" {WHITE}|{WHITE} |^ | $"
 #: tables of letters differ in the last planes.
 ODD = f"^{WHITE}|{WHITE}$|[\\x{{30000}}-\\x{{10FFFF}}]"
 #: Characters that are aligned at a time.
-SLICE = 1 << 22
+SLICE = 1 << 23
 #: So many of the commonest token pairs are sent to every task; the rest is joined.
 FREQUENT = 1 << 19
 
