@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import cell_snapshots as S
 from tessera.operators import cells as C
 from tessera.operators.text import word_count
 from tessera.session import new_run_dir, read_table
@@ -23,14 +24,18 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold the log into live cells and store them as a new snapshot."""
+    """Fold the log into live cells and store them as a new snapshot in key order.
+
+    The jobs below read the log, or the snapshot where they are given one.
+    """
     out = out_dir or new_run_dir(spark, "current_cells")
-    return files.materialize(current(spark, data_dir), f"{out}/snapshot")
+    return S.write_snapshot(current(spark, data_dir), f"{out}/snapshot")
 
 
-def cells_get_rows(spark: SparkSession, data_dir: str, keys: list[str] | None = None) -> DataFrame:
+def cells_get_rows(spark: SparkSession, data_dir: str, keys: list[str] | None = None, snapshot: str | None = None) -> DataFrame:
     """All current cells of the given row keys."""
-    return C.cells_get(current(spark, data_dir), keys or GET_KEYS)
+    keys = keys or GET_KEYS
+    return S.snapshot_rows(spark, snapshot, keys) if snapshot else C.cells_get(current(spark, data_dir), keys)
 
 
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +48,16 @@ def cells_prefix_where(spark: SparkSession, data_dir: str, prefix: str = "000000
     return C.cells_prefix_where(current(spark, data_dir), prefix, "order", "order_type", "1", keep_missing=True)
 
 
-def cells_prefix_scan(spark: SparkSession, data_dir: str, prefix: str = "00000000") -> DataFrame:
+def cells_prefix_scan(spark: SparkSession, data_dir: str, prefix: str = "00000000", snapshot: str | None = None) -> DataFrame:
     """Name and age cells of rows under a key prefix."""
-    return C.cells_prefix_scan(current(spark, data_dir), prefix, "cf", ["name", "age"])
+    cells = S.snapshot_prefix(spark, snapshot, prefix) if snapshot else current(spark, data_dir)
+    return C.cells_prefix_scan(cells, prefix, "cf", ["name", "age"])
 
 
-def cells_range_scan(spark: SparkSession, data_dir: str, start: str = "0000000010", stop: str = "0000000040") -> DataFrame:
+def cells_range_scan(spark: SparkSession, data_dir: str, start: str = "0000000010", stop: str = "0000000040",
+                     snapshot: str | None = None) -> DataFrame:
     """Current cells with start <= row_key < stop."""
-    return C.cells_range_scan(current(spark, data_dir), start, stop)
+    return S.snapshot_range(spark, snapshot, start, stop) if snapshot else C.cells_range_scan(current(spark, data_dir), start, stop)
 
 
 def cells_delete_prefix(spark: SparkSession, data_dir: str, prefix: str = "00000001") -> DataFrame:

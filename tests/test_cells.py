@@ -1,5 +1,6 @@
 import pytest
 
+from tessera.operators import cell_snapshots as S
 from tessera.operators import cells as C
 from tessera.plans import catalog as K
 from tessera.plans import cells as P
@@ -77,3 +78,38 @@ def test_word_counts_keep_words_of_earlier_runs(spark, tmp_path, out_dir):
         spark.createDataFrame([("1", text)], "post_id string, text string").write.parquet(str(tmp_path / folder / "posts.parquet"))
         cells = cell_word_count(spark, str(tmp_path / folder), out_dir)
     assert {r.row_key: r.value for r in cells.collect()} == {"fern": "2", "moss": "2", "reed": "1"}
+
+
+def test_snapshot_scans_match_sql(spark, data_dir, out_dir):
+    S.write_snapshot(P.current(spark, data_dir), out_dir, parts=7)
+    for name in ("cells_range_scan", "cells_prefix_scan", "cells_get_rows"):
+        assert_same(JOBS[name](spark, data_dir, snapshot=out_dir), duck(data_dir), P.CELLS_SQL[name])
+
+
+def test_snapshot_scans_open_only_their_files(spark, out_dir):
+    # made-up cells: a row of many cells among short ones, and keys beyond ASCII
+    rows = [(f"{k:04d}", "cf", "a", 1, "x") for k in range(400)] + [("0200", "cf", f"q{i:03d}", 1, "x") for i in range(300)]
+    rows += [("\uffee", "cf", "a", 1, "x"), ("\U0001f33f", "cf", "a", 1, "x")]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version long, value string")
+    S.write_snapshot(cells, out_dir, parts=10)
+    files = len(S._cells(spark, out_dir).inputFiles())
+
+    def opened(df):  # files that the scan listed for reading, once it ran
+        scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        return scan.metrics().apply("numFiles").value()
+
+    assert files == 10
+    for found, want, most in (
+            (S.snapshot_range(spark, out_dir, "0010", "0020"), {r for r in rows if "0010" <= r[0] < "0020"}, 1),
+            (S.snapshot_prefix(spark, out_dir, "02"), {r for r in rows if r[0].startswith("02")}, 7),
+            (S.snapshot_rows(spark, out_dir, ["0200"]), {r for r in rows if r[0] == "0200"}, 6),
+            (S.snapshot_rows(spark, out_dir, ["\U0001f33f", "\uffee"]), {r for r in rows if r[0] > "a"}, 2)):
+        assert {tuple(r) for r in found.collect()} == want and found.count() == len(want)
+        assert 0 < opened(found) <= most
+    assert S.snapshot_range(spark, out_dir, "5", "6").count() == S.snapshot_rows(spark, out_dir, []).count() == 0
+
+
+def test_snapshot_of_no_cells(spark, out_dir):
+    none = spark.createDataFrame([], "row_key string, family string, qualifier string, version long, value string")
+    assert S.write_snapshot(none, out_dir).count() == 0
+    assert S.snapshot_prefix(spark, out_dir, "0").count() == 0
