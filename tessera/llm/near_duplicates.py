@@ -8,7 +8,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text_arrays as ta
@@ -125,11 +125,22 @@ def similar_pairs(grams: list[np.ndarray], values: np.ndarray, pairs: np.ndarray
     return pairs[both >= threshold * (sizes[places].sum(1) - both) - 1e-6]
 
 
+def first_shared_band(values: np.ndarray, left: np.ndarray, right: np.ndarray, band: int) -> np.ndarray:
+    """Of the given pairs of rows, those that agree on this band and on none before it."""
+    bands = values.reshape(len(values), BANDS, BAND)
+    fits = (bands[left, band] == bands[right, band]).all(1)
+    left, right = left[fits], right[fits]
+    fits[fits] = ~(bands[left, :band] == bands[right, :band]).all(2).any(1)
+    return fits
+
+
 def compare_blocks(threshold: float, tolerance: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compare the texts of each pair of blocks, which arrive one after another.
 
-    Returns for each text its number of links, and the smallest text that it
-    is linked to, directly or through others of the two blocks.
+    Where the blocks are of one band, a pair has its turn in the first band
+    that it shares, so it counts once.  Returns for each text its number of
+    links, and the smallest text that it is linked to, directly or through
+    others of the two blocks.
     """
     needed = least_matches(threshold, tolerance)
 
@@ -143,6 +154,9 @@ def compare_blocks(threshold: float, tolerance: float) -> Callable[[Iterator[pa.
         if rows[0]["low"] != rows[0]["high"]:
             across = block[left] != block[right]  # pairs inside a block have a turn of their own
             left, right = left[across], right[across]
+        if rows[0]["pos"] >= 0:
+            first = first_shared_band(values, left, right, rows[0]["pos"])
+            left, right = left[first], right[first]
         pairs = similar_pairs([np.frombuffer(r["grams"], np.uint64) for r in rows], values, np.stack([left, right], 1), threshold, needed)
         links = np.bincount(pairs.ravel(), minlength=len(rows))
         root = np.arange(len(rows))
@@ -160,7 +174,7 @@ def compare_blocks(threshold: float, tolerance: float) -> Callable[[Iterator[pa.
         key, rows = None, []
         for batch in batches:
             for row in batch.to_pylist():
-                now = row["root"], row["low"], row["high"]
+                now = row["unit"], row["low"], row["high"]
                 if now != key and rows:
                     yield compare(rows)
                     rows = []
@@ -172,6 +186,29 @@ def compare_blocks(threshold: float, tolerance: float) -> Callable[[Iterator[pa.
     return run
 
 
+def comparison_units(keys: DataFrame, met: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The sets of texts to compare pair by pair: ``node, unit, pos, blocks``.
+
+    A connected group of candidates is one set (``pos`` is -1) if it fits a
+    block, or if most of its texts share bands anyway.  Otherwise, as in a
+    long chain, each of its bands is a set.  The form that sends fewer texts
+    to blocks is taken, so the work grows with the texts and with the pairs
+    that share a band, not with the square of a group.
+    """
+    def blocks(texts: str) -> Column:
+        return F.ceil(F.col(texts) / BLOCK).cast("int")
+
+    size = candidates.groupBy("root").agg(F.count("*").alias("texts"))
+    by_band = met.join(candidates.withColumnRenamed("node", "b"), "b")
+    split = by_band.groupBy("root").agg(F.sum(F.col("n") * blocks("n")).alias("split"))
+    apart = (F.col("texts") > BLOCK) & (F.col("split") < F.col("texts") * blocks("texts"))
+    groups = stored(size.join(split, "root").select("root", "texts", apart.alias("apart")), "candidate-groups")
+
+    whole = candidates.join(groups.where("NOT apart"), "root").select("node", F.col("root").alias("unit"), F.lit(-1).alias("pos"), blocks("texts").alias("blocks"))
+    bands = by_band.join(groups.where("apart"), "root").select("band", blocks("n").alias("blocks"))
+    return whole.unionByName(keys.join(bands, "band").select("node", F.col("band").alias("unit"), "pos", "blocks"))
+
+
 def linked_texts(docs: DataFrame, threshold: float, tolerance: float, id_col: str, text_col: str) -> DataFrame:
     """For each row its id, the hash of its text, its class and group (as nodes), and the links of its class.
 
@@ -187,20 +224,21 @@ def linked_texts(docs: DataFrame, threshold: float, tolerance: float, id_col: st
     classes = sketches.groupBy("node").agg(F.min(F.struct(place, "text_key")).alias("first"), F.first("bands").alias("bands"))
     classes = stored(classes.select("node", "first.place", "first.text_key", "bands"), "text-classes")
 
-    keys = classes.select("node", F.explode("bands").alias("band"))
-    met = keys.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    keys = classes.select("node", F.posexplode("bands").alias("pos", "band"))
+    met = keys.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n"), F.bit_xor("node").alias("texts"), F.first("pos").alias("pos")).where("n > 1")
+    # bands that bring the same texts together: the first stands for all
+    met = stored(met.groupBy("b", "n", "texts").agg(F.min(F.struct("pos", "band")).alias("first")).select("b", "n", "first.band"), "shared-bands")
     candidates = stored(connected_components(keys.join(met, "band").select(F.col("node").alias("a"), "b")), "candidates")
 
     members = candidates.join(classes.select("node", "place", "text_key"), "node").select("node", "place", "text_key")
     grams = texts.select(place, "text_key", "text").join(members, ["place", "text_key"]).dropDuplicates(["node"])
     grams = stored(grams.select("node", "text").mapInArrow(gram_rows, "node long, grams binary, signature binary"), "text-grams")
 
-    blocks = candidates.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = candidates.join(blocks, "root").select("node", "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    units = comparison_units(keys, met, candidates)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = placed.select("node", "root", "block", other).select(
-        "node", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    turns = grams.join(placed, "node").repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
+    placed = units.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).select("node", "unit", "pos", "block", other).select(
+        "node", "unit", "pos", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    turns = grams.join(placed, "node").repartition("unit", "low", "high").sortWithinPartitions("unit", "low", "high")
     found = stored(turns.mapInArrow(compare_blocks(threshold, tolerance), "node long, links long, root long"), "links")
 
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

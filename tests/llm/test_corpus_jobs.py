@@ -64,6 +64,44 @@ def test_near_duplicates(docs):
     assert got[10].n_links == 0 and got[None].class_id is None
 
 
+def grams_of(text):
+    words = text.split()
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+
+def brute_links(texts, threshold=0.8):
+    sets = [grams_of(t) for t in texts]
+    links = Counter()
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= threshold * len(a | b) and a != b:
+                links.update((i, j))
+    return links
+
+
+@pytest.mark.parametrize("n, step", [(600, 6), (120, 0)])
+def test_links_of_large_groups(spark, n, step, monkeypatch):
+    """A chain, where each text is like its neighbours only, and variants of one text, where all are alike."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    words, pick = prose(1, 4000).split(), random.Random(5)
+    texts = []
+    for i in range(n):
+        part = words[i * step:i * step + 120]
+        if not step:
+            part[pick.randrange(120)] = f"w{i}"
+        texts.append(" ".join(part))
+    seen = []
+    units = near_duplicates.comparison_units
+    monkeypatch.setattr(near_duplicates, "comparison_units", lambda *tables: seen.append(units(*tables)) or seen[-1])
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    want = brute_links(texts)
+    assert sum(want.values()) > 200 and {i: r.n_links for i, r in got.items()} == {i: want[i] for i in range(n)}
+    assert {r.group_id for r in got.values()} == {0}
+    assert (seen[0].where("pos >= 0").count() > 0) == (step > 0)
+    if step:  # far fewer than the 179,700 pairs of the group
+        assert seen[0].groupBy("unit").count().selectExpr("sum(count * (count - 1) / 2)").first()[0] < 30_000
+
+
 def test_repeated_passages(docs, rows):
     length = 400
     data = [text_of(r).encode() for r in rows]
