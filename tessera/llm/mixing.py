@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text_arrays as ta
@@ -21,6 +21,8 @@ TEMPER = 0.85
 #: Part of all tokens that the mix should have.
 BUDGET = 0.6
 ROUNDS, CLOSE = 30, 1e-6
+#: Sums over texts are kept in whole multiples of 1 / UNIT.
+UNIT = 1 << 24
 
 
 def word_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +56,11 @@ def directions(shares: np.ndarray, usual: np.ndarray) -> np.ndarray:
 
 
 def share_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, texts = np.zeros(SLOTS), 0
+    total, texts = np.zeros((1, SLOTS)), np.zeros(1)
     for batch in batches:
         total += share_table(batch).sum(0, dtype=float)
         texts += len(batch)
-    yield part([0], [texts], total[None])
+    yield sums(total, texts)
 
 
 def farthest(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -74,7 +76,7 @@ def farthest(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 if best is None or likeness[at] < best[0]:
                     best = likeness[at], points[at]
         if best:
-            yield part([0], [best[0]], best[1][None])
+            yield pa.RecordBatch.from_arrays([pa.array([best[0]], pa.float32()), pa.array([best[1].tobytes()], pa.binary())], names=["likeness", "point"])
 
     return run
 
@@ -89,41 +91,49 @@ def topic_sums(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             own = np.eye(len(centres), dtype=np.float32)[(points @ centres.T).argmax(1)]
             total += own.T @ points
             texts += own.sum(0)
-        yield part(range(len(centres)), texts, total)
+        yield sums(total, texts)
 
     return run
 
 
-def part(topic: Iterable[int], value: Iterable[float], vectors: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(topic, pa.int32()), pa.array(value, pa.float64()), pa.array([v.astype(float).tobytes() for v in vectors], pa.binary())], names=["topic", "value", "vector"])
+def sums(vectors: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+    """One row for each number; the texts of each vector come behind its slots.
+
+    Whole multiples of a small unit add up to the same total in any order.
+    """
+    numbers = np.rint(np.hstack([vectors, texts[:, None]]) * UNIT).astype(np.int64)
+    topic, slot = np.indices(numbers.shape, np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(topic.ravel()), pa.array(slot.ravel()), pa.array(numbers.ravel())], names=["topic", "slot", "total"])
 
 
 def fit_topics(shares: DataFrame, topics: int) -> tuple[np.ndarray, np.ndarray]:
     """Usual word shares, and the centres of a spherical k-means over all texts.
 
-    Each task returns sums of its texts, one row for each centre.
+    Tasks add up their texts and Spark adds up the tasks, so the driver gets
+    one number for each centre and slot, however many tasks there are.
     """
     spark = shares.sparkSession
 
-    def parts(step: Callable) -> list[tuple[int, float, np.ndarray]]:
-        rows = shares.select("shares").mapInArrow(step, "topic int, value double, vector binary").collect()
-        return [(r[0], r[1], np.frombuffer(r[2])) for r in sorted(rows, key=lambda r: (r[0], r[1], bytes(r[2])))]
+    def added(step: Callable, rows: int) -> np.ndarray:
+        parts = shares.select("shares").mapInArrow(step, "topic int, slot int, total long")
+        out = np.zeros((rows, SLOTS + 1))
+        for topic, slot, total in parts.groupBy("topic", "slot").agg(F.sum("total")).collect():
+            out[topic, slot] = total / UNIT
+        return out
 
     centres = np.zeros((topics, SLOTS), np.float32)
-    sums = parts(share_sums)
-    texts = sum(n for _, n, _ in sums)
+    *total, texts = added(share_sums, 1)[0]
     if not texts:
         return centres[0], centres
-    usual = (sum(v for _, _, v in sums) / texts).astype(np.float32)
+    usual = (np.array(total) / texts).astype(np.float32)
     for k in range(topics):  # far from those before
-        centres[k] = parts(farthest(spark.sparkContext.broadcast((usual, centres[:max(k, 1)].copy()))))[0][2]
+        model = spark.sparkContext.broadcast((usual, centres[:max(k, 1)].copy()))
+        points = shares.select("shares").mapInArrow(farthest(model), "likeness float, point binary")
+        centres[k] = np.frombuffer(points.agg(F.min(F.struct("likeness", "point"))).first()[0].point, np.float32)
     for _ in range(TURNS):
-        total = np.zeros(centres.shape)
-        for topic, _, vector in parts(topic_sums(spark.sparkContext.broadcast((usual, centres)))):
-            total[topic] += vector
+        total = added(topic_sums(spark.sparkContext.broadcast((usual, centres))), topics)[:, :SLOTS]
         length = np.linalg.norm(total, axis=1, keepdims=True)
-        new = np.where(length > 1e-9, total / np.maximum(length, 1e-9), centres).astype(np.float32)
+        new = np.where(length > 1e-6, total / np.maximum(length, 1e-6), centres).astype(np.float32)
         moved, centres = abs(new - centres).max(), new
         if moved < CLOSE:
             break
@@ -149,60 +159,116 @@ def tempered(cells: DataFrame, column: str, power: float) -> DataFrame:
     return totals.select(column, (F.col("t") / whole).alias(f"{column}_share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def attainable(tokens: dict, shares: dict, budget: float) -> dict:
+    """Tokens to draw of each value: in proportion to its share, but no more than it has."""
+    left, wanted, scale = budget * sum(tokens.values()), sum(shares.values()), {}
+    for value in sorted(tokens, key=lambda v: tokens[v] / shares[v]):  # those that run out first come first
+        scale[value] = min(float(tokens[value]), left * shares[value] / wanted)
+        left, wanted = left - scale[value], wanted - shares[value]
+    return scale
+
+
+def rake(sources: DataFrame, langs: dict, topics: dict, factors: tuple[dict, dict], limit: bool = False) -> DataFrame:
     """Weights for the cells of (source, lang, topic), so that all marginals are met.
 
     Iterative proportional fitting: the cells are scaled to the target of each
-    source, language and topic in turn until nothing moves.  Sources may be
-    many, so each is a row with its cells, one for each language and topic at
+    source, language and topic in turn until nothing moves.  With ``limit`` no
+    weight exceeds 1, and the other cells of the same source, language and
+    topic make up for what is cut off.  Sources may be
+    many, so each is a row with its target and its cells, one for each language and topic at
     most, and its factor is computed there; only sums over (lang, topic), a
-    small table, come to the driver.
+    small table, come to the driver.  ``factors`` of languages and topics are
+    where the scaling starts, and are left where it ends.
     """
-    sources = cells.groupBy("source").agg(F.collect_list(F.struct("lang", "topic", "tokens")).alias("cells"))
-    sources = stored(sources.join(targets["source"], "source"), "mix-cells")
-    langs = {r[0]: r[1] for r in targets["lang"].collect()}
-    topics = {r[0]: r[1] for r in targets["topic"].collect()}
-    by_lang, by_topic = dict.fromkeys(langs, 1.0), dict.fromkeys(topics, 1.0)
+    by_lang, by_topic = factors
+
+    def without_full(state: Column, cell: Column) -> Column:
+        """Take a cell out of what is left to scale if its weight would pass 1; the last one always stays."""
+        full = F.struct((state["need"] - cell["tokens"]).alias("need"), (state["have"] - cell["tokens"] * cell["factor"]).alias("have"), (state["left"] - 1).alias("left"))
+        return F.when((state["left"] > 1) & (state["need"] * cell["factor"] > state["have"]), full).otherwise(state)
 
     def scaled() -> DataFrame:
-        """One row per cell, with the factors of its source and of its language and topic."""
+        """One row per cell, with its weight; each source meets its target."""
         lang, topic = (F.create_map(*(F.lit(x) for pair in values.items() for x in pair)) for values in (by_lang, by_topic))
-        factor = F.transform("cells", lambda c: F.struct(c["lang"], c["topic"], c["tokens"], (lang[c["lang"]] * topic[c["topic"]]).alias("factor")))
-        now = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["tokens"] * c["factor"])
-        return sources.withColumn("cells", factor).select("source", (F.col("source_share") / now).alias("source_factor"), F.inline("cells"))
-
-    for _ in range(ROUNDS if langs else 0):
-        sums = scaled().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("source_factor")).alias("t")).collect()
+        factor = F.transform("cells", lambda c: F.struct((lang[c["lang"]] * topic[c["topic"]]).alias("factor"), c["lang"], c["topic"], c["tokens"]))
+        rows = sources.withColumn("cells", F.sort_array(factor, asc=False) if limit else factor)  # those that fill up first come first
+        have = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["tokens"] * c["factor"])
+        start = F.struct(F.col("source_share").alias("need"), have.alias("have"), F.size("cells").alias("left"))
+        own = F.aggregate("cells", start, without_full, lambda state: state["need"] / state["have"]) if limit else F.col("source_share") / have
+        rows = rows.withColumn("source_factor", own)
+        weight = F.col("source_factor") * F.col("factor")
+        return rows.select("source", "source_factor", F.inline("cells")).select(
+            "source", "lang", "topic", "tokens", (F.least(F.lit(1.0), weight) if limit else weight).alias("weight"))
+
+    for _ in range(ROUNDS):
+        drawn = {(r[0], r[1]): r[2] for r in scaled().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("weight"))).collect()}
         moved = 0.0
         for values, shares, at in ((by_lang, langs, 0), (by_topic, topics, 1)):
             total = dict.fromkeys(values, 0.0)
-            for row in sums:
-                total[row[at]] += row[2] * by_lang[row[0]] * by_topic[row[1]]
+            for cell, tokens in drawn.items():
+                total[cell[at]] += tokens
+            scale = {v: shares[v] / total[v] for v in values}
             for value in values:
-                scale = shares[value] / total[value]
-                values[value] *= scale
-                moved = max(moved, abs(scale - 1))
+                values[value] *= scale[value]
+                moved = max(moved, abs(scale[value] - 1))
+            drawn = {cell: tokens * scale[cell[at]] for cell, tokens in drawn.items()}
         if moved < CLOSE:
             break
-    if not langs:
-        return cells.withColumn("weight", F.lit(1.0))
-    return scaled().select("source", "lang", "topic", "tokens", (F.col("source_factor") * F.col("factor")).alias("weight"))
+    return scaled()
 
 
-def calibrated(cells: DataFrame, budget: float) -> DataFrame:
-    """Sampling probabilities in proportion to the weights, at most 1, that keep the budgeted part of the tokens."""
-    total, top = cells.agg(F.sum("tokens"), F.max("weight")).first()
+def calibrated(values: DataFrame, budget: float) -> DataFrame:
+    """Probabilities in proportion to the weights, at most 1, that keep the budgeted part of the tokens."""
+    total, top = values.agg(F.sum("tokens"), F.max("weight")).first()
     if not total:
-        return cells.withColumn("probability", F.lit(1.0))
+        return values.withColumn("probability", F.lit(1.0))
     low, high = 0.0, None
     scales = [budget / top * 2.0**k for k in range(0, 60, 2)]
-    for _ in range(4):  # narrow the scale down; each look is one pass over the cells
-        kept = cells.agg(*(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * s)) for s in scales)).first()
+    for _ in range(5):  # narrow the scale down; each look is one pass over the values
+        kept = values.agg(*(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * s)) for s in scales)).first()
         reached = [s for s, k in zip(scales, kept) if k >= budget * total]
         high = reached[0] if reached else scales[-1]
         low = max([low, *(s for s in scales if s < high)])
         scales = [low + (high - low) * k / 30 for k in range(1, 31)]
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * high))
+    return values.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * high))
+
+
+def sampling_chances(cells: DataFrame, budget: float, temper: float) -> DataFrame:
+    """Raked weights of all cells, and probabilities with which the sample meets the marginals.
+
+    Where some cell would have to be drawn more than once, the probabilities
+    are raked anew with 1 as their limit.
+    """
+    targets = {c: tempered(cells, c, temper) for c in ("source", "lang", "topic")}
+    langs, topics = ({r[0]: r[1] for r in targets[c].collect()} for c in ("lang", "topic"))
+    if not langs:
+        return cells.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0)})
+    factors = dict.fromkeys(langs, 1.0), dict.fromkeys(topics, 1.0)
+    sources = cells.groupBy("source").agg(F.collect_list(F.struct("lang", "topic", "tokens")).alias("cells"), F.sum("tokens").alias("tokens"))
+    sources = stored(sources.join(targets["source"], "source"), "mix-cells")
+    weights = stored(rake(sources, langs, topics, factors), "mix-weights")
+    total, top = weights.agg(F.sum("tokens"), F.max("weight")).first()
+    if top * total * budget <= 1:
+        return weights.withColumn("probability", F.col("weight") * F.lit(total * budget))
+
+    sums = weights.groupBy("lang", "topic").agg(F.sum("tokens")).collect()
+    have = dict.fromkeys(langs, 0), dict.fromkeys(topics, 0)
+    for lang, topic, tokens in sums:
+        have[0][lang] += tokens
+        have[1][topic] += tokens
+    drawn = calibrated(sources.withColumn("weight", F.col("source_share") / F.col("tokens")), budget)
+    drawn = stored(drawn.select("source", "cells", (F.col("tokens") * F.col("probability")).alias("source_share")), "mix-targets")
+    drawn = rake(drawn, attainable(have[0], langs, budget), attainable(have[1], topics, budget), factors, limit=True)
+    return weights.join(drawn.select("source", "lang", "topic", F.col("weight").alias("probability")), ["source", "lang", "topic"])
+
+
+def marked(column: str) -> Column:
+    """A text that is never null: nulls become empty, and all others, empty ones too, begin with a mark."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("")).alias(column)
+
+
+def unmarked(column: str) -> Column:
+    return F.when(F.col(column) != "", F.substring(column, 2, 1 << 30)).alias(column)
 
 
 def mixed_sample(docs: DataFrame, budget: float = BUDGET, temper: float = TEMPER, topics: int = TOPICS, seed: int = 42) -> DataFrame:
@@ -211,8 +277,9 @@ def mixed_sample(docs: DataFrame, budget: float = BUDGET, temper: float = TEMPER
     Every document gets a topic, the nearest of some centres that were fitted
     on all documents with words.  Tokens (words) are counted for each
     source, language and topic, raked to the target marginals, and the weights
-    become probabilities (at most 1, so the targets are met as far as the budget
-    leaves a choice); a document is drawn by a hash of its id, so the
+    become probabilities.  None exceeds 1: a source, language or topic that has
+    too few tokens for its target is taken whole, and the others share the rest
+    of the budget in proportion to their targets.  A document is drawn by a hash of its id, so the
     sample is repeatable.  Targets are the present shares with the small ones
     lifted (``temper``; 1 leaves them as they are).
 
@@ -224,7 +291,7 @@ def mixed_sample(docs: DataFrame, budget: float = BUDGET, temper: float = TEMPER
     """
     ship_code_by_value()
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"), F.col("text").cast("string").alias("text"))
+    rows = docs.select("doc_id", marked("source"), marked("lang"), F.col("text").cast("string").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     shares = stored(rows.mapInArrow(word_shares, f"doc_id {id_type}, source string, lang string, tokens long, shares binary"), "word-shares")
     model = spark.sparkContext.broadcast(fit_topics(shares.where("tokens > 0"), topics))
@@ -232,12 +299,12 @@ def mixed_sample(docs: DataFrame, budget: float = BUDGET, temper: float = TEMPER
     discard(shares)
 
     cells = stored(sized.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mix-tokens")
-    weights = calibrated(stored(rake(cells, {c: tempered(cells, c, temper) for c in ("source", "lang", "topic")}), "mix-weights"), budget)
+    weights = stored(sampling_chances(cells, budget, temper), "mix-chances")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     chance = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(1.0))).otherwise(1.0)
     return sized.join(weights.select("source", "lang", "topic", "weight", "probability"), ["source", "lang", "topic"], "left").select(
-        "doc_id", "source", "lang", "topic", "tokens", (F.col("weight") * total).alias("weight"), chance.alias("probability"), (draw < chance).alias("selected"))
+        "doc_id", unmarked("source"), unmarked("lang"), "topic", "tokens", (F.col("weight") * total).alias("weight"), chance.alias("probability"), (draw < chance).alias("selected"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,7 +224,29 @@ def test_mix_meets_its_targets(spark, docs, rows):
         raked = (got.tokens * got.weight).groupby(got[column]).sum() / got.tokens.sum()
         assert abs(raked - now / now.sum()).max() < 0.01
     assert abs((got.tokens * got.probability).sum() / got.tokens.sum() - mixing.BUDGET) < 0.02
-    assert mixing.mixed_sample(docs).count() == len(rows)
+    odd = mixing.mixed_sample(docs).collect()
+    assert Counter((r.doc_id, r.lang, r.source) for r in odd) == Counter((r[0], r[2], r[3]) for r in rows)
+
+
+def test_full_cells_leave_the_mix_on_target(spark):
+    # a rare source that is wanted more often than it occurs, and one that just suffices
+    texts = [(i, prose(i, 50), "en" if i % 7 else "de", "rare" if i % 100 == 0 else "some" if i % 10 == 1 else "big") for i in range(1000)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    got = mixing.mixed_sample(df, temper=0.3, topics=3).toPandas()
+    drawn = got.tokens * got.probability
+    assert abs(drawn.sum() / got.tokens.sum() - mixing.BUDGET) < 0.001 and got.probability.max() <= 1
+    for column in ("source", "lang", "topic"):
+        have = got.groupby(column).tokens.sum()
+        target, left = have ** 0.3, mixing.BUDGET * have.sum()
+        want = have * 0.0
+        while True:  # plain water filling
+            free = want == 0
+            now = target[free] / target[free].sum() * (left - want.sum())
+            if (now <= have[free]).all():
+                want[free] = now
+                break
+            want[now.index[now > have[free]]] = have[now.index[now > have[free]]]
+        assert abs(drawn.groupby(got[column]).sum() - want).max() < 0.01 * left, column
 
 
 def test_topics_of_long_texts(spark):
