@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from itertools import islice
 
@@ -33,6 +34,8 @@ UNKNOWN = 0.5
 #: How tightly the operators of licence expressions bind.
 BINDING = {"or": 1, "and": 2, "with": 3}
 EXPRESSION = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+#: Between a tag and its expression.
+ASSIGNED = re.compile(r"[\"']?\s*[:=]\s*[\"']?")
 FAMILY = re.compile(r"0?[a-z]+0?(?:-(?!or-|only)[a-z]+)*")
 #: Capitals in lower case, and a blank for every other byte that no word has.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -44,8 +47,8 @@ def family(name: str) -> str:
     return found.group() if found else name.lower()
 
 
-def evaluate(text: str) -> tuple[set[str], float] | None:
-    """Labels and freedom of the licence expression at the start of a text.
+def evaluate(text: str, start: int = 0, stop: int = sys.maxsize) -> tuple[set[str], float] | None:
+    """Labels and freedom of the licence expression that begins at ``start``.
 
     The expression ends at the first word that can't continue it, and open
     brackets close there.  Operators wait on a stack until one comes that binds
@@ -58,10 +61,15 @@ def evaluate(text: str) -> tuple[set[str], float] | None:
     def settle(binding: int) -> None:
         while waiting and waiting[-1] != "(" and BINDING[waiting[-1]] >= binding:
             operator, (right, b), (left, a) = waiting.pop(), values.pop(), values.pop()
-            values.append((left, (1 + a) / 2) if operator == "with" else (left | right, max(a, b) if operator == "or" else min(a, b)))
+            if operator == "with":
+                values.append((left, (1 + a) / 2))
+            else:
+                few, many = sorted((left, right), key=len)
+                many |= few
+                values.append((many, max(a, b) if operator == "or" else min(a, b)))
 
     operand = True
-    for match in EXPRESSION.finditer(text):
+    for match in EXPRESSION.finditer(text, start, stop):
         word = match.group()
         binding = BINDING.get(word.lower())
         if operand and word == "(":
@@ -97,10 +105,10 @@ def automaton() -> ahocorasick.Automaton:
     return found
 
 
-def tagged(line: str, tag: str) -> tuple[set[str], float] | None:
-    """The expression that follows a tag, after a colon or equals sign."""
-    start = re.match(r"[\"']?\s*[:=]\s*[\"']?", line)
-    value = evaluate(line[start.end():]) if start else None
+def tagged(text: str, place: int, stop: int, tag: str) -> tuple[set[str], float] | None:
+    """The expression between a tag's end and its line's, after a colon or equals sign."""
+    start = ASSIGNED.match(text, place, stop)
+    value = evaluate(text, start.end(), stop) if start else None
     return value if value and (tag != TAGS[-1] or value[0] <= FREEDOM.keys()) else None
 
 
@@ -133,12 +141,16 @@ def scan_text(text: str, find: ahocorasick.Automaton) -> tuple:
             labels.add(label)
             freedom.append(FREEDOM[label])
     places = re.finditer(rb"[^ ]+", plain)
-    at = 0
+    at = end = place = 0
+    stop = -1
     for number, tag in sorted(tags):  # the line after each tag's last word, in the text itself
         if number >= at:
-            end, at = next(islice(places, number - at, None)).end(), number + 1
-        stop = data.find(b"\n", end)
-        value = tagged(data[end:stop if stop >= 0 else None][:1000].decode(errors="ignore"), tag)
+            before, end, at = end, next(islice(places, number - at, None)).end(), number + 1
+            place += len(data[before:end].decode())
+        if stop < place:
+            stop = text.find("\n", place)
+            stop = stop if stop >= 0 else len(text)
+        value = tagged(text, place, stop, tag)
         if value:
             labels |= value[0]
             freedom.append(value[1])
@@ -153,7 +165,7 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     An Aho-Corasick automaton runs over the words of a text (letters, digits
     and everything beyond ASCII; capitals A to Z count as small) and finds
     notices such as *Apache License* and tags such as *SPDX-License-Identifier*.
-    What follows a tag in its line (up to 1000 bytes) is evaluated as a licence
+    What follows a tag in its line, however long, is evaluated as a licence
     expression with *and*, *or*, *with* and brackets.
 
     Returns ``n_words``, ``n_base`` (places of the four notices that are

@@ -65,3 +65,14 @@ def test_tags():
     assert scan("License: see the file") == ("", 0.0)
     assert scan("the license") == ("", 0.0)
     assert scan("SPDX-License-Identifier: MIT\n" * 3 + "Apache License") == ("apache,mit", 0.9)
+
+
+def test_long_lines():
+    find = licenses.automaton()
+    scan = lambda text: licenses.scan_text(text, find)[5:]
+    assert scan("é SPDX-License-Identifier: " + "GPL-2.0-only AND " * 500 + "AGPL-3.0-only\nMIT") == ("agpl,gpl", 0.3)
+    assert scan("License:" + " " * 5000 + "MIT") == ("mit", 0.95)
+    assert scan("License: " + "MIT OR " * 500 + "see the file") == ("", 0.0)
+    assert scan("ß License: MIT, " * 100_000) == ("mit", 0.95)
+    names = [f"{a}{b}{c}" for a in "bcd" for b in "aeiouxyz" for c in "klmn"]
+    assert scan("SPDX-License-Identifier: (" + " OR (".join(names)) == (",".join(sorted(names)), 0.5)
