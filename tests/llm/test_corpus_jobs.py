@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import exact_duplicates, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, shards, token_counts, toxicity
+from tessera.session import settings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, digest string, part string, root string, tokens string"
 
@@ -102,7 +103,9 @@ def test_links_of_large_groups(spark, n, step, monkeypatch):
         assert seen[0].groupBy("unit").count().selectExpr("sum(count * (count - 1) / 2)").first()[0] < 30_000
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("common", [repeated_passages.COMMON, 2])
+def test_repeated_passages(docs, rows, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     length = 400
     data = [text_of(r).encode() for r in rows]
     seen = Counter(b[i:i + length] for b in data for i in range(len(b) - length + 1))
@@ -118,6 +121,25 @@ def test_repeated_passages(docs, rows):
     assert sum(r.n_removed for r in got) > 1500
 
 
+def test_common_passage_is_not_gathered_in_one_task(spark, monkeypatch):
+    """One line, made up for the test, fills all texts."""
+    line = prose(7, 20) + "\n"
+    docs = spark.createDataFrame([(i, f"{i} " + line * 1000) for i in range(16)], "doc_id long, text string")
+    stored, parts = repeated_passages.stored, {}
+
+    def watched(df, name):
+        table = stored(df, name)
+        parts[name] = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+        return table
+
+    monkeypatch.setattr(repeated_passages, "stored", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as if all tables were large
+        got = repeated_passages.without_repeats(docs).collect()
+    assert all(r.n_bytes - r.n_removed < 10 for r in got) and len(got) == 16
+    assert sum(parts["repeated-phrases"]) > 10_000
+    assert max(parts["repeated-phrases"]) < sum(parts["repeated-phrases"]) / 2
+
+
 def test_token_counts_and_packing(docs, rows):
     import sentencepiece
     from tokenizers import Tokenizer
