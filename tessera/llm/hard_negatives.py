op13_hard_negatives: find the best rows of all score ranges in one pass

Symptom: The search for hard negatives spent most of its Python time on sorting scores, not on comparing vectors.
Evidence: A profile of 51,282 vectors put half of the time into partial sorts of whole score tables, one for each of an anchor's five ranges.
Fix: The best scores of short runs give a lower bound that serves all ranges, so only the few rows above it are looked at range by range.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 259 -> 177 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 4871 -> 722 s, shuffle 0.56 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.03 GB, longest task 591 -> 44 s, peak JVM execution memory of a task 122 -> 122 MB; with hot keys, at 0.6 GB of input CPU 220 -> 173 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -91,6 +91,17 @@ def leading(found: list[np.ndarray], top: int) -> list[np.ndarray]:
     return [c[order[place < top]] for c in found]
 
 
+def reached(scores: np.ndarray, top: int) -> np.ndarray:
+    """For each line a score that at least ``top`` of its entries reach.
+
+    It is the worst of the ``top`` best maxima of short runs: little below the
+    exact one, and found without sorting whole lines.
+    """
+    size = scores.shape[1]
+    maxima = np.maximum.reduceat(scores, np.arange(0, size, min(64, size // top)), 1)
+    return np.partition(maxima, -top, 1)[:, -top]
+
+
 def best_in_ranges(index: list[Bucket], ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, low: np.ndarray, high: np.ndarray, top: int, same: bool) -> list[np.ndarray]:
     """For each anchor and range of scores the ``top`` best rows in it: anchor, range, row id and score.
 
@@ -101,6 +112,7 @@ def best_in_ranges(index: list[Bucket], ids: np.ndarray, labels: np.ndarray, vec
     lengths = np.linalg.norm(vectors, axis=1)
     unit = vectors / np.maximum(lengths, 1e-9)[:, None]
     least = low.copy()
+    lowest, highest = np.where(low <= high, high, np.inf).min(1, initial=np.inf), high.max(1, initial=-np.inf)
     found = [np.zeros(0, np.int64)] * 4
     for bucket in index:
         need = least.min(1, initial=np.inf)
@@ -114,13 +126,20 @@ def best_in_ranges(index: list[Bucket], ids: np.ndarray, labels: np.ndarray, vec
         else:  # most rows are candidates: one product verifies them all
             kind = np.float32 if reach.max() < 1 << 24 else np.float64  # exact for whole numbers of this size
             scores = np.where(alive, vectors.astype(kind) @ bucket.vectors.T.astype(kind), -np.inf)
+        # the best rows under the lowest upper bound could serve every range, so none needs rows worse than these
+        if len(bucket.ids) > top:
+            need = np.maximum(need, reached(np.where(scores <= lowest[:, None], scores, -np.inf), top))
+        need = np.maximum(need, np.finfo(scores.dtype).min)  # rows that are no candidates have minus infinity
+        near = np.flatnonzero((scores >= need[:, None]) & (scores <= highest[:, None])).astype(np.int32)
+        (anchor, row), score = np.divmod(near, np.int32(len(bucket.ids))), scores.ravel()[near]
         for k in range(low.shape[1]):
-            fits = np.where((scores >= least[:, k, None]) & (scores <= high[:, k, None]), scores, -np.inf)
-            if len(bucket.ids) > top:
-                least[:, k] = np.maximum(least[:, k], np.partition(fits, -top, 1)[:, -top])
-            anchor, row = np.nonzero((fits >= least[:, k, None]) & (fits > -np.inf))
-            new = anchor, np.full(len(anchor), k), bucket.ids[row], fits[anchor, row].astype(np.int64)
+            fits = (score >= least[anchor, k]) & (score <= high[anchor, k])
+            new = anchor[fits], np.full(fits.sum(), k, np.int32), bucket.ids[row[fits]], score[fits].astype(np.int64)
             found = leading([np.concatenate(c) for c in zip(found, new)], top)
+        worst, size = low.copy(), np.zeros(low.shape, int)
+        worst[found[0], found[1]] = found[3]  # the last of each range is its worst
+        np.add.at(size, (found[0], found[1]), 1)
+        least = np.where(size == top, worst, least)
     return found
 
 

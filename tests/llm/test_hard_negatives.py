@@ -61,6 +61,33 @@ def test_feasible_ranges_drop_rows_but_lose_none():
     assert found.mean() < 0.1
 
 
+@pytest.mark.parametrize("top", [1, 3, 40])
+def test_ranges_with_many_equal_scores(monkeypatch, top):
+    """Scores of few values, below and above zero, more of them above the ranges than within."""
+    monkeypatch.setattr(hn, "BUCKET", 150)
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-2, 4, (500, 3)).astype(float)
+    ids, labels = rng.permutation(500) // 2, rng.integers(0, 3, 500)
+    high = np.sort(rng.integers(-3, 15, (60, 4)).astype(float), 1)[:, ::-1]
+    low = high - rng.integers(-1, 9, high.shape)
+    low[::7, 2:], high[::7, 2:] = np.inf, -np.inf
+    found = hn.best_in_ranges(hn.buckets(ids, labels, vectors), ids[:60], labels[:60], vectors[:60], low, high, top, False)
+    want = []
+    for a in range(60):
+        scores = [(-int(vectors[a] @ v), int(i)) for v, i, label in zip(vectors, ids, labels) if label != labels[a] and i != ids[a]]
+        for k in range(4):
+            want += [(a, k, i, -s) for s, i in sorted(x for x in scores if low[a, k] <= -x[0] <= high[a, k])[:top]]
+    assert [tuple(map(int, row)) for row in zip(*found)] == want
+
+
+def test_reached_by_enough_entries():
+    scores = np.random.default_rng(4).normal(size=(50, 1000))
+    for top in (1, 5, 999):
+        bound = hn.reached(scores, top)
+        assert ((scores >= bound[:, None]).sum(1) >= top).all()
+    assert (scores >= hn.reached(scores, 5)[:, None]).mean() < 0.02
+
+
 def test_embeddings(spark, data_dir):
     df = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     got = hn.hard_negatives(df, F.col("vec_id") % 50 == 0).collect()
