op13_hard_negatives: look the anchors up once

Symptom: The search for hard negatives read the table of vectors six times.
Evidence: The anchors are used in three places, and each time Spark scanned, checked and de-duplicated the table for them again.
Fix: The anchors are written once and read from there; a test counts the scans in the plan.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 259 -> 177 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 4871 -> 722 s, shuffle 0.56 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.03 GB, longest task 591 -> 44 s, peak JVM execution memory of a task 122 -> 122 MB; with hot keys, at 0.6 GB of input CPU 220 -> 173 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -209,7 +209,8 @@ def hard_negatives(rows: DataFrame, anchors: Column, positives: int = 5, negativ
     finite = F.forall(vector_col, lambda x: F.abs(x) < float("inf"))  # false for nan, which is above all numbers
     usable = F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & F.coalesce(finite, F.lit(False))
     columns = F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).alias("vector")
-    chosen = rows.where(usable & anchors).select(*columns).withColumn("key", F.xxhash64("id", "label", "vector")).dropDuplicates(["key"])
+    chosen = rows.where(usable & anchors).select(*columns).withColumn("key", F.xxhash64("id", "label", "vector"))
+    chosen = stored(chosen.dropDuplicates(["key"]), "anchors")
     rows = rows.where(usable).select(*columns)
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = max(1, -(-count * (width or 0) // HELD), min(spark.sparkContext.defaultParallelism, -(-count // BUCKET)))

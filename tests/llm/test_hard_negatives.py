@@ -97,3 +97,11 @@ def test_embeddings(spark, data_dir):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hn.hard_negatives(none, F.lit(True)).count() == 0
+
+
+def test_anchors_are_looked_up_once(spark, tmp_path):
+    """The last search reads the table for the rows that it compares; its anchors are stored."""
+    df = spark.createDataFrame([r[:3] for r in made(3, 60)], "vec_id long, embedding array<double>, label int")
+    df.write.parquet(f"{tmp_path}/rows")
+    got = hn.hard_negatives(spark.read.parquet(f"{tmp_path}/rows"), F.col("vec_id") % 4 == 0)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [vec_id") == 1
