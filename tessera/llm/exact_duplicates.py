op10_exact_duplicates: shuffle only texts that were seen more than once

Symptom: The search for exact copies shuffled more than the whole input, though few documents have copies.
Evidence: To compare the texts of all hits, the join with the known digests sent every text over the network: 577 of 654 MB for 0.51 GB of documents.
Fix: A Bloom filter of the hits' digests (Spark's own, 8 MB at most) drops other texts at the scan, and copies shrink to one in each task before they are shuffled; all texts of hits are still compared.
Effect: at 0.6 GB of input CPU 384 -> 400 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.38 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1522 -> 1130 s, shuffle 8.16 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 13.58 -> 13.79 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 135 -> 169 MB; with hot keys, at 0.6 GB of input CPU 321 -> 331 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import documents, stored
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, settings
 from tessera.streaming.sinks import run_foreach_batch
 
 
@@ -18,7 +18,28 @@ def normalised(text: Column) -> Column:
 
 
 def sha256(text: Column) -> Column:
-    return F.sha2(text, 256)
+    """Never null, so that a join on it needn't compute it once more to look for nulls."""
+    return F.coalesce(F.sha2(text, 256), F.lit(""))
+
+
+def key_filter(keys: int) -> dict[str, str]:
+    """Settings with which Spark drops rows ahead of a join by a Bloom filter of the other side's keys.
+
+    Without them it does so in far larger tables only.  The filter takes two
+    bytes a key, and 8 MB at most.
+    """
+    keys = min(max(keys, 1000), 4_000_000)
+    values = {"enabled": "true", "applicationSideScanSizeThreshold": 0, "creationSideThreshold": 2**63 - 1, "expectedNumItems": keys, "numBits": 16 * keys}
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value) for name, value in values.items()}
+
+
+def shared_digests(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Digests that different texts share, of those in ``hits``.
+
+    The join comes last, so that many copies of one text shrink to one in each task.
+    """
+    contents = texts.groupBy("digest").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+    return contents.join(hits, "digest").where("low != high").select("digest")
 
 
 def remember(arrivals: DataFrame, run: str, files_per_batch: int | None = None) -> DataFrame:
@@ -83,11 +104,9 @@ def exact_duplicates(
     known = stored(remember(arrivals, run, files_per_batch), "known-digests")
     arrivals = spark.read.parquet(f"{run}/arrivals")
 
-    hits = texts.join(known.where("seen > 1").select("digest"), "digest")
-    mixed = stored(
-        hits.groupBy("digest").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("digest"),
-        "shared-digests",
-    )
+    hits = known.where("seen > 1").select("digest")
+    with settings(spark, key_filter(hits.count())):
+        mixed = stored(shared_digests(texts, hits), "shared-digests")
     groups = known.select("digest", "first", "seen")
     if mixed.isEmpty():
         named = arrivals.join(groups, "digest")

@@ -57,6 +57,26 @@ def test_exact_duplicates_of_several_sources(docs, rows):
     assert len(got) == 2 * len(rows) and sum(r.kept for r in got) == len({r.text_sha256 for r in got})
 
 
+def test_only_texts_seen_more_than_once_are_shuffled(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([("14", 2), ("7", 5), ("300", 1)], "digest string, seen long").write.parquet(f"{tmp_path}/known")
+    hits = spark.read.parquet(f"{tmp_path}/known").where("seen > 1").select("digest")
+    texts = spark.read.parquet(f"{tmp_path}/docs").select(F.length("text").cast("string").alias("digest"), F.col("text").alias("content"))
+    with settings(spark, exact_duplicates.key_filter(2)):
+        plan = exact_duplicates.shared_digests(texts, hits)._jdf.queryExecution().executedPlan().toString()
+    scan = plan.index("might_contain")
+    assert "Exchange hashpartitioning(digest" in plan[:scan] and "[text#" in plan[scan:]
+
+
+def test_exact_duplicates_by_numbers_that_collide(spark):
+    """Missing texts and repeated ids too, with a digest that is a number or missing."""
+    texts = ["one", "two", "one", "three", None, "", "four", "five", "two"]
+    df = spark.createDataFrame([(i // 2 if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = exact_duplicates.exact_duplicates(df, digest=lambda text: F.nullif(F.length(text), F.lit(5))).collect()
+    assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == Counter([
+        (None, None, 2, True), (1, None, 2, False), (0, 0, 2, True), (4, 0, 2, False), (2, 2, 2, True), (2, 2, 2, False), (3, 3, 1, True), (3, 3, 1, True)])
+
+
 def test_near_duplicates(docs):
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert (got[0].class_id, got[1].class_id, got[2].class_id) == (0, 0, 2)
