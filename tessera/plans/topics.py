watermarked_camera_windows_multibatch: decode each record once

Symptom: The hourly camera windows parsed the JSON of every road event several times over.
Evidence: The conditions on camera, speed and time were evaluated on the raw payload, so the plan held 19 JSON parses of a record where its fields need 5; the stage that decodes took the most CPU time.
Fix: Records are decoded first and their fields are kept, in place of the payload; the conditions then read those fields. Payloads no longer pass through the shuffle that removes copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 597 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.06 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1908 -> 1335 s, shuffle 5.30 -> 4.09 GB, spill 1.22 -> 0.00 GB, read 17.05 -> 5.41 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 1275 -> 470 MB; with hot keys, at 1 GB of input CPU 604 -> 557 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.06 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -193,8 +193,8 @@ def hourly_camera_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
     events.  Late drops are stored per hour (``late_drops``).
     """
     out = _run(spark, "hourly_camera_windows", out_dir)
-    decode = lambda records: _usable(O.decode_road_events(records), "camera_id")
-    windows = run_hourly_windows(_records(spark, data_dir, ROAD_EVENTS), out, decode, "camera_id", "speed")
+    usable = lambda events: _usable(events, "camera_id")
+    windows = run_hourly_windows(_records(spark, data_dir, ROAD_EVENTS), out, O.decode_road_events, usable, "camera_id", "speed")
     return windows.where(F.col("sum") != 0).select(
         "window_start", "window_end", "camera_id", F.col("sum").alias("speed_total"), F.col("count").alias("car_count"))
 

@@ -36,8 +36,8 @@ def next_clock(clock: tuple | None, newest: dict[int, int | None], delay: int) -
     return clock, marks
 
 
-def run_hourly_windows(stream: DataFrame, out: str, decode: Callable[[DataFrame], DataFrame], key: str, value: str,
-                       size: int = 60, slide: int = 10, delay: int = 600) -> DataFrame:
+def run_hourly_windows(stream: DataFrame, out: str, decode: Callable[[DataFrame], DataFrame],
+                       usable: Callable[[DataFrame], DataFrame], key: str, value: str, size: int = 60, slide: int = 10, delay: int = 600) -> DataFrame:
     """Sums and counts of ``value`` per ``key`` and sliding window, without events that come too late.
 
     All records of one clock hour of ``record_ts`` have one watermark: the
@@ -46,6 +46,10 @@ def run_hourly_windows(stream: DataFrame, out: str, decode: Callable[[DataFrame]
     hour, a part of it, or many, with the same result, as long as hours arrive
     in order; records of an hour that is over are left out.
 
+    ``decode`` keeps every record with its identity and gives it ``event_ts``,
+    ``key`` and ``value``; ``usable`` picks the events that count.  They are two
+    steps so that each record is decoded once: its fields are kept between them.
+
     Windows, the clock and the identities of the running hour are stored per
     micro-batch.  Only windows that the watermark has not passed are read and
     written again, so what a batch carries on is bounded by the watermark, and
@@ -57,16 +61,16 @@ def run_hourly_windows(stream: DataFrame, out: str, decode: Callable[[DataFrame]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ago = lambda name, schema: spark.read.schema(schema).parquet(batch_folder(f"{out}/{name}", batch_id - 1))
-        rows = batch.dropDuplicates(RECORD_ID)
+        rows = decode(batch).select(*RECORD_ID, arrival_hour().alias("hour"), "event_ts", key, value).dropDuplicates(RECORD_ID)
         clock = tuple(ago("clock", CLOCK).first() or ()) if batch_id else None
         if clock:
-            rows = rows.where(arrival_hour() >= clock[0]).join(ago("ids", "topic string, partition int, offset long"), RECORD_ID, "left_anti")
+            rows = rows.where(F.col("hour") >= clock[0]).join(ago("ids", "topic string, partition int, offset long"), RECORD_ID, "left_anti")
         rows = rows.persist()
-        events = decode(rows).select(arrival_hour().alias("hour"), F.unix_seconds("event_ts").alias("t"), key, value)
+        events = usable(rows).select("hour", F.unix_seconds("event_ts").alias("t"), key, value)
         slices = events.groupBy("hour", (F.col("t") - F.pmod("t", F.lit(slide))).alias("slice"), key).agg(
             F.sum(value).cast("long").alias("sum"), F.count("*").alias("count"), F.max("t").alias("newest")).persist()
         try:
-            newest = dict.fromkeys(r[0] for r in rows.select(arrival_hour()).distinct().collect())
+            newest = dict.fromkeys(r[0] for r in rows.select("hour").distinct().collect())
             newest |= {r[0]: r[1] for r in slices.groupBy("hour").agg(F.max("newest")).collect()}
             started, (clock, marks) = clock, next_clock(clock, newest, delay)
             marked = slices.join(spark.createDataFrame(list(marks.items()), "hour long, mark long"), "hour")
@@ -84,7 +88,7 @@ def run_hourly_windows(stream: DataFrame, out: str, decode: Callable[[DataFrame]
             marked.groupBy(F.timestamp_seconds("hour").alias("hour")).agg(
                 F.sum("count").alias("events"), late(slide).alias("late_events"), late(size).alias("dropped_events"),
             ).write.mode("overwrite").parquet(batch_folder(f"{out}/late", batch_id))
-            ids = rows.where(arrival_hour() == F.lit(clock[0] if clock else None)).select(*RECORD_ID)
+            ids = rows.where(F.col("hour") == F.lit(clock[0] if clock else None)).select(*RECORD_ID)
             if started and started[0] == clock[0]:
                 ids = ids.unionByName(ago("ids", "topic string, partition int, offset long"))
             ids.write.mode("overwrite").parquet(batch_folder(f"{out}/ids", batch_id))

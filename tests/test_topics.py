@@ -251,3 +251,28 @@ def test_poll_that_failed_before_its_commit_is_repeated(spark, subscription, mon
         place.poll()
     monkeypatch.undo()
     assert place.poll().count() == 16 and spark.read.parquet(f"{place.path}/delivered").count() == 16
+
+
+def test_hourly_windows_of_odd_records(spark, tmp_path, monkeypatch):
+    """Made-up records: copies, broken and missing payloads, an hour without any usable event, a late event.
+
+    Each payload is parsed once, not again by the conditions on its fields.
+    """
+    event = lambda camera, time, speed: f'{{"camera_id":{camera},"car_id":"c","event_time":"2024-03-04_{time}","speed":"{speed}","road_id":"r"}}'
+    values = [("10:05", event('"a"', "10:04:58", 40)), ("10:05", event('"a"', "10:04:58", 40)), ("10:50", event('"b"', "10:49:00", 30)), ("10:51", event('""', "10:49:00", 30)),
+              ("11:10", "{broken"), ("11:20", None), ("12:01", event('"a"', "10:38:55", 50)), ("12:02", event('"a"', "10:04:58", 70)), ("12:03", event("7", "12:03:00", 70)),
+              ("12:04", event('"a"', "no time", 70)), ("12:05", event('"b"', "12:04:00", "fast")), ("12:06", event('"b"', "12:05:30", -20)), ("12:07", event('"b"', "12:05:31", 20))]
+    rows = [("road-events", 0, i, None, v, f"2024-03-04 {t}:00") for i, (t, v) in enumerate(values)]
+    df = spark.createDataFrame([*rows, rows[0], rows[4], rows[7]], "topic string, partition int, offset long, key string, value string, record_ts string")
+    df.withColumn("record_ts", F.col("record_ts").cast("timestamp")).coalesce(1).write.parquet(f"{tmp_path}/topic_records.parquet")
+    plans, usable = [], T._usable
+
+    def watched(events, key):
+        plans.append(usable(events, key)._jdf.queryExecution().executedPlan().toString())
+        return usable(events, key)
+
+    monkeypatch.setattr(T, "_usable", watched)
+    out = str(tmp_path / "out")
+    assert_same(T.hourly_camera_windows(spark, str(tmp_path), out), duck(str(tmp_path)), T.TOPIC_SQL["hourly_camera_windows"])
+    assert_same(T.late_drops(spark, out), duck(str(tmp_path)), T.TOPIC_SQL["hourly_late_drops"])
+    assert plans and not any("from_json" in plan.split("InMemoryRelation")[0] for plan in plans)
