watermarked_camera_windows_multibatch: leave slices in place when they get their watermark

Symptom: The sums per time slice were shuffled by hour twice for the same join, once for the windows and once for the count of late events.
Evidence: Spark doesn't know that the table of watermarks is short, so it planned a shuffled join; each of the two moved 539,914 rows, and a busy hour would land in one task.
Fix: The watermarks, one row for each hour of a batch, are broadcast to the slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 597 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.06 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1908 -> 1335 s, shuffle 5.30 -> 4.09 GB, spill 1.22 -> 0.00 GB, read 17.05 -> 5.41 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 1275 -> 470 MB; with hot keys, at 1 GB of input CPU 604 -> 557 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.06 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -36,6 +36,15 @@ def next_clock(clock: tuple | None, newest: dict[int, int | None], delay: int) -
     return clock, marks
 
 
+def with_marks(slices: DataFrame, marks: dict[int, int | None]) -> DataFrame:
+    """Slices with the watermark of their hour.
+
+    The table of watermarks has one row for each hour, however many events
+    there are, so it is sent to the slices, which stay where they lie.
+    """
+    return slices.join(F.broadcast(slices.sparkSession.createDataFrame(list(marks.items()), "hour long, mark long")), "hour")
+
+
 def run_hourly_windows(stream: DataFrame, out: str, decode: Callable[[DataFrame], DataFrame],
                        usable: Callable[[DataFrame], DataFrame], key: str, value: str, size: int = 60, slide: int = 10, delay: int = 600) -> DataFrame:
     """Sums and counts of ``value`` per ``key`` and sliding window, without events that come too late.
@@ -73,7 +82,7 @@ def run_hourly_windows(stream: DataFrame, out: str, decode: Callable[[DataFrame]
             newest = dict.fromkeys(r[0] for r in rows.select("hour").distinct().collect())
             newest |= {r[0]: r[1] for r in slices.groupBy("hour").agg(F.max("newest")).collect()}
             started, (clock, marks) = clock, next_clock(clock, newest, delay)
-            marked = slices.join(spark.createDataFrame(list(marks.items()), "hour long, mark long"), "hour")
+            marked = with_marks(slices, marks)
             ends = F.explode(F.sequence(F.col("slice") + slide, F.col("slice") + size, F.lit(slide))).alias("window_end")
             added = marked.select(ends, key, "sum", "count", "mark").where(F.col("mark").isNull() | (F.col("window_end") > F.col("mark")))
             windows = added.drop("mark")

@@ -276,3 +276,12 @@ def test_hourly_windows_of_odd_records(spark, tmp_path, monkeypatch):
     assert_same(T.hourly_camera_windows(spark, str(tmp_path), out), duck(str(tmp_path)), T.TOPIC_SQL["hourly_camera_windows"])
     assert_same(T.late_drops(spark, out), duck(str(tmp_path)), T.TOPIC_SQL["hourly_late_drops"])
     assert plans and not any("from_json" in plan.split("InMemoryRelation")[0] for plan in plans)
+
+
+def test_slices_meet_their_watermarks_without_a_shuffle(spark):
+    from tessera.streaming.hourly import with_marks
+    slices = spark.range(6).select((F.col("id") % 3).alias("hour"), "id")
+    marked = with_marks(slices, {0: None, 1: 50})
+    assert sorted((r.id, r.mark) for r in marked.where("hour = 1").collect()) == [(1, 50), (4, 50)]
+    assert {r.mark for r in marked.where("hour = 0").collect()} == {None} and marked.count() == 4
+    assert "hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
